@@ -89,7 +89,7 @@ def contains_folded(c: Column | str, term: str) -> Column:
     non-null value."""
     col = F.col(c) if isinstance(c, str) else c
     pattern = fold(F.concat(F.lit("%"), F.lit(like_term(term)), F.lit("%")))
-    return fold(col).like(pattern)
+    return F.like(fold(col), pattern)
 
 
 def trim_space(c: Column | str) -> Column:
