@@ -39,16 +39,18 @@ def running_sum(df: DataFrame, keys: list[str], order: str, value: Column | str,
 
 
 def rank_in_order(df: DataFrame, keys: list[str], order: str, out: str,
-                  bucket_width: int) -> DataFrame:
-    """Add ``out`` = 1-based position of each row within its keys in ``order``
-    (``order`` unique within a key)."""
-    return running_sum(df, keys, order, F.lit(1), out, bucket_width)
+                  bucket_width: int, tiebreak: list[str] | None = None) -> DataFrame:
+    """Add ``out`` = 1-based position of each row within its keys in
+    (``order``, ``tiebreak``) order."""
+    return running_sum(df, keys, order, F.lit(1), out, bucket_width, tiebreak=tiebreak)
 
 
-def global_rank(df: DataFrame, order: str, out: str, bucket_width: int) -> DataFrame:
-    """1-based position of each row in ``order`` over the whole table, without
-    a single-partition window."""
-    return rank_in_order(df.withColumn("_all", F.lit(0)), ["_all"], order, out, bucket_width).drop("_all")
+def global_rank(df: DataFrame, order: str, out: str, bucket_width: int,
+                tiebreak: list[str] | None = None) -> DataFrame:
+    """1-based position of each row in (``order``, ``tiebreak``) over the whole
+    table, without a single-partition window."""
+    return rank_in_order(df.withColumn("_all", F.lit(0)), ["_all"], order, out, bucket_width,
+                         tiebreak).drop("_all")
 
 
 def previous_value(df: DataFrame, keys: list[str], order: str, value: str, out: str,
