@@ -19,23 +19,35 @@ def _bucket(order: Column, width: int) -> Column:
     return F.floor(order / F.lit(width)).cast("bigint")
 
 
-def running_sum(df: DataFrame, keys: list[str], order: str, value: Column | str, out: str,
-                bucket_width: int, inclusive: bool = True, tiebreak: list[str] | None = None) -> DataFrame:
-    """Add ``out`` = sum of ``value`` over rows of the same ``keys`` that come
-    before (and, if ``inclusive``, at) each row in (``order``, ``tiebreak``)
-    order. ``order`` must be numeric; rows are bucketed by
-    ``floor(order / bucket_width)``."""
-    v = F.col(value) if isinstance(value, str) else value
+def running_sums(df: DataFrame, keys: list[str], order: str, values: dict[str, Column | str],
+                 bucket_width: int, inclusive: bool = True, tiebreak: list[str] | None = None) -> DataFrame:
+    """Add one column per entry of ``values`` (out name -> value): the sum of
+    that value over rows of the same ``keys`` that come before (and, if
+    ``inclusive``, at) each row in (``order``, ``tiebreak``) order. ``order``
+    must be numeric; rows are bucketed by ``floor(order / bucket_width)``."""
     tb = [F.col(c) for c in (tiebreak or [])]
-    d = df.withColumn("_v", v.cast("bigint")).withColumn("_bk", _bucket(F.col(order), bucket_width))
-    per_bucket = d.groupBy(*keys, "_bk").agg(F.sum("_v").alias("_bt"))
+    d = df.withColumn("_bk", _bucket(F.col(order), bucket_width))
+    vals = {}
+    for i, (out, value) in enumerate(values.items()):
+        v = F.col(value) if isinstance(value, str) else value
+        vals[out] = f"_v{i}"
+        d = d.withColumn(f"_v{i}", v.cast("bigint"))
+    per_bucket = d.groupBy(*keys, "_bk").agg(*[F.sum(v).alias(f"{v}_t") for v in vals.values()])
     wb = Window.partitionBy(*keys).orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_bucket.select(*keys, "_bk", F.coalesce(F.sum("_bt").over(wb), F.lit(0)).alias("_off"))
+    offsets = per_bucket.select(*keys, "_bk", *[
+        F.coalesce(F.sum(f"{v}_t").over(wb), F.lit(0)).alias(f"{v}_o") for v in vals.values()])
     d = d.join(offsets, [*keys, "_bk"])
     frame = (Window.unboundedPreceding, 0) if inclusive else (Window.unboundedPreceding, -1)
     w = Window.partitionBy(*keys, "_bk").orderBy(F.col(order), *tb).rowsBetween(*frame)
-    return (d.withColumn(out, F.col("_off") + F.coalesce(F.sum("_v").over(w), F.lit(0)))
-            .drop("_v", "_bk", "_off"))
+    for out, v in vals.items():
+        d = d.withColumn(out, F.col(f"{v}_o") + F.coalesce(F.sum(v).over(w), F.lit(0)))
+    return d.drop("_bk", *vals.values(), *[f"{v}_o" for v in vals.values()])
+
+
+def running_sum(df: DataFrame, keys: list[str], order: str, value: Column | str, out: str,
+                bucket_width: int, inclusive: bool = True, tiebreak: list[str] | None = None) -> DataFrame:
+    """Single-value form of ``running_sums``."""
+    return running_sums(df, keys, order, {out: value}, bucket_width, inclusive, tiebreak)
 
 
 def rank_in_order(df: DataFrame, keys: list[str], order: str, out: str,
