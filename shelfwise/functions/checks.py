@@ -57,7 +57,7 @@ def is_isbn13(clean: Column | str) -> Column:
 def is_iso_date(c: Column | str) -> Column:
     """``YYYY-MM-DD`` that names a real calendar date."""
     col = _c(c)
-    return F.coalesce(col.rlike(ISO_DATE_RE) & F.try_to_date(col, F.lit("yyyy-MM-dd")).isNotNull(),
+    return F.coalesce(col.rlike(ISO_DATE_RE) & F.try_to_date(col, "yyyy-MM-dd").isNotNull(),
                       F.lit(False))
 
 

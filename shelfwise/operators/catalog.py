@@ -129,7 +129,7 @@ def insert_authors(authors: DataFrame, cmds: DataFrame) -> tuple[DataFrame, Data
     new = ok.join(keys, "seq").select(
         "id", "uuid", "last_name", F.coalesce("first_name", F.lit("")).alias("first_name"),
         F.coalesce("nationality", F.lit("")).alias("nationality"),
-        F.when(bd == "", F.lit(None).cast("date")).otherwise(F.try_to_date(bd, F.lit("yyyy-MM-dd"))).alias("birth_date"),
+        F.when(bd == "", F.lit(None).cast("date")).otherwise(F.try_to_date(bd, "yyyy-MM-dd")).alias("birth_date"),
         "biography", F.col("received_at").alias("created_at"), F.col("received_at").alias("updated_at"))
     return d.select("seq", "outcome"), new.select(AUTHORS.fieldNames())
 

@@ -200,3 +200,42 @@ def test_deletes_match_model(spark):
                 gone.add(k)
     got = {r.seq: r.outcome for r in P.delete_restrict(spark, folder).collect()}
     assert got == exp
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_insert_authors_match_model(spark, scale):
+    import datetime as dt
+    folder = sf(scale)
+
+    def real_date(s):
+        if not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", s):
+            return False
+        try:
+            dt.date.fromisoformat(s)
+            return True
+        except ValueError:
+            return False
+
+    exp = {}
+    for seq, reason, o in _cmds(folder, "authors"):
+        if reason:
+            exp[seq] = "bad_request"
+            continue
+        bd = o.get("birth_date")
+        if (blank(o.get("last_name")) or len(o["last_name"]) > 100 or len(o.get("first_name") or "") > 100
+                or len(o.get("nationality") or "") > 100 or (bd not in (None, "") and not real_date(bd))):
+            exp[seq] = "invalid"
+        else:
+            exp[seq] = "ok"
+    got = {r.seq: r.outcome for r in P.insert_authors(spark, folder).collect()}
+    assert got == exp
+
+
+def test_date_vectors(spark):
+    from pyspark.sql import Row
+    from shelfwise.functions.checks import is_iso_date
+    good = ["2023-01-15", "2024-02-29"]
+    bad = ["2023-02-31", "2023-02-29", "2023-13-01", "2023-01-00", "2023-1-1", "15/01/2023", ""]
+    df = spark.createDataFrame([Row(i=i, d=v) for i, v in enumerate(good + bad)])
+    got = {r.i: r.ok for r in df.select("i", is_iso_date("d").alias("ok")).collect()}
+    assert [got[i] for i in range(len(good + bad))] == [True, True] + [False] * 7
