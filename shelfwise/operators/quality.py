@@ -124,3 +124,12 @@ def assign_keys(new_rows: DataFrame, existing: DataFrame, table: str,
     ranked = global_rank(new_rows.select("seq"), "seq", "_rank", bucket_width)
     out = ranked.withColumn("id", top + F.col("_rank"))
     return out.select("seq", "id", derived_uuid(table, F.col("id")).alias("uuid"))
+
+
+def member_cleanup(members: DataFrame) -> DataFrame:
+    """Members with emails normalised (trimmed, lower-cased) and tombstoned
+    accounts made inactive."""
+    return members.withColumns({
+        "email": clean_email("email"),
+        "active": F.col("active") & F.col("deleted_at").isNull(),
+    })

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfwise.config import scratch_path
 from shelfwise.operators import audit as A
@@ -150,3 +151,36 @@ SELECT COALESCE((SELECT id FROM e), (SELECT COALESCE(max(id), 0) + 1 FROM daily_
 def audit_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Daily audited changes per table and operation, no-op updates apart."""
     return A.audit_activity(load(spark, folder, "audit_log"))
+
+
+def audit_members(spark: SparkSession, folder: str, now: dt.datetime = NOW, actor: str = "",
+                  out: str | None = None) -> DataFrame:
+    """Change records of the member clean-up (emails normalised, tombstoned
+    accounts deactivated) as a diff of the before and after snapshots: audit
+    rows numbered after the existing log, never carrying the password hash.
+    Writes the next members and audit log; returns the new audit rows."""
+    from shelfwise.operators.quality import member_cleanup
+    t = load_many(spark, folder, "members", "audit_log")
+    after = member_cleanup(t["members"])
+    return _append_audit(spark, t["audit_log"], A.audit_members(t["members"], after, actor, now),
+                         {"members": after}, out or scratch_path(spark, "audit-members"))
+
+
+def audit_loans(spark: SparkSession, folder: str, as_of: dt.date = AS_OF, now: dt.datetime | None = None,
+                actor: str = "", out: str | None = None) -> DataFrame:
+    """Change records of the daily overdue marking as a diff of the loans
+    before and after it (inserts would appear with uuid, member, book and
+    status; updates carry old and new status, return date and fee). Writes
+    the next loans and audit log; returns the new audit rows."""
+    now = now or _midnight(as_of)
+    t = load_many(spark, folder, "loans", "audit_log")
+    after = M.mark_overdue(t["loans"], as_of, now)
+    return _append_audit(spark, t["audit_log"], A.audit_loans(t["loans"], after, actor, now),
+                         {"loans": after}, out or scratch_path(spark, "audit-loans"))
+
+
+def _append_audit(spark, log, rows, tables, target):
+    numbered = A.with_audit_ids(rows, log).select(log.columns)
+    written = write_tables(spark, {**tables, "audit_log": log.unionByName(numbered)}, target)
+    top = log.select(F.coalesce(F.max("id"), F.lit(0))).scalar()
+    return written["audit_log"].filter(F.col("id") > top)

@@ -239,3 +239,58 @@ def test_date_vectors(spark):
     df = spark.createDataFrame([Row(i=i, d=v) for i, v in enumerate(good + bad)])
     got = {r.i: r.ok for r in df.select("i", is_iso_date("d").alias("ok")).collect()}
     assert [got[i] for i in range(len(good + bad))] == [True, True] + [False] * 7
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_catalog_writes_give_one_outcome_per_command(spark, scale, tmp_path):
+    folder = sf(scale)
+    out = str(tmp_path)
+    res = P.apply_catalog_writes(spark, folder, out=out)
+    seqs = [r["seq"] for r in rows(folder, "write_requests")]
+    got = res.collect()
+    assert sorted(r.seq for r in got) == sorted(seqs)
+    assert {r.outcome for r in got} <= {"ok", "bad_request", "invalid", "not_found", "conflict"}
+    from shelfwise.sources.tables import load
+    ok_posts = sum(1 for r in got if r.method == "POST" and r.outcome == "ok" and r.entity == "books")
+    assert load(spark, out, "books").count() == len(rows(folder, "books")) + ok_posts
+    ids = load(spark, out, "audit_log").select("id")
+    assert ids.distinct().count() == ids.count()
+    # screening denies commands from senders who are not staff
+    screened = P.apply_catalog_writes(spark, folder, out=str(tmp_path / "s"), screen=True).collect()
+    assert sorted(r.seq for r in screened) == sorted(seqs)
+
+
+def test_patch_applies_latest_supplied_field(spark):
+    import datetime as dt
+    from pyspark.sql import Row
+    from shelfwise.operators.updates import apply_updates
+    now = dt.datetime(2025, 7, 1, tzinfo=dt.timezone.utc)
+    t0 = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+    cats = spark.createDataFrame([Row(id=1, uuid="c1", name="Roman", description="", created_at=t0, updated_at=t0),
+                                  Row(id=2, uuid="c2", name="Poésie", description="", created_at=t0, updated_at=t0)])
+    cmds = spark.createDataFrame([
+        Row(seq=1, received_at=t0, method="PATCH", target_uuid="C1", name="Récit", description=None),
+        Row(seq=2, received_at=t0, method="PATCH", target_uuid="c1", name=None, description="long"),
+        Row(seq=3, received_at=t0, method="PATCH", target_uuid="c2", name="poesie ", description=None),
+        Row(seq=4, received_at=t0, method="PATCH", target_uuid="c1", name="POESIE", description=None),
+        Row(seq=5, received_at=t0, method="PATCH", target_uuid="nope", name="x", description=None),
+        Row(seq=6, received_at=t0, method="PATCH", target_uuid="c1", name="  ", description=None)],
+        "seq long, received_at timestamp, method string, target_uuid string, name string, description string")
+    r = apply_updates("categories", cats, cmds, {}, "", now)
+    got = {x.seq: x.outcome for x in r["outcomes"].collect()}
+    assert got == {1: "ok", 2: "ok", 3: "ok", 4: "conflict", 5: "not_found", 6: "invalid"}
+    nxt = {x.id: (x.name, x.description) for x in r["next"].collect()}
+    assert nxt == {1: ("Récit", "long"), 2: ("poesie", "")}
+
+
+def test_validation_reports_first_error_per_field(spark):
+    from pyspark.sql import Row
+    from shelfwise.operators.validation import rules_for, validate
+    # made-up sign-up with four failures on three fields
+    df = spark.createDataFrame([Row(seq=1, email="", last_name=" ", first_name="x" * 101, role="chief"),
+                                Row(seq=2, email="a@b.org", last_name="Doe", first_name="Jo", role="")])
+    valid, rejects = validate(df, rules_for("members"))
+    got = {(r.field, r.error) for r in rejects.collect()}
+    assert got == {("email", "required"), ("last_name", "required"), ("first_name", "max_length"),
+                   ("role", "one_of")}
+    assert [r.seq for r in valid.collect()] == [2]

@@ -73,3 +73,18 @@ def test_audit_activity_matches_python(spark):
     got = {(r.day, r.table_name, r.operation): (r.changes, r.no_op)
            for r in P.audit_activity(spark, folder).collect()}
     assert got == {k: (v, noop[k]) for k, v in exp.items()}
+
+
+def test_member_and_loan_audits(spark):
+    folder = sf("sf0.01")
+    m = P.audit_members(spark, folder).collect()
+    assert m and all(r.table_name == "members" and r.operation == "UPDATE" for r in m)
+    assert all("password_hash" not in (r.old_values + r.new_values) for r in m)
+    emails = [json.loads(r.new_values)["email"] for r in m]
+    assert all(e == e.strip().lower() for e in emails)
+    l = P.audit_loans(spark, folder).collect()
+    from tests.helpers import duck
+    _, n = duck(folder, "SELECT COUNT(*) FROM loans WHERE status = 'open' AND due_date < DATE '2025-07-01'")
+    assert len(l) == n[0][0]
+    assert all(json.loads(r.new_values)["status"] == "overdue" for r in l)
+    assert len({r.id for r in l}) == len(l)
