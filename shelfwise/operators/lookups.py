@@ -117,3 +117,13 @@ def orphan_rows(tables: dict[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def visible_loans(loans: DataFrame, members: DataFrame, viewer_uuid: str) -> DataFrame:
+    """Loans one viewer may see: every loan for a live, active admin or
+    librarian; their own loans for a member; none for an unknown, deleted or
+    inactive viewer. The viewer's id and role are scalar subqueries."""
+    me = live_active_members(members).filter(F.lower("uuid") == F.lit(viewer_uuid.lower()))
+    my_id = me.select(F.min("id")).scalar()
+    staff = me.select(F.coalesce(F.max(F.col("role").isin(*STAFF_ROLES)), F.lit(False))).scalar()
+    return loans.filter(staff | (F.col("member_id") == my_id))

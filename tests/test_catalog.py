@@ -21,3 +21,23 @@ CASES = [
 def test_catalog_job_matches_sql(spark, job, sql, scale):
     folder = sf(scale)
     assert_matches_sql(job(spark, folder), folder, sql)
+
+
+def test_visible_loans_per_viewer(spark):
+    import pyarrow.parquet as pq
+    from shelfwise.operators.lookups import visible_loans
+    from shelfwise.sources.tables import load
+    folder = sf("sf0.01")
+    members = pq.read_table(f"{folder}/members.parquet").to_pylist()
+    loans = pq.read_table(f"{folder}/loans.parquet").to_pylist()
+    m_df, l_df = load(spark, folder, "members"), load(spark, folder, "loans")
+    live = [m for m in members if m["deleted_at"] is None and m["active"]]
+    staff = next(m for m in live if m["role"] in ("admin", "librarian"))
+    member = next(m for m in live if m["role"] == "member" and any(l["member_id"] == m["id"] for l in loans))
+    gone = next((m for m in members if m["deleted_at"] is not None), None)
+    assert visible_loans(l_df, m_df, staff["uuid"].upper()).count() == len(loans)
+    mine = {r.id for r in visible_loans(l_df, m_df, member["uuid"]).collect()}
+    assert mine == {l["id"] for l in loans if l["member_id"] == member["id"]}
+    if gone is not None:
+        assert visible_loans(l_df, m_df, gone["uuid"]).count() == 0
+    assert visible_loans(l_df, m_df, "not-a-member").count() == 0
