@@ -72,11 +72,11 @@ def insert_books(books: DataFrame, authors: DataFrame, categories: DataFrame,
                | ~F.coalesce(F.col("copies_total"), F.lit(0)).between(1, 100000)
                | (F.coalesce(F.col("price"), F.lit(0)) < 0)
                | (F.char_length(F.coalesce("language", F.lit(""))) > 50))
-    d = d.withColumn("outcome", first_outcome((invalid, "invalid"), (F.col("error").isNotNull(), "not_found")))
+    d = d.withColumn("outcome", first_outcome((invalid, "invalid"), (F.col("error").isNotNull(), "not_found"))).checkpoint()
     cands = d.filter(F.col("outcome").isNull())
     taken = books.select(clean_isbn("isbn").alias("_k"))
     won = first_per_key(cands, F.col("isbn_clean"), taken)
-    settled = won.withColumn("outcome", F.when(F.col("_wins"), F.lit("ok")).otherwise(F.lit("conflict")))
+    settled = won.withColumn("outcome", F.when(F.col("_wins"), F.lit("ok")).otherwise(F.lit("conflict"))).checkpoint()
     outcomes = d.filter(F.col("outcome").isNotNull()).select("seq", "outcome").unionByName(
         settled.select("seq", "outcome"))
     ok = settled.filter(F.col("outcome") == "ok")
@@ -100,10 +100,10 @@ def insert_members(members: DataFrame, cmds: DataFrame) -> tuple[DataFrame, Data
     invalid = (~is_email("email") | is_blank("last_name") | (F.char_length("last_name") > 100)
                | is_blank("first_name") | (F.char_length("first_name") > 100)
                | ~F.col("role").isin(*ROLES))
-    d = d.withColumn("outcome", first_outcome((invalid, "invalid")))
+    d = d.withColumn("outcome", first_outcome((invalid, "invalid"))).checkpoint()
     cands = d.filter(F.col("outcome").isNull())
     won = first_per_key(cands, collated(F.col("email")), members.select(collated("email").alias("_k")))
-    settled = won.withColumn("outcome", F.when(F.col("_wins"), F.lit("ok")).otherwise(F.lit("conflict")))
+    settled = won.withColumn("outcome", F.when(F.col("_wins"), F.lit("ok")).otherwise(F.lit("conflict"))).checkpoint()
     outcomes = d.filter(F.col("outcome").isNotNull()).select("seq", "outcome").unionByName(
         settled.select("seq", "outcome"))
     ok = settled.filter(F.col("outcome") == "ok")
@@ -123,7 +123,7 @@ def insert_authors(authors: DataFrame, cmds: DataFrame) -> tuple[DataFrame, Data
                | (F.char_length(F.coalesce("first_name", F.lit(""))) > 100)
                | (F.char_length(F.coalesce("nationality", F.lit(""))) > 100)
                | (bd.isNotNull() & (bd != F.lit("")) & ~is_iso_date(bd)))
-    d = cmds.withColumn("outcome", F.coalesce(first_outcome((invalid, "invalid")), F.lit("ok")))
+    d = cmds.withColumn("outcome", F.coalesce(first_outcome((invalid, "invalid")), F.lit("ok"))).checkpoint()
     ok = d.filter(F.col("outcome") == "ok")
     keys = assign_keys(ok.select("seq"), authors, "authors")
     new = ok.join(keys, "seq").select(
@@ -139,10 +139,10 @@ def insert_categories(categories: DataFrame, cmds: DataFrame) -> tuple[DataFrame
     d = cmds.withColumn("name", trim_space("name")).withColumn(
         "description", F.coalesce(trim_space("description"), F.lit("")))
     invalid = is_blank("name") | (F.char_length("name") > 100) | (F.char_length("description") > 500)
-    d = d.withColumn("outcome", first_outcome((invalid, "invalid")))
+    d = d.withColumn("outcome", first_outcome((invalid, "invalid"))).checkpoint()
     cands = d.filter(F.col("outcome").isNull())
     won = first_per_key(cands, collated(F.col("name")), categories.select(collated("name").alias("_k")))
-    settled = won.withColumn("outcome", F.when(F.col("_wins"), F.lit("ok")).otherwise(F.lit("conflict")))
+    settled = won.withColumn("outcome", F.when(F.col("_wins"), F.lit("ok")).otherwise(F.lit("conflict"))).checkpoint()
     outcomes = d.filter(F.col("outcome").isNotNull()).select("seq", "outcome").unionByName(
         settled.select("seq", "outcome"))
     ok = settled.filter(F.col("outcome") == "ok")

@@ -124,7 +124,7 @@ def checkout_batch(requests: DataFrame, loans: DataFrame, archive: DataFrame, me
     stock = books.groupBy(F.col("id").alias("book_id")).agg(F.min("copies_available").alias("stock"))
     c = c.join(stock, "book_id", "left")
     code = F.when(F.col("accepted"), 0).when(F.col("acc_before") >= F.coalesce("stock", F.lit(0)), 3).otherwise(4)
-    c = c.withColumn("code", code)
+    c = c.withColumn("code", code).checkpoint()
     outcomes = st.filter(F.col("_static").isNotNull()).select(
         "seq", F.col("_static.o").alias("outcome"), F.col("_static.c").alias("code")).unionByName(
         c.select("seq", F.when(F.col("code") == 0, "ok").otherwise("conflict").alias("outcome"),
@@ -132,7 +132,7 @@ def checkout_batch(requests: DataFrame, loans: DataFrame, archive: DataFrame, me
     ok = c.filter(F.col("accepted"))
     top = loans.select("id").unionByName(archive.select("id")).select(
         F.coalesce(F.max("id"), F.lit(0)).cast("bigint")).scalar()
-    ok = global_rank(ok, "seq", "_r", SEQ_BUCKET).withColumn("id", top + F.col("_r"))
+    ok = global_rank(ok, "seq", "_r", SEQ_BUCKET).withColumn("id", top + F.col("_r")).checkpoint()
     ts = F.lit(now).cast("timestamp")
     new_loans = ok.select("id", derived_uuid("loans", F.col("id")).alias("uuid"), "member_id", "book_id",
                           F.lit(as_of).alias("loan_date"), F.date_add(F.lit(as_of), F.col("days").cast("int")).alias("due_date"),
@@ -179,7 +179,9 @@ def return_batch(requests: DataFrame, loans: DataFrame, books: DataFrame, as_of:
     ok_cond = F.col("_total").isNull() | (room < 0) | (F.col("_k") <= room)
     fee = fee_for(days_late(F.col("due_date"), F.lit(as_of)), rate)
     live = live.withColumn("_ok", ok_cond).withColumn("_fee", fee)
-    okd = live.filter("_ok")
+    # the settled returns feed outcomes, next tables and audit rows: materialise once
+    okd = live.filter("_ok").checkpoint()
+    d = d.checkpoint()
     outcome = (F.when(~valid, F.lit("invalid")).when(F.col("id").isNull(), F.lit("not_found"))
                .when(F.col("_okseq").isNotNull(), F.lit("ok")).otherwise(F.lit("conflict")))
     res = d.join(okd.select(F.col("seq").alias("_okseq"), "_fee"), d["seq"] == F.col("_okseq"), "left")

@@ -30,7 +30,7 @@ def ingest_write_requests(spark: SparkSession, folder: str, out: str | None = No
     """Judge every raw write command body. Accepted commands are written as
     typed tables per entity, rejected ones with their reason to a quarantine
     table; returns (seq, entity, method, accepted, reason)."""
-    parsed = _parsed(spark, folder)
+    parsed = _parsed(spark, folder).checkpoint()
     target = out or scratch_path(spark, "ingest")
     result = parsed.select("seq", "entity", "method", "accepted", "reason")
     for entity in ("books", "authors", "categories", "members"):
@@ -44,7 +44,7 @@ def ingest_write_requests(spark: SparkSession, folder: str, out: str | None = No
 def _insert(spark, folder, entity, fn, tables, out, name):
     parsed = _parsed(spark, folder, entity, ("POST",))
     t = load_many(spark, folder, *tables)
-    outcomes, new = fn(t, Cm.typed(parsed, entity))
+    outcomes, new = fn(t, Cm.typed(parsed, entity).checkpoint())
     bad = parsed.filter(~F.col("accepted")).select("seq", F.lit("bad_request").alias("outcome"))
     target = out or scratch_path(spark, name)
     write_table(t[entity].unionByName(new), target, entity)
@@ -135,7 +135,7 @@ def _updates(spark: SparkSession, folder: str, methods: tuple[str, ...], now: dt
     results = [parsed.filter(~F.col("accepted")).select("seq", "entity", F.lit("bad_request").alias("outcome"))]
     audits = []
     for entity in UPDATABLE:
-        cmds = Cm.typed(parsed, entity)
+        cmds = Cm.typed(parsed, entity).checkpoint()
         r = apply_updates(entity, t[entity], cmds, t, "", now)
         results.append(r["outcomes"].select("seq", F.lit(entity).alias("entity"), "outcome"))
         write_table(r["next"], target, entity)
@@ -166,10 +166,10 @@ def validate_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Field errors of every parsed write command: one row per failing field
     of a rejected command with that field's first error."""
     from shelfwise.operators.validation import rules_for, validate
-    parsed = _parsed(spark, folder)
+    parsed = _parsed(spark, folder).checkpoint()
     parts = []
     for entity in UPDATABLE:
-        typed = Cm.typed(parsed, entity)
+        typed = Cm.typed(parsed, entity).checkpoint()
         for method, partial in (("POST", False), ("PUT", False), ("PATCH", True)):
             rules = rules_for(entity, partial)
             if entity == "members" and method != "POST":
@@ -233,7 +233,7 @@ def apply_catalog_writes(spark: SparkSession, folder: str, now: dt.datetime = NO
     audits = []
     nxt = dict(tables)
     for entity in ("books", "authors", "categories", "members"):
-        typed = Cm.typed(ok_parsed, entity)
+        typed = Cm.typed(ok_parsed, entity).checkpoint()
         # inserts
         posts = typed.filter(F.col("method") == "POST")
         if entity == "books":
