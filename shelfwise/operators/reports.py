@@ -236,3 +236,45 @@ def member_account_summary(members: DataFrame, loans: DataFrame, as_of: dt.date)
                       F.coalesce("total_fees", F.lit(Decimal("0.00")))
                       .cast("decimal(18,2)").alias("total_fees"),
                       F.coalesce("late_now", F.lit(0)).alias("late_now"))
+
+
+# Age buckets of late loans: (label, lowest days late, highest days late or None).
+AGING_BUCKETS = (("1-7", 1, 7), ("8-30", 8, 30), ("31-90", 31, 90), ("91+", 91, None))
+
+
+def overdue_aging(loans: DataFrame, as_of: dt.date, rate: Decimal = DAILY_RATE) -> DataFrame:
+    """Late loans at ``as_of`` (past due) by age bucket: how many and the fees
+    they have run up. One partial aggregate over the late loans."""
+    late = late_loans(loans, as_of).filter(F.col("due_date") < F.lit(as_of))
+    days = F.datediff(F.lit(as_of), F.col("due_date"))
+    bucket = None
+    for label, lo, hi in AGING_BUCKETS:
+        cond = days >= lo if hi is None else days.between(lo, hi)
+        bucket = F.when(cond, F.lit(label)) if bucket is None else bucket.when(cond, F.lit(label))
+    return late.groupBy(bucket.alias("bucket")).agg(
+        F.count(F.lit(1)).alias("loans"),
+        F.sum(fee_for(days, rate)).cast("decimal(18,2)").alias("fees"))
+
+
+def monthly_circulation(loans: DataFrame, archive: DataFrame) -> DataFrame:
+    """Loans started per calendar month over live and archived loans, with how
+    many of them were returned after their due date."""
+    cols = ["loan_date", "due_date", "return_date"]
+    both = loans.select(*cols).unionByName(archive.select(*cols))
+    late = F.col("return_date") > F.col("due_date")
+    return both.groupBy(F.trunc("loan_date", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("loans"), F.count_if(F.coalesce(late, F.lit(False))).alias("returned_late"))
+
+
+def category_popularity(loans: DataFrame, books: DataFrame, categories: DataFrame) -> DataFrame:
+    """Loans and active loans per category: loans are counted per book first,
+    then rolled up through the books to their category."""
+    per_book = loan_counts_by_book(loans)
+    b = books.select(F.col("id").alias("book_id"), "category_id")
+    per_cat = per_book.join(b, "book_id").groupBy("category_id").agg(
+        F.sum("total_loans").alias("total_loans"), F.sum("active_loans").alias("active_loans"))
+    c = categories.select(F.col("id").alias("category_id"), "uuid", "name")
+    out = F.broadcast(c).join(per_cat, "category_id", "left")
+    return out.select(F.col("category_id").alias("id"), "uuid", "name",
+                      F.coalesce("total_loans", F.lit(0)).cast("bigint").alias("total_loans"),
+                      F.coalesce("active_loans", F.lit(0)).cast("bigint").alias("active_loans"))

@@ -18,6 +18,9 @@ CASES = [
     (P.stock_drift, P.STOCK_DRIFT_SQL),
     (P.compute_daily_kpis, P.COMPUTE_DAILY_KPIS_SQL),
     (P.member_account_summary, P.MEMBER_ACCOUNT_SUMMARY_SQL),
+    (P.overdue_aging, P.OVERDUE_AGING_SQL),
+    (P.monthly_circulation, P.MONTHLY_CIRCULATION_SQL),
+    (P.category_popularity, P.CATEGORY_POPULARITY_SQL),
 ]
 
 
