@@ -88,3 +88,35 @@ def test_streams_survive_restart_over_split_log(spark, tmp_path):
     assert got.select("request_id").distinct().count() == got.count()
     batch = Rq.request_counts(log).groupBy("method", "route", "status").agg(F.sum("requests").alias("requests"))
     assert norm_rows(St.latest_snapshot(spark, mout).collect()) == norm_rows(batch.collect())
+
+
+def test_stream_burst_flags_equal_batch(spark, tmp_path):
+    """Streamed over split files with a restart, flags equal the batch job
+    for every request within the lateness bound."""
+    import pyarrow as pa
+    from shelfwise.operators.requests import flag_bursts
+    from shelfwise.streaming.bursts import start_burst_flags
+    from shelfwise.streaming.request_log import read_log_stream
+    from shelfwise.sources.tables import load
+    src = sf("sf0.01")
+    table = pq.read_table(f"{src}/request_log.parquet")
+    n = table.num_rows
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    parts = [table.slice(i * n // 3, (i + 1) * n // 3 - i * n // 3) for i in range(3)]
+    # made-up closing request far in the future: it moves the watermark past all real lines
+    flush = pa.table({"ts": pa.array([dt.datetime(2027, 1, 1, tzinfo=dt.timezone.utc)], table.schema.field("ts").type),
+                      "request_id": ["flush"], "method": ["GET"], "path": ["/health"],
+                      "status": pa.array([200], pa.int32()), "bytes": pa.array([0], pa.int64()),
+                      "duration_ns": pa.array([1], pa.int64()), "client": ["flush-client"]})
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    for step, files in enumerate(([0, 1], [2], [])):
+        for i in files:
+            pq.write_table(parts[i], str(inbox / f"part-{i}.parquet"))
+        if step == 2:
+            pq.write_table(flush.cast(table.schema), str(inbox / "part-9.parquet"))
+        stream = read_log_stream(spark, str(inbox), files_per_trigger=1)
+        start_burst_flags(stream, out, ck, lateness="60 days").awaitTermination()
+    got = {r.request_id: r.refused for r in spark.read.parquet(out).collect() if r.request_id != "flush"}
+    exp = {r.request_id: r.refused for r in flag_bursts(load(spark, src, "request_log")).collect()}
+    assert got == exp
