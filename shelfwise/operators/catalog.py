@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.checks import clean_email, clean_isbn, is_email, is_isbn13, is_iso_date, is_uuid
 from shelfwise.functions.text import collated, is_blank, trim_space
+from shelfwise.operators.lookups import match_uuids
 from shelfwise.operators.quality import DEFAULT_LANGUAGE, assign_keys
 from shelfwise.schemas import AUTHORS, BOOKS, CATEGORIES, MEMBERS, ROLES
 
@@ -45,7 +46,7 @@ def first_per_key(cands: DataFrame, key: Column, taken: DataFrame | None) -> Dat
 
 
 def _resolve(cmds: DataFrame, table: DataFrame, col: str, out: str) -> DataFrame:
-    idx = table.groupBy(F.lower("uuid").alias("_u")).agg(F.min("id").alias(out))
+    idx = match_uuids(table, cmds, col).groupBy("_u").agg(F.min("id").alias(out))
     return cmds.join(idx, F.lower(F.col(col)) == idx["_u"], "left").drop("_u")
 
 
@@ -153,9 +154,9 @@ def insert_categories(categories: DataFrame, cmds: DataFrame) -> tuple[DataFrame
     return outcomes, new.select(CATEGORIES.fieldNames())
 
 
-def _target_index(table: DataFrame, live_only: bool) -> DataFrame:
+def _target_index(table: DataFrame, live_only: bool, cmds: DataFrame) -> DataFrame:
     t = table.filter(F.col("deleted_at").isNull()) if live_only else table
-    return t.groupBy(F.lower("uuid").alias("_u")).agg(F.min("id").alias("_id"))
+    return match_uuids(t, cmds, "target_uuid").groupBy("_u").agg(F.min("id").alias("_id"))
 
 
 def soft_delete(table: DataFrame, cmds: DataFrame, now: dt.datetime,
@@ -163,7 +164,7 @@ def soft_delete(table: DataFrame, cmds: DataFrame, now: dt.datetime,
     """(outcomes, next table): tombstone live rows named by delete commands
     (``seq``, ``target_uuid``); members also become inactive. A missing or
     already tombstoned row, also by an earlier command, is not_found."""
-    idx = _target_index(table, live_only=True)
+    idx = _target_index(table, True, cmds)
     d = cmds.join(idx, F.lower(cmds["target_uuid"]) == idx["_u"], "left")
     first = d.filter(F.col("_id").isNotNull()).groupBy("_id").agg(F.min("seq").alias("_first"))
     d = d.join(first, "_id", "left")
@@ -183,7 +184,7 @@ def delete_restrict(table: DataFrame, books: DataFrame, fk: str,
                     cmds: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(outcomes, next table): hard-delete rows unless a book (live or
     tombstoned) references them through ``fk``."""
-    idx = _target_index(table, live_only=False)
+    idx = _target_index(table, False, cmds)
     d = cmds.join(idx, F.lower(cmds["target_uuid"]) == idx["_u"], "left")
     refs = books.select(F.col(fk).alias("_id")).distinct().withColumn("_ref", F.lit(True))
     d = d.join(refs, "_id", "left")

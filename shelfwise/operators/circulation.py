@@ -26,7 +26,7 @@ from shelfwise.functions.checks import is_uuid
 from shelfwise.functions.keys import derived_uuid
 from shelfwise.functions.money import DAILY_RATE, DEFAULT_LOAN_DAYS, QUOTA, days_late, fee_for
 from shelfwise.operators import audit as A
-from shelfwise.operators.lookups import actors
+from shelfwise.operators.lookups import actors, match_uuids
 from shelfwise.operators.ordering import global_rank, rank_in_order, running_sum, running_sums
 from shelfwise.schemas import ACTIVE_STATUSES, LOANS, STAFF_ROLES
 
@@ -38,9 +38,10 @@ def _uuid_ok(c: str) -> Column:
     return F.col(c).isNull() | is_uuid(c)
 
 
-def _index(table: DataFrame, live_cond: Column | None, cols: list[str], prefix: str) -> DataFrame:
+def _index(table: DataFrame, live_cond: Column | None, cols: list[str], prefix: str,
+           keys: DataFrame, key_col: str) -> DataFrame:
     t = table if live_cond is None else table.filter(live_cond)
-    return t.groupBy(F.lower("uuid").alias(f"{prefix}_u")).agg(
+    return match_uuids(t, keys, key_col).groupBy(F.col("_u").alias(f"{prefix}_u")).agg(
         *[F.min(c).alias(f"{prefix}_{c}") for c in cols])
 
 
@@ -51,10 +52,10 @@ def checkout_static(requests: DataFrame, members: DataFrame, books: DataFrame) -
     eff_days = F.when(F.col("days").isNull() | (F.col("days") == 0), F.lit(DEFAULT_LOAN_DAYS)).otherwise(F.col("days"))
     d = requests.withColumn("days_eff", eff_days).withColumn(
         "borrower", F.coalesce(F.col("member_uuid"), F.col("actor_uuid")))
-    a = actors(members)
+    a = actors(members, d)
     d = d.join(a, F.lower(d["actor_uuid"]) == a["_actor"], "left")
-    live_m = _index(members, F.col("deleted_at").isNull() & F.col("active"), ["id"], "m")
-    live_b = _index(books, F.col("deleted_at").isNull(), ["id"], "b")
+    live_m = _index(members, F.col("deleted_at").isNull() & F.col("active"), ["id"], "m", d, "borrower")
+    live_b = _index(books, F.col("deleted_at").isNull(), ["id"], "b", d, "book_uuid")
     d = d.join(live_m, F.lower(d["borrower"]) == live_m["m_u"], "left")
     d = d.join(live_b, F.lower(d["book_uuid"]) == live_b["b_u"], "left")
     for_other = F.col("member_uuid").isNotNull() & (F.lower("member_uuid") != F.lower("actor_uuid"))
@@ -162,7 +163,7 @@ def return_batch(requests: DataFrame, loans: DataFrame, books: DataFrame, as_of:
                  now: dt.datetime, rate: Decimal = DAILY_RATE, actor: str = "") -> dict[str, DataFrame]:
     """Close the loans named by return requests (seq, loan_uuid). Returns
     outcomes (seq, outcome, fee), next loans and books and new audit rows."""
-    idx = loans.groupBy(F.lower("uuid").alias("_u")).agg(
+    idx = match_uuids(loans, requests, "loan_uuid").groupBy("_u").agg(
         F.min_by(F.struct("id", "book_id", "status", "due_date", "return_date", "fee"), F.col("id")).alias("_l"))
     d = requests.join(idx, F.lower(requests["loan_uuid"]) == idx["_u"], "left").select(
         "seq", "loan_uuid", "_l.*")

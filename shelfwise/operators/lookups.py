@@ -22,16 +22,25 @@ def live_rows(members: DataFrame, books: DataFrame) -> DataFrame:
     return m.unionByName(b)
 
 
-def uuid_index(table: DataFrame) -> DataFrame:
-    """(lower-case uuid -> smallest id) of a table."""
-    return table.groupBy(F.lower("uuid").alias("_u")).agg(F.min("id").alias("id"))
+def match_uuids(table: DataFrame, keys: DataFrame, key_col: str) -> DataFrame:
+    """Rows of ``table`` whose uuid equals, ignoring case, a value of
+    ``keys[key_col]``, with that lower-case value as ``_u``. The key set is
+    usually far smaller than the table: joining it first lets AQE broadcast it
+    and only matched rows are aggregated afterwards."""
+    ku = keys.select(F.lower(F.col(key_col)).alias("_u")).filter(F.col("_u").isNotNull()).distinct()
+    return table.join(ku, F.lower(table["uuid"]) == ku["_u"])
+
+
+def uuid_index(table: DataFrame, keys: DataFrame, key_col: str) -> DataFrame:
+    """(lower-case uuid -> smallest id) of the table rows named by the keys."""
+    return match_uuids(table, keys, key_col).groupBy("_u").agg(F.min("id").alias("id"))
 
 
 def lookup(keys: DataFrame, table: DataFrame, entity: str) -> DataFrame:
     """Resolve a one-column table of keys (``key``) to ids of ``table`` by uuid,
     ignoring case. One row per distinct key: entity, key, found, id."""
     k = keys.filter(F.col("key").isNotNull()).distinct()
-    idx = uuid_index(table)
+    idx = uuid_index(table, k, "key")
     out = k.join(idx, F.lower(k["key"]) == idx["_u"], "left")
     return out.select(F.lit(entity).alias("entity"), "key",
                       F.col("id").isNotNull().alias("found"), "id")
@@ -41,9 +50,8 @@ def book_availability(keys: DataFrame, books: DataFrame) -> DataFrame:
     """For each requested book uuid (``book_uuid``): can a copy be lent now?
     Missing and tombstoned books are never available."""
     k = keys.filter(F.col("book_uuid").isNotNull()).select("book_uuid").distinct()
-    live = (books.filter(F.col("deleted_at").isNull())
-            .groupBy(F.lower("uuid").alias("_u"))
-            .agg(F.max(F.col("copies_available") > 0).alias("avail")))
+    live = (match_uuids(books.filter(F.col("deleted_at").isNull()), k, "book_uuid")
+            .groupBy("_u").agg(F.max(F.col("copies_available") > 0).alias("avail")))
     out = k.join(live, F.lower(k["book_uuid"]) == live["_u"], "left")
     return out.select("book_uuid", F.coalesce("avail", F.lit(False)).alias("available"))
 
@@ -61,9 +69,10 @@ def valid_tokens(tokens: DataFrame, members: DataFrame, now: dt.datetime) -> Dat
     return out.select("token_hash", "member_id", F.coalesce("_live", F.lit(False)).alias("owner_live"))
 
 
-def actors(members: DataFrame) -> DataFrame:
-    """Live, active members by lower-case uuid, with their role."""
-    return (live_active_members(members).groupBy(F.lower("uuid").alias("_actor"))
+def actors(members: DataFrame, commands: DataFrame, col: str = "actor_uuid") -> DataFrame:
+    """Live, active members named by ``commands[col]``, by lower-case uuid,
+    with their role."""
+    return (match_uuids(live_active_members(members), commands, col).groupBy(F.col("_u").alias("_actor"))
             .agg(F.max("role").alias("actor_role")))
 
 
@@ -83,7 +92,7 @@ def screen_commands(write_requests: DataFrame, loan_requests: DataFrame,
     l = loan_requests.select(F.lit("loan_requests").alias("source"), "seq", "actor_uuid",
                              F.when(other, F.lit("staff")).otherwise(F.lit("any")).alias("needs"))
     cmds = w.unionByName(l)
-    a = actors(members)
+    a = actors(members, cmds)
     j = cmds.join(a, F.lower(cmds["actor_uuid"]) == a["_actor"], "left")
     permitted = (F.when(F.col("needs") == "staff", staff)
                  .when(F.col("needs") == "admin", F.col("actor_role") == "admin")

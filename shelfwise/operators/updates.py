@@ -22,6 +22,7 @@ from shelfwise.functions.checks import clean_isbn, is_uuid
 from shelfwise.functions.text import collated, trim_space
 from shelfwise.operators import audit as A
 from shelfwise.operators.catalog import first_outcome
+from shelfwise.operators.lookups import match_uuids
 from shelfwise.operators.validation import first_errors, rules_for
 
 # Editable fields per entity and their Spark types in typed commands.
@@ -50,7 +51,7 @@ def _put_defaults(entity: str) -> dict[str, Column]:
 
 
 def _resolve_id(d: DataFrame, table: DataFrame, uuid_col: str, out: str) -> DataFrame:
-    idx = table.groupBy(F.lower("uuid").alias(f"_{out}_u")).agg(F.min("id").alias(out))
+    idx = match_uuids(table, d, uuid_col).groupBy(F.col("_u").alias(f"_{out}_u")).agg(F.min("id").alias(out))
     return d.join(idx, F.lower(F.col(uuid_col)) == F.col(f"_{out}_u"), "left").drop(f"_{out}_u")
 
 
