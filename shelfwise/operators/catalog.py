@@ -38,7 +38,9 @@ def first_per_key(cands: DataFrame, key: Column, taken: DataFrame | None) -> Dat
     first = d.groupBy("_k").agg(F.min("seq").alias("_first"))
     d = d.join(first, "_k", "left")
     if taken is not None:
-        d = d.join(taken.distinct().withColumn("_taken", F.lit(True)), "_k", "left")
+        # only values the commands ask for: a semi join with the (small) command keys first
+        held = taken.join(d.select("_k"), "_k", "left_semi").distinct().withColumn("_taken", F.lit(True))
+        d = d.join(held, "_k", "left")
     else:
         d = d.withColumn("_taken", F.lit(None))
     return d.withColumn("_wins", (F.col("seq") == F.col("_first")) & F.col("_taken").isNull()) \
@@ -186,7 +188,8 @@ def delete_restrict(table: DataFrame, books: DataFrame, fk: str,
     tombstoned) references them through ``fk``."""
     idx = _target_index(table, False, cmds)
     d = cmds.join(idx, F.lower(cmds["target_uuid"]) == idx["_u"], "left")
-    refs = books.select(F.col(fk).alias("_id")).distinct().withColumn("_ref", F.lit(True))
+    refs = (books.select(F.col(fk).alias("_id")).join(d.select("_id"), "_id", "left_semi")
+            .distinct().withColumn("_ref", F.lit(True)))
     d = d.join(refs, "_id", "left")
     first = d.filter(F.col("_id").isNotNull()).groupBy("_id").agg(F.min("seq").alias("_first"))
     d = d.join(first, "_id", "left")

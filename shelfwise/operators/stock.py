@@ -69,8 +69,10 @@ def delete_cascade(members: DataFrame, loans: DataFrame, tokens: DataFrame,
 def delete_loans(loans: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Delete returned loans named by ``keys`` (id); active ones are refused
     (conflict) and unknown ids are not_found. Returns (outcomes, next loans)."""
-    st = loans.groupBy("id").agg(F.max(F.col("status") == "returned").alias("_ret"))
-    k = keys.select("id").distinct().join(st, "id", "left")
+    k = keys.select("id").distinct()
+    st = (loans.join(k, "id", "left_semi").groupBy("id")
+          .agg(F.max(F.col("status") == "returned").alias("_ret")))
+    k = k.join(st, "id", "left")
     outcome = F.when(F.col("_ret").isNull(), "not_found").when(F.col("_ret"), "ok").otherwise("conflict")
     out = k.select("id", outcome.alias("outcome"))
     gone = out.filter(F.col("outcome") == "ok").select("id")

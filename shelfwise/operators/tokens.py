@@ -22,7 +22,9 @@ def register_tokens(tokens: DataFrame, rows: DataFrame, now: dt.datetime,
     ts = F.lit(now).cast("timestamp")
     d = rows.withColumn("token_hash", F.sha2(F.col("raw"), 256)).withColumn(
         "expires_at", ts + F.make_interval(hours=F.lit(hours)))
-    held = tokens.select(F.col("token_hash").alias("_h")).distinct().withColumn("_held", F.lit(True))
+    held = (tokens.select(F.col("token_hash").alias("_h"))
+            .join(d.select(F.col("token_hash").alias("_h")), "_h", "left_semi")
+            .distinct().withColumn("_held", F.lit(True)))
     first = d.groupBy("token_hash").agg(F.min("seq").alias("_first"))
     d = d.join(first, "token_hash").join(held, d["token_hash"] == held["_h"], "left")
     ok = F.col("_held").isNull() & (F.col("seq") == F.col("_first"))
@@ -62,10 +64,11 @@ def rotate_tokens(tokens: DataFrame, members: DataFrame, pairs: DataFrame, now:
     registers the new one. Returns (outcomes: seq, outcome, member_id,
     new_hash; next tokens)."""
     owners = live_active_members(members).select(F.col("id").alias("_owner"))
-    valid = tokens.filter(~F.col("revoked") & (F.col("expires_at") > F.lit(now))).join(
+    asked = tokens.join(pairs.select(F.col("old_hash").alias("token_hash")), "token_hash", "left_semi")
+    valid = asked.filter(~F.col("revoked") & (F.col("expires_at") > F.lit(now))).join(
         owners, F.col("member_id") == F.col("_owner"))
     v = valid.groupBy(F.col("token_hash").alias("old_hash")).agg(F.min("member_id").alias("member_id"))
-    known = tokens.select(F.col("token_hash").alias("old_hash")).distinct().withColumn("_known", F.lit(True))
+    known = asked.select(F.col("token_hash").alias("old_hash")).distinct().withColumn("_known", F.lit(True))
     d = pairs.join(v, "old_hash", "left").join(known, "old_hash", "left")
     first = d.filter(F.col("member_id").isNotNull()).groupBy("old_hash").agg(F.min("seq").alias("_first"))
     d = d.join(first, "old_hash", "left")

@@ -59,14 +59,17 @@ def _claims(d: DataFrame, value: Column, existing: DataFrame, name: str) -> Data
     """Flag ``_c_<name>`` when the command's value is held by another row of
     ``existing`` (columns _v, _id) or claimed first by a command for another row."""
     d = d.withColumn("_v", value)
-    held = existing.groupBy("_v").agg(F.collect_set("_id").alias("_holders"))
+    # holders of each requested value, bounded: another row holds it unless the
+    # smallest and largest holder are both the target itself
+    held = (existing.join(d.select("_v"), "_v", "left_semi").groupBy("_v")
+            .agg(F.min("_id").alias("_hmin"), F.max("_id").alias("_hmax")))
     cand = d.filter(F.col("_v").isNotNull() & F.col("outcome").isNull())
     first = cand.groupBy("_v").agg(F.min_by("target_id", "seq").alias("_winner"))
     d = d.join(held, "_v", "left").join(first, "_v", "left")
-    other_holder = F.exists(F.coalesce("_holders", F.array().cast("array<bigint>")),
-                            lambda h: h != F.col("target_id"))
+    other_holder = F.col("_hmin").isNotNull() & ((F.col("_hmin") != F.col("target_id"))
+                                                 | (F.col("_hmax") != F.col("target_id")))
     flag = F.col("_v").isNotNull() & (other_holder | (F.col("_winner") != F.col("target_id")))
-    return d.withColumn(f"_c_{name}", F.coalesce(flag, F.lit(False))).drop("_v", "_holders", "_winner")
+    return d.withColumn(f"_c_{name}", F.coalesce(flag, F.lit(False))).drop("_v", "_hmin", "_hmax", "_winner")
 
 
 def apply_updates(entity: str, table: DataFrame, cmds: DataFrame, refs: dict[str, DataFrame],
