@@ -90,9 +90,13 @@ def settle_checkouts(cands: DataFrame, loans: DataFrame, books: DataFrame,
     against current stock and the quota."""
     spark = cands.sparkSession
     checkpoint_root(spark)
-    active = (loans.filter(F.col("status").isin(*ACTIVE_STATUSES)).groupBy("member_id")
-              .agg(F.count(F.lit(1)).alias("_active")))
-    stock = books.groupBy(F.col("id").alias("book_id")).agg(F.min("copies_available").alias("stock"))
+    # only the members and books the batch names (semi joins with the small request side)
+    active = (loans.filter(F.col("status").isin(*ACTIVE_STATUSES))
+              .join(cands.select("member_id"), "member_id", "left_semi")
+              .groupBy("member_id").agg(F.count(F.lit(1)).alias("_active")))
+    stock = (books.select(F.col("id").alias("book_id"), "copies_available")
+             .join(cands.select("book_id"), "book_id", "left_semi")
+             .groupBy("book_id").agg(F.min("copies_available").alias("stock")))
     d = (cands.join(stock, "book_id", "left").join(active, "member_id", "left")
          .select("seq", "member_id", "book_id", F.coalesce("stock", F.lit(0)).alias("stock"),
                  (F.lit(quota) - F.coalesce("_active", F.lit(0))).alias("room"),
@@ -122,7 +126,9 @@ def checkout_batch(requests: DataFrame, loans: DataFrame, archive: DataFrame, me
     # code 3 or 4 for refused requests from the final accepted counts
     c = running_sum(c, ["book_id"], "seq", F.when(F.col("accepted"), 1).otherwise(0), "acc_before",
                     SEQ_BUCKET, inclusive=False)
-    stock = books.groupBy(F.col("id").alias("book_id")).agg(F.min("copies_available").alias("stock"))
+    stock = (books.select(F.col("id").alias("book_id"), "copies_available")
+             .join(c.select("book_id"), "book_id", "left_semi")
+             .groupBy("book_id").agg(F.min("copies_available").alias("stock")))
     c = c.join(stock, "book_id", "left")
     code = F.when(F.col("accepted"), 0).when(F.col("acc_before") >= F.coalesce("stock", F.lit(0)), 3).otherwise(4)
     c = c.withColumn("code", code).checkpoint()
@@ -173,8 +179,10 @@ def return_batch(requests: DataFrame, loans: DataFrame, books: DataFrame, as_of:
     first = live.groupBy("id").agg(F.min("seq").alias("_first"))
     live = live.join(first, "id").filter(F.col("seq") == F.col("_first")).drop("_first")
     live = rank_in_order(live, ["book_id"], "seq", "_k", SEQ_BUCKET)
-    bstate = books.groupBy(F.col("id").alias("book_id")).agg(
-        F.min("copies_total").alias("_total"), F.min("copies_available").alias("_avail"))
+    bstate = (books.select(F.col("id").alias("book_id"), "copies_total", "copies_available")
+              .join(live.select("book_id"), "book_id", "left_semi")
+              .groupBy("book_id").agg(F.min("copies_total").alias("_total"),
+                                      F.min("copies_available").alias("_avail")))
     live = live.join(bstate, "book_id", "left")
     room = F.col("_total") - F.col("_avail")
     ok_cond = F.col("_total").isNull() | (room < 0) | (F.col("_k") <= room)
