@@ -294,3 +294,37 @@ def test_validation_reports_first_error_per_field(spark):
     assert got == {("email", "required"), ("last_name", "required"), ("first_name", "max_length"),
                    ("role", "one_of")}
     assert [r.seq for r in valid.collect()] == [2]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_resolve_references_match_model(spark, scale):
+    folder = sf(scale)
+    authors, cats = {}, {}
+    for a in sorted(rows(folder, "authors"), key=lambda a: a["id"]):
+        authors.setdefault(a["uuid"].lower(), a["id"])
+    for c in sorted(rows(folder, "categories"), key=lambda c: c["id"]):
+        cats.setdefault(c["uuid"].lower(), c["id"])
+    exp = {}
+    for r in rows(folder, "write_requests"):
+        if r["entity"] != "books" or r["method"] not in ("POST", "PUT"):
+            continue
+        reason, _ = judge("books", r["method"], r["body"])
+        if reason not in (None, "unknown_field", "wrong_type"):
+            continue
+        obj = json.JSONDecoder().raw_decode(r["body"].lstrip(WS))[0]
+        fields = {k.lower(): v for k, v in obj.items()}
+
+        def ref(name, table):
+            v = fields.get(name)
+            v = json.dumps(v) if isinstance(v, (int, float)) and not isinstance(v, bool) else v
+            if not isinstance(v, str) or not UUID.fullmatch(v):
+                return None, "malformed"
+            found = table.get(v.lower())
+            return found, None if found is not None else "unknown"
+
+        a_id, a_err = ref("author_uuid", authors)
+        c_id, c_err = ref("category_uuid", cats)
+        err = f"author_{a_err}" if a_err else f"category_{c_err}" if c_err else None
+        exp[r["seq"]] = (a_id, c_id, err)
+    got = {x.seq: (x.author_id, x.category_id, x.error) for x in P.resolve_references(spark, folder).collect()}
+    assert got == exp
