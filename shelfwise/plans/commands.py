@@ -263,7 +263,10 @@ def apply_catalog_writes(spark: SparkSession, folder: str, now: dt.datetime = NO
         else:
             _, current = C.delete_restrict(current, tables["books"],
                                            "author_id" if entity == "authors" else "category_id", cmds)
-        nxt[entity] = current.unionByName(new).checkpoint()
+        nxt[entity] = current.unionByName(new)
+        if entity == "members":
+            # read again by the member audit below
+            nxt[entity] = nxt[entity].checkpoint()
     audits.append(diff_inserts(tables["members"], nxt["members"], "members", MEMBER_INSERT, "", now))
     log = t["audit_log"]
     new_audit = audits[0]
