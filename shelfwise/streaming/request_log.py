@@ -91,3 +91,23 @@ def latest_snapshot(spark: SparkSession, table: str) -> DataFrame:
     ids = [int(s.getPath().getName().split("=", 1)[1]) for s in fs.listStatus(p)
            if s.getPath().getName().startswith("batch=")]
     return spark.read.parquet(f"{table}/batch={max(ids)}")
+
+
+def sessions(stream: DataFrame, gap: str = "3 minutes", lateness: str = "2 days") -> DataFrame:
+    """Per-client activity sessions closed by ``gap`` idle time, as a stream.
+    A session is emitted once the watermark (newest line minus ``lateness``)
+    has passed its end; lines later than that bound are dropped by Spark's
+    session windows, so the bound should cover the log's lateness."""
+    d = distinct_lines(stream).withWatermark("ts", lateness)
+    g = d.groupBy("client", F.session_window("ts", gap).alias("s")).agg(F.count(F.lit(1)).alias("requests"))
+    return g.select("client", F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"),
+                    "requests")
+
+
+def start_sessions(stream: DataFrame, table: str, checkpoint: str, gap: str = "3 minutes",
+                   lateness: str = "2 days", available_now: bool = True) -> StreamingQuery:
+    """Append closed sessions to the Parquet table at ``table``."""
+    w = (sessions(stream, gap, lateness).writeStream.format("parquet")
+         .option("checkpointLocation", checkpoint).outputMode("append"))
+    w = w.trigger(availableNow=True) if available_now else w
+    return w.start(table)

@@ -120,3 +120,30 @@ def test_stream_burst_flags_equal_batch(spark, tmp_path):
     got = {r.request_id: r.refused for r in spark.read.parquet(out).collect() if r.request_id != "flush"}
     exp = {r.request_id: r.refused for r in flag_bursts(load(spark, src, "request_log")).collect()}
     assert got == exp
+
+
+def test_stream_sessions_equal_batch(spark, tmp_path):
+    """Sessions streamed over split files, closed by a made-up far-future line,
+    equal the batch sessions."""
+    import pyarrow as pa
+    from shelfwise.plans.traffic import client_sessions
+    from shelfwise.streaming.request_log import read_log_stream, start_sessions
+    src = sf("sf0.01")
+    table = pq.read_table(f"{src}/request_log.parquet")
+    n = table.num_rows
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    for i in range(2):
+        pq.write_table(table.slice(i * n // 2, (i + 1) * n // 2 - i * n // 2), str(inbox / f"part-{i}.parquet"))
+    # made-up closing request far in the future: it moves the watermark past all real sessions
+    flush = pa.table({"ts": pa.array([dt.datetime(2027, 1, 1, tzinfo=dt.timezone.utc)], table.schema.field("ts").type),
+                      "request_id": ["flush"], "method": ["GET"], "path": ["/health"],
+                      "status": pa.array([200], pa.int32()), "bytes": pa.array([0], pa.int64()),
+                      "duration_ns": pa.array([1], pa.int64()), "client": ["flush-client"]})
+    pq.write_table(flush.cast(table.schema), str(inbox / "part-9.parquet"))
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    stream = read_log_stream(spark, str(inbox), files_per_trigger=1)
+    start_sessions(stream, out, ck, lateness="60 days").awaitTermination()
+    got = norm_rows(r for r in spark.read.parquet(out).collect() if r.client != "flush-client")
+    exp = norm_rows(client_sessions(spark, src).collect())
+    assert got == exp
