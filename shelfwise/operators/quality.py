@@ -4,7 +4,6 @@ aggregate for clashes); no bad value fails a job."""
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

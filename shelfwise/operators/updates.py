@@ -18,7 +18,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.functions.checks import clean_isbn, is_uuid
+from shelfwise.functions.checks import clean_isbn
 from shelfwise.functions.text import collated, trim_space
 from shelfwise.operators import audit as A
 from shelfwise.operators.catalog import first_outcome
