@@ -13,10 +13,25 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfwise.schemas import TABLES
 
 
+# Physical layout of written tables: (partition columns, sort columns within files).
+# Loans are read mostly by status (active, late) and by due date: status
+# partitions are pruned and due-date statistics let Parquet skip row groups.
+LAYOUT: dict[str, tuple[tuple[str, ...], tuple[str, ...]]] = {
+    "loans": (("status",), ("due_date",)),
+}
+
+
 def write_table(df: DataFrame, out: str, name: str, mode: str = "overwrite") -> str:
     path = f"{out.rstrip('/')}/{name}.parquet"
     cols = TABLES[name].fieldNames() if name in TABLES else df.columns
-    df.select(cols).write.mode(mode).parquet(path)
+    parts, order = LAYOUT.get(name, ((), ()))
+    d = df.select(cols)
+    if order:
+        d = d.sortWithinPartitions(*parts, *order)
+    w = d.write.mode(mode)
+    if parts:
+        w = w.partitionBy(*parts)
+    w.parquet(path)
     return path
 
 

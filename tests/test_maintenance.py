@@ -88,3 +88,16 @@ def test_member_and_loan_audits(spark):
     assert len(l) == n[0][0]
     assert all(json.loads(r.new_values)["status"] == "overdue" for r in l)
     assert len({r.id for r in l}) == len(l)
+
+
+def test_written_loans_prune_by_status(spark, tmp_path):
+    from pyspark.sql import functions as F
+    from shelfwise.sources.store import write_table
+    from shelfwise.sources.tables import load
+    src = sf("sf0.01")
+    write_table(load(spark, src, "loans"), str(tmp_path), "loans")
+    back = load(spark, str(tmp_path), "loans")
+    assert back.columns == load(spark, src, "loans").columns
+    assert norm_rows(back.collect()) == norm_rows(load(spark, src, "loans").collect())
+    plan = back.filter(F.col("status") == "overdue")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(status" in plan and "overdue" in plan
