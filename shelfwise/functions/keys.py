@@ -19,3 +19,15 @@ def enum_position(c: Column | str, values: tuple[str, ...]) -> Column:
     sorting enums in declaration order."""
     col = F.col(c) if isinstance(c, str) else c
     return F.array_position(F.array(*[F.lit(v) for v in values]), col)
+
+
+def utc_day(ts: Column | str) -> Column:
+    """UTC calendar day of a timestamp, whatever the session time zone."""
+    col = F.col(ts) if isinstance(ts, str) else ts
+    return F.date_from_unix_date(F.floor(F.unix_micros(col) / F.lit(86_400_000_000)).cast("int"))
+
+
+def utc_hour(ts: Column | str) -> Column:
+    """Start of the UTC hour containing a timestamp."""
+    col = F.col(ts) if isinstance(ts, str) else ts
+    return F.timestamp_micros(F.floor(F.unix_micros(col) / F.lit(3_600_000_000)) * F.lit(3_600_000_000))

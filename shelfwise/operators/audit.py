@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.functions.keys import utc_day
 from shelfwise.operators.ordering import global_rank
 
 JSON_OPTS = {"ignoreNullFields": "false"}
@@ -108,5 +109,5 @@ def audit_activity(audit: DataFrame) -> DataFrame:
     same = (F.col("operation") == "UPDATE") & F.coalesce(
         F.try_parse_json("old_values").cast("string") == F.try_parse_json("new_values").cast("string"),
         F.lit(False))
-    return audit.groupBy(F.to_date("created_at").alias("day"), "table_name", "operation").agg(
+    return audit.groupBy(utc_day("created_at").alias("day"), "table_name", "operation").agg(
         F.count(F.lit(1)).alias("changes"), F.count_if(same).alias("no_op"))

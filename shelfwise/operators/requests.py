@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwise.functions.keys import utc_day, utc_hour
 from shelfwise.functions.routes import effective_status, route_of, severity
 from shelfwise.operators.ordering import previous_value, running_sum
 
@@ -39,7 +40,7 @@ def classify_requests(log: DataFrame) -> DataFrame:
 def request_counts(log: DataFrame) -> DataFrame:
     """Distinct non-throttled requests per UTC hour, method, route and status."""
     d = distinct_requests(log.filter(F.col("status") != THROTTLED), "ts", "method", "path", "status")
-    return d.groupBy(F.date_trunc("hour", "ts").alias("window_start"), "method",
+    return d.groupBy(utc_hour("ts").alias("window_start"), "method",
                      route_of("method", "path").alias("route"),
                      effective_status("status").alias("status")).agg(
         F.count(F.lit(1)).alias("requests"))
@@ -64,7 +65,7 @@ def latency_quantiles(log: DataFrame, accuracy: int = 10000) -> DataFrame:
     keeps a bounded quantile sketch (rank error n/accuracy), never its rows."""
     d = distinct_requests(log.filter(F.col("status") != THROTTLED), "ts", "method", "path", "duration_ns")
     q = F.percentile_approx(F.col("duration_ns") / F.lit(1e9), [0.5, 0.95, 0.99], accuracy)
-    g = d.groupBy(F.to_date("ts").alias("day"), route_of("method", "path").alias("route")).agg(
+    g = d.groupBy(utc_day("ts").alias("day"), route_of("method", "path").alias("route")).agg(
         F.count(F.lit(1)).alias("requests"), q.alias("_q"))
     return g.select("day", "route", "requests", F.col("_q")[0].alias("p50"),
                     F.col("_q")[1].alias("p95"), F.col("_q")[2].alias("p99"))
@@ -74,7 +75,7 @@ def distinct_clients(log: DataFrame, rsd: float = 0.01, exact_below: int = 200)
     """Distinct clients per route and UTC day: a HyperLogLog++ estimate, made
     exact for groups whose estimate is small (there the exact distinct set is
     small too, so counting it costs little)."""
-    g = log.select(F.to_date("ts").alias("day"), route_of("method", "path").alias("route"), "client")
+    g = log.select(utc_day("ts").alias("day"), route_of("method", "path").alias("route"), "client")
     est = g.groupBy("day", "route").agg(F.approx_count_distinct("client", rsd).alias("approx"))
     small = est.filter(F.col("approx") < exact_below).select("day", "route")
     exact = (g.join(small, ["day", "route"], "left_semi").distinct()

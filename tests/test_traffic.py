@@ -160,3 +160,23 @@ def test_distinct_clients_exact_for_small_groups(spark):
             assert got[k] == n
         else:
             assert abs(got[k] - n) <= 0.05 * n
+
+
+def test_day_and_hour_do_not_depend_on_session_time_zone(spark):
+    from pyspark.sql import functions as F
+    from tests.helpers import norm_rows
+    from shelfwise.plans import maintenance
+    folder = sf("sf0.01")
+
+    def run():
+        counts = P.request_counts(spark, folder).withColumn("window_start", F.unix_micros("window_start"))
+        others = [P.latency_quantiles, P.distinct_clients, maintenance.audit_activity]
+        return [norm_rows(counts.collect())] + [norm_rows(j(spark, folder).collect()) for j in others]
+
+    base = run()
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        other = run()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert base == other
