@@ -77,7 +77,7 @@ def upsert_kpis(history: DataFrame, kpis: DataFrame, as_of: dt.date, now: dt.dat
 
 def prune_audit(audit: DataFrame, now: dt.datetime, days: int = 90) -> DataFrame:
     """Keep entries created at or after ``now`` minus ``days`` x 24 hours."""
-    cutoff = F.lit(now).cast("timestamp") - F.make_interval(days=F.lit(days))
+    cutoff = F.timestamp_micros(F.unix_micros(F.lit(now).cast("timestamp")) - F.lit(days * 86_400_000_000))
     return audit.filter(F.col("created_at") >= cutoff)
 
 
