@@ -5,8 +5,10 @@ Views: ``book_details_view`` (live books with author, category, availability),
 ``active_loans_view`` (open and overdue loans with borrower and title),
 ``overdue_loans_view`` (late loans with days late and accrued fee at the
 registration day) and ``book_stats_view`` (total and active loans per live
-book). Function: ``late_fee(due_date, end_date)``, the fee for a loan due on
-``due_date`` and returned (or priced) on ``end_date``.
+book). Functions: ``late_fee(due_date, end_date)``, the fee for a loan due on
+``due_date`` and returned (or priced) on ``end_date``; and the table function
+``member_loan_stats(member_uuid)``: one row of loan counts by stored status
+and stored fees for that member (zeros for an unknown uuid).
 """
 
 from __future__ import annotations
@@ -29,6 +31,16 @@ RETURN CASE WHEN due_date IS NULL THEN CAST(0 AS DECIMAL(8,2))
 """
 
 
+MEMBER_STATS_FUNCTION = """
+CREATE OR REPLACE TEMPORARY FUNCTION member_loan_stats(member_uuid STRING)
+RETURNS TABLE (total_loans BIGINT, open_loans BIGINT, overdue_loans BIGINT, total_fees DECIMAL(18,2))
+RETURN SELECT count(l.id), count_if(l.status = 'open'), count_if(l.status = 'overdue'),
+              CAST(coalesce(sum(l.fee), 0) AS DECIMAL(18,2))
+       FROM loans l JOIN members m ON m.id = l.member_id
+       WHERE lower(m.uuid) = lower(member_loan_stats.member_uuid)
+"""
+
+
 def register(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> list[str]:
     """Register every table present in ``folder``, the four views and the
     fee function; returns the names of the registered views."""
@@ -43,4 +55,5 @@ def register(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> list[s
     R.overdue_report(t["loans"], t["members"], t["books"], as_of).createOrReplaceTempView("overdue_loans_view")
     R.book_popularity(t["books"], t["loans"]).createOrReplaceTempView("book_stats_view")
     spark.sql(LATE_FEE_FUNCTION)
+    spark.sql(MEMBER_STATS_FUNCTION)
     return names + ["book_details_view", "active_loans_view", "overdue_loans_view", "book_stats_view"]
