@@ -69,7 +69,10 @@ def parse_bodies(requests: DataFrame) -> DataFrame:
     prefix = F.concat(F.col("entity"), F.lit(" "), F.col("method"), F.lit(" "))
     tmap = _type_map()
     d = requests.withColumn("fields", fields)
-    typ_of = lambda f: F.try_element_at(tmap, F.concat(prefix, f["name"]))
+
+    def typ_of(f: Column) -> Column:
+        return F.try_element_at(tmap, F.concat(prefix, f["name"]))
+
     unknown = F.exists("fields", lambda f: typ_of(f).isNull())
     wrong = F.exists("fields", lambda f: ~_accepts(typ_of(f), F.schema_of_variant(f["value"])))
     is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))

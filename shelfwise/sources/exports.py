@@ -25,7 +25,10 @@ def public_loans(loans: DataFrame, members: DataFrame, books: DataFrame) -> Data
     """Loans in their public shape: uuids as ids, dates as ISO text; internal
     numeric ids and member secrets never appear."""
     d = loan_details(loans, members, books)
-    iso = lambda c: F.date_format(c, "yyyy-MM-dd")
+
+    def iso(c: str):
+        return F.date_format(c, "yyyy-MM-dd")
+
     return d.select(F.col("uuid").alias("id"), iso("loan_date").alias("loan_date"),
                     iso("due_date").alias("due_date"), iso("return_date").alias("return_date"),
                     "status", "fee", F.col("member_uuid").alias("member_id"), "member_name",
