@@ -147,3 +147,24 @@ def test_stream_sessions_equal_batch(spark, tmp_path):
     got = norm_rows(r for r in spark.read.parquet(out).collect() if r.client != "flush-client")
     exp = norm_rows(client_sessions(spark, src).collect())
     assert got == exp
+
+
+def test_batch_operators_run_as_streams(spark, tmp_path):
+    """The hourly counts and the latency histogram, run on the log stream in
+    complete mode over split files, equal their batch results."""
+    from shelfwise.operators import requests as Rq
+    from shelfwise.sources.tables import load
+    from shelfwise.streaming.request_log import latest_snapshot, read_log_stream, start_snapshots
+    src = sf("sf0.01")
+    table = pq.read_table(f"{src}/request_log.parquet")
+    n = table.num_rows
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    for i in range(3):
+        pq.write_table(table.slice(i * n // 3, (i + 1) * n // 3 - i * n // 3), str(inbox / f"part-{i}.parquet"))
+    log = load(spark, src, "request_log")
+    for name, op in (("counts", Rq.request_counts), ("hist", Rq.latency_histogram)):
+        stream = read_log_stream(spark, str(inbox), files_per_trigger=1)
+        out, ck = str(tmp_path / name), str(tmp_path / f"{name}-ck")
+        start_snapshots(op(stream), out, ck).awaitTermination()
+        assert norm_rows(latest_snapshot(spark, out).collect()) == norm_rows(op(log).collect()), name
