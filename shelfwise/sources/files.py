@@ -1,8 +1,11 @@
-"""File-system checks through Hadoop's FileSystem API (works for local,
-HDFS and object-store paths alike)."""
+"""File-system checks through Hadoop's FileSystem API (local, HDFS and object
+stores alike). Sessions without JVM access (Spark Connect) fall back to the
+local file system for local paths."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import SparkSession
 
 
@@ -12,11 +15,30 @@ def _fs_path(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def _local(path: str) -> str:
+    return path[len("file:"):] if path.startswith("file:") else path
+
+
 def exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs_path(spark, path)
+    try:
+        fs, p = _fs_path(spark, path)
+    except Exception:
+        return os.path.exists(_local(path))
     return bool(fs.exists(p))
 
 
 def is_dir(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs_path(spark, path)
+    try:
+        fs, p = _fs_path(spark, path)
+    except Exception:
+        return os.path.isdir(_local(path))
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly under a folder."""
+    try:
+        fs, p = _fs_path(spark, path)
+    except Exception:
+        return sorted(os.listdir(_local(path)))
+    return sorted(s.getPath().getName() for s in fs.listStatus(p))

@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfwise.functions.routes import effective_status, route_of
 from shelfwise.schemas import REQUEST_LOG
-from shelfwise.sources.files import is_dir
+from shelfwise.sources.files import is_dir, list_names
 
 THROTTLED = 429
 
@@ -85,11 +85,7 @@ def start_snapshots(agg: DataFrame, table: str, checkpoint: str, available_now:
 
 def latest_snapshot(spark: SparkSession, table: str) -> DataFrame:
     """The newest batch folder of a snapshot table."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(table)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    ids = [int(s.getPath().getName().split("=", 1)[1]) for s in fs.listStatus(p)
-           if s.getPath().getName().startswith("batch=")]
+    ids = [int(n.split("=", 1)[1]) for n in list_names(spark, table) if n.startswith("batch=")]
     return spark.read.parquet(f"{table}/batch={max(ids)}")
 
 
