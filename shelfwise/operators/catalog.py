@@ -95,10 +95,14 @@ def insert_books(books: DataFrame, authors: DataFrame, categories: DataFrame,
     return outcomes, new.select(BOOKS.fieldNames())
 
 
-def insert_members(members: DataFrame, cmds: DataFrame) -> tuple[DataFrame, DataFrame]:
+def insert_members(members: DataFrame, cmds: DataFrame,
+                   self_signup: bool = False) -> tuple[DataFrame, DataFrame]:
     """(outcomes, new member rows): valid unique email, names required, a
-    known role (blank means member); accounts start active."""
+    known role (blank means member); accounts start active. A self sign-up
+    always creates a plain member, whatever role the body names."""
     role = F.when(is_blank("role"), F.lit("member")).otherwise(F.col("role"))
+    if self_signup:
+        role = F.lit("member")
     d = cmds.withColumn("email", clean_email("email")).withColumn("role", role)
     invalid = (~is_email("email") | is_blank("last_name") | (F.char_length("last_name") > 100)
                | is_blank("first_name") | (F.char_length("first_name") > 100)
@@ -182,10 +186,12 @@ def soft_delete(table: DataFrame, cmds: DataFrame, now: dt.datetime,
     return d.select("seq", "outcome"), nxt
 
 
-def delete_restrict(table: DataFrame, books: DataFrame, fk: str,
+def delete_restrict(table: DataFrame, children: DataFrame, fk: str,
                     cmds: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(outcomes, next table): hard-delete rows unless a book (live or
-    tombstoned) references them through ``fk``."""
+    """(outcomes, next table): hard-delete rows unless a row of ``children``
+    (tombstoned or finished ones too) references them through ``fk``: books
+    for authors and categories, loans for books."""
+    books = children
     idx = _target_index(table, False, cmds)
     d = cmds.join(idx, F.lower(cmds["target_uuid"]) == idx["_u"], "left")
     refs = (books.select(F.col(fk).alias("_id")).join(d.select("_id"), "_id", "left_semi")

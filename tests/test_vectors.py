@@ -81,3 +81,31 @@ def test_borrow_then_return_twice(spark):
     assert got == {2: ("ok", Decimal("0.00")), 3: ("conflict", None)}
     assert back["books"].first().copies_available == 1
     assert back["loans"].filter(F.col("status") == "returned").count() == 1
+
+
+def test_self_signup_forces_member_role(spark):
+    from shelfwise.operators.catalog import insert_members
+    import datetime as _dt
+    t0 = _dt.datetime(2025, 1, 1, tzinfo=_dt.timezone.utc)
+    existing = spark.createDataFrame([], "id long, uuid string, email string, password_hash string, "
+                                         "last_name string, first_name string, role string, active boolean, "
+                                         "created_at timestamp, updated_at timestamp, deleted_at timestamp")
+    # made-up sign-up asking for the admin role, with a mixed-case email
+    cmds = spark.createDataFrame([Row(seq=1, received_at=t0, email=" Jean.Dupont@Exemple.FR ", password_hash="h",
+                                      last_name="Dupont", first_name="Jean", role="admin")])
+    _, new = insert_members(existing, cmds, self_signup=True)
+    row = new.first()
+    assert (row.role, row.email, row.active) == ("member", "jean.dupont@exemple.fr", True)
+
+
+def test_books_with_loans_are_not_hard_deleted(spark):
+    from shelfwise.operators.catalog import delete_restrict
+    books = spark.createDataFrame([Row(id=1, uuid="00000000-0000-4000-8000-000000000001"),
+                                   Row(id=2, uuid="00000000-0000-4000-8000-000000000002")])
+    loans = spark.createDataFrame([Row(id=9, book_id=1, status="returned")])
+    cmds = spark.createDataFrame([Row(seq=1, target_uuid="00000000-0000-4000-8000-000000000001"),
+                                  Row(seq=2, target_uuid="00000000-0000-4000-8000-000000000002"),
+                                  Row(seq=3, target_uuid="00000000-0000-4000-8000-000000000002")])
+    out, nxt = delete_restrict(books, loans, "book_id", cmds)
+    assert {r.seq: r.outcome for r in out.collect()} == {1: "conflict", 2: "ok", 3: "not_found"}
+    assert [r.id for r in nxt.collect()] == [1]
