@@ -45,11 +45,19 @@ def _index(table: DataFrame, live_cond: Column | None, cols: list[str], prefix:
         *[F.min(c).alias(f"{prefix}_{c}") for c in cols])
 
 
-def checkout_static(requests: DataFrame, members: DataFrame, books: DataFrame) -> DataFrame:
+def checkout_static(requests: DataFrame, members: DataFrame, books: DataFrame,
+                    clamp: bool = False) -> DataFrame:
     """Outcomes that do not depend on other requests: invalid, forbidden,
     borrower not found (code 2), book not found (code 1). Adds member_id,
-    book_id and days for the rest."""
-    eff_days = F.when(F.col("days").isNull() | (F.col("days") == 0), F.lit(DEFAULT_LOAN_DAYS)).otherwise(F.col("days"))
+    book_id and days for the rest. A missing or zero duration means 14 days;
+    other durations outside 1-90 are invalid, or with ``clamp`` become 14
+    (below 1) or 90 (above 90)."""
+    days = F.col("days")
+    if clamp:
+        eff_days = (F.when(days.isNull() | (days < 1), F.lit(DEFAULT_LOAN_DAYS))
+                    .when(days > MAX_DAYS, F.lit(MAX_DAYS)).otherwise(days))
+    else:
+        eff_days = F.when(days.isNull() | (days == 0), F.lit(DEFAULT_LOAN_DAYS)).otherwise(days)
     d = requests.withColumn("days_eff", eff_days).withColumn(
         "borrower", F.coalesce(F.col("member_uuid"), F.col("actor_uuid")))
     a = actors(members, d)
@@ -116,10 +124,10 @@ def settle_checkouts(cands: DataFrame, loans: DataFrame, books: DataFrame,
 
 def checkout_batch(requests: DataFrame, loans: DataFrame, archive: DataFrame, members: DataFrame,
                    books: DataFrame, as_of: dt.date, now: dt.datetime, quota: int = QUOTA,
-                   actor: str = "") -> dict[str, DataFrame]:
+                   actor: str = "", clamp: bool = False) -> dict[str, DataFrame]:
     """Admit checkout requests in order. Returns outcomes (seq, outcome,
     code), the next loans and books, and the new audit rows (ids unassigned)."""
-    st = checkout_static(requests, members, books)
+    st = checkout_static(requests, members, books, clamp)
     cands = st.filter(F.col("_static").isNull()).select("seq", "member_id", "book_id", "days", "requested_at")
     settled = settle_checkouts(cands.select("seq", "member_id", "book_id"), loans, books, quota)
     c = cands.join(settled, "seq")

@@ -109,3 +109,23 @@ def test_books_with_loans_are_not_hard_deleted(spark):
     out, nxt = delete_restrict(books, loans, "book_id", cmds)
     assert {r.seq: r.outcome for r in out.collect()} == {1: "conflict", 2: "ok", 3: "not_found"}
     assert [r.id for r in nxt.collect()] == [1]
+
+
+def test_checkout_durations_refused_or_clamped(spark):
+    from shelfwise.operators.circulation import checkout_static
+    uid = "11111111-1111-1111-1111-111111111111"
+    bid = "77777777-7777-7777-7777-777777777777"
+    members = spark.createDataFrame([Row(id=1, uuid=uid, role="member", active=True, deleted_at=None)],
+                                    "id long, uuid string, role string, active boolean, deleted_at timestamp")
+    books = spark.createDataFrame([Row(id=7, uuid=bid, deleted_at=None)], "id long, uuid string, deleted_at timestamp")
+    t0 = dt.datetime(2025, 6, 1, tzinfo=dt.timezone.utc)
+    reqs = spark.createDataFrame([Row(seq=i, requested_at=t0, actor_uuid=uid, member_uuid=None, book_uuid=bid,
+                                      days=d) for i, d in enumerate([None, 0, -3, 1, 90, 91])],
+                                 "seq long, requested_at timestamp, actor_uuid string, member_uuid string, "
+                                 "book_uuid string, days int")
+    strict = {r.seq: (r._static.o if r._static else None, r.days) for r in checkout_static(reqs, members, books).collect()}
+    assert strict == {0: (None, 14), 1: (None, 14), 2: ("invalid", -3), 3: (None, 1), 4: (None, 90),
+                      5: ("invalid", 91)}
+    lax = {r.seq: (r._static.o if r._static else None, r.days)
+           for r in checkout_static(reqs, members, books, clamp=True).collect()}
+    assert lax == {0: (None, 14), 1: (None, 14), 2: (None, 14), 3: (None, 1), 4: (None, 90), 5: (None, 90)}
