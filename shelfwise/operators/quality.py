@@ -60,7 +60,7 @@ def with_defaults(table: str, df: DataFrame) -> DataFrame:
 
 
 # Table checks: (table, check name, rule). A rule that evaluates to null passes.
-def _checks() -> dict[str, list[tuple[str, Column]]]:
+def _table_checks() -> dict[str, list[tuple[str, Column]]]:
     c = F.col
     return {
         "members": [("email_shape", F.like(c("email"), F.lit("_%@_%.__%"))),
@@ -79,7 +79,7 @@ def _checks() -> dict[str, list[tuple[str, Column]]]:
 def check_constraints(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per (table, row id, failing check), one scan per table."""
     parts = []
-    for table, rules in _checks().items():
+    for table, rules in _table_checks().items():
         failing = F.array_compact(F.array(*[
             F.when(F.coalesce(~rule, F.lit(False)), F.lit(name)) for name, rule in rules]))
         parts.append(tables[table].select(F.lit(table).alias("table_name"), "id",
