@@ -129,3 +129,21 @@ def test_checkout_durations_refused_or_clamped(spark):
     lax = {r.seq: (r._static.o if r._static else None, r.days)
            for r in checkout_static(reqs, members, books, clamp=True).collect()}
     assert lax == {0: (None, 14), 1: (None, 14), 2: (None, 14), 3: (None, 1), 4: (None, 90), 5: (None, 90)}
+
+
+def test_search_terms_fold_accents_and_keep_wildcards(spark):
+    from shelfwise.operators.listing import search
+    from shelfwise.functions.text import like_term
+    df = spark.createDataFrame([Row(id=1, t="L'Été"), Row(id=2, t="eté"), Row(id=3, t="Cœur"),
+                                Row(id=4, t="100% sûr"), Row(id=5, t="a_b"), Row(id=6, t=None)])
+
+    def ids(term):
+        return sorted(r.id for r in search(df, ["t"], term).collect())
+
+    assert ids("ETE") == [1, 2]
+    assert ids("coeur") == [3]
+    assert ids("0%s") == [4]
+    assert ids("a_b") == [5]
+    assert ids("a\\_b") == [5]
+    assert ids("  ") == [1, 2, 3, 4, 5, 6]
+    assert like_term("x\\y\\%") == "xy\\%"
