@@ -54,3 +54,13 @@ def test_quality_report_is_the_union_of_findings(spark):
     kinds = {r.kind for r in rep.select("kind").distinct().collect()}
     assert {"check", "unique", "orphan", "format"} <= kinds
     assert rep.count() == rep.distinct().count()
+
+
+def test_quality_report_counts_match_findings(spark, tmp_path):
+    folder = sf("sf0.01")
+    out = str(tmp_path)
+    rep = P.quality_report(spark, folder, out=out)
+    exp = {(r.kind, r.table_name, r.rule): r["count"]
+           for r in rep.groupBy("kind", "table_name", "rule").count().collect()}
+    got = {(r.kind, r.table_name, r.rule): r.rows for r in spark.read.parquet(f"{out}/counts").collect()}
+    assert got == exp
