@@ -36,7 +36,7 @@ _LEAST_SPREAD = np.array([0.35, 0.1, 0.045, 0.06, 0.08, 0.15])
 
 _IS = {name: np.isin(np.arange(256), list(chars)) for name, chars in {
     "symbol": b"#*$%&|<>",
-    "mark": b"!?\"'()[]{}/\\\\@^_=+~`:;0123456789",
+    "mark": b"!?\"'()[]{}/\\\\@^_=+~`:;",
     "capital": bytes(range(65, 91)),
 }.items()}
 
