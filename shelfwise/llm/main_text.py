@@ -45,6 +45,9 @@ _ASIDE_WORDS = set("""ad ads advert adverts advertisement advertisements adverti
     sharing social related recommended recommendations widget widgets pagination pager toolbar search form forms
     disclaimer complementary contentinfo""".split())
 _HEADERS = {"header", "headers"}
+_COMMENT_WORDS = {"comment", "comments", "commentlist", "disqus", "respond", "replies"}
+# "has-sidebar" or "comments-open" describe what is elsewhere in or beside an element.
+_DESCRIBING = {"has", "with", "no", "open", "closed"}
 
 
 class _Node:
@@ -63,6 +66,10 @@ def _kind(tag: str, attributes: str) -> str:
     if tag in _ASIDE and tag != "form" or attributes and _HIDDEN.search(attributes):
         return "surely"
     words = {w.lower() for m in _MARKS.finditer(attributes) for w in _WORD.findall(m[1] or m[2] or m[3] or "")}
+    if tag in ("article", "main") or words & _DESCRIBING:
+        words = set()
+    if words & _COMMENT_WORDS:
+        return "surely"
     if tag == "form" or words & _ASIDE_WORDS:
         return "marked"
     return "header" if tag == "header" or words & _HEADERS else ""
