@@ -10,7 +10,6 @@ credential's format explains it far better than the ordinary one.
 
 from __future__ import annotations
 
-import itertools
 import math
 import re
 from dataclasses import dataclass, field
@@ -183,6 +182,20 @@ def learn_formats(docs: DataFrame, most: int = 1000) -> dict[str, Automaton]:
     return chosen
 
 
+def all_spans(text: str, formats: dict[str, Automaton], least: float) -> list[Span]:
+    """Base spans, and candidates that a credential's format explains ``least`` better
+    (in natural logarithms) than the ordinary one, by start and kind."""
+    base = base_spans(text)
+    ordinary = formats.get("format", Automaton())
+
+    def telling(value: str) -> bool:
+        known = symbols(value)
+        best = max((f.log_likelihood(known) for kind, f in formats.items() if kind != "format"), default=-math.inf)
+        return best - ordinary.log_likelihood(known) >= least
+
+    return sorted([*base, *(s for s in candidates(text, base) if telling(s[3]))], key=lambda s: (s[0], s[2]))
+
+
 def find_secrets(docs: DataFrame, least: float = 8.0) -> DataFrame:
     """Every document's secrets: doc_id and spans, an array of (kind, start, end, base)
     by start and kind. Positions count code points and ends are exclusive; ``base`` marks
@@ -197,21 +210,10 @@ def find_secrets(docs: DataFrame, least: float = 8.0) -> DataFrame:
     item = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("base", pa.bool_())])
 
     def run(batches):
-        formats = dict(shared.value)
-        ordinary = formats.pop("format", Automaton())
-
-        def telling(value: str) -> bool:
-            text = symbols(value)
-            return max((f.log_likelihood(text) for f in formats.values()), default=-math.inf) \
-                - ordinary.log_likelihood(text) >= least
-
         for batch in slices(batches):
-            spans = []
-            for text in batch.column("text").to_pylist():
-                base = base_spans(text or "")
-                more = [s for s in candidates(text or "", base) if telling(s[3])]
-                spans.append([{"kind": KINDS[k], "start": a, "end": b, "base": k < 3}
-                              for a, b, k, _ in sorted(itertools.chain(base, more), key=lambda s: (s[0], s[2]))])
+            spans = [[{"kind": KINDS[k], "start": a, "end": b, "base": k < 3}
+                      for a, b, k, _ in all_spans(text or "", shared.value, least)]
+                     for text in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id").cast(pa.int64()),
                                               pa.array(spans, pa.list_(item))], names=["doc_id", "spans"])
 
@@ -230,21 +232,23 @@ def digest(found: DataFrame) -> DataFrame:
         F.sha2(listed(F.filter("spans", lambda s: s.base)), 256).alias("base_sha256"), listed("spans").alias("spans"))
 
 
-def redacted(docs: DataFrame, marker: str = "[secret]") -> DataFrame:
-    """The documents with every secret replaced by ``marker``, all columns kept.
+def redacted(docs: DataFrame, marker: str = "[secret]", least: float = 8.0) -> DataFrame:
+    """The same rows and columns, with every secret in text replaced by ``marker``;
+    overlapping secrets become one marker. Null texts stay null."""
+    shared = docs.sparkSession.sparkContext.broadcast(learn_formats(docs))
 
-    Overlapping spans become one marker. Expects distinct doc_ids; rows without one, or
-    without text, stay as they are.
-    """
-    found = saved(find_secrets(docs).filter("doc_id is not null and size(spans) > 0"), "secret-spans")
-    # keep what lies between the spans: they are ordered, so the furthest end so far is a fold
-    folded = F.aggregate("spans", F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("done")),
-                         lambda acc, s: F.struct(
-                             F.greatest(acc.at, s.end).alias("at"),
-                             F.when(s.start < acc.at, acc.done).otherwise(F.concat(
-                                 acc.done, F.substring("text", (acc.at + 1).cast("int"), (s.start - acc.at).cast("int")),
-                                 F.lit(marker))).alias("done")))
-    joined = docs.join(found.select("doc_id", "spans").dropDuplicates(["doc_id"]), "doc_id", "left")
-    joined = joined.withColumn("text", F.when(F.col("spans").isNull(), F.col("text")).otherwise(
-        F.concat(folded.done, F.substring("text", (folded.at + 1).cast("int"), F.length("text")))))
-    return joined.select(docs.columns)
+    def clean(text: str | None) -> str | None:
+        parts, at = [], 0
+        for start, end, _, _ in all_spans(text or "", shared.value, least):
+            if start >= at:
+                parts += [text[at:start], marker]
+            at = max(at, end)
+        return "".join([*parts, text[at:]]) if parts else text
+
+    def run(batches):
+        for batch in slices(batches):
+            at = batch.schema.get_field_index("text")
+            texts = pa.array([clean(t) for t in batch.column(at).to_pylist()], batch.schema.field(at).type)
+            yield batch.set_column(at, batch.schema.field(at), texts)
+
+    return docs.mapInArrow(run, docs.schema)
