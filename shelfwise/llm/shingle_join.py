@@ -95,16 +95,13 @@ def _features(docs: DataFrame, size: int, percent: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(describe, schema)
 
 
-def _may_link(percent: int, n: str = "n_shingles", maps: bool = True) -> str:
+def _may_link(percent: int) -> str:
     """SQL that is false only where sets a and b cannot reach the similarity: their
     sizes differ too much, or more bits of their parity maps differ than the
     number of shingles that only one of them may hold."""
-    sizes = f"100 * least(a.{n}, b.{n}) >= {percent} * greatest(a.{n}, b.{n})"
-    if not maps:
-        return sizes
     differ = " + ".join(f"bit_count(a.map{i} ^ b.map{i})" for i in range(_MAP_WORDS))
-    return (f"{sizes} and ({differ}) * {100 + percent} "
-            f"<= (a.{n} + b.{n}) * {100 - percent}")
+    return f"""100 * least(a.n_shingles, b.n_shingles) >= {percent} * greatest(a.n_shingles, b.n_shingles)
+        and ({differ}) * {100 + percent} <= (a.n_shingles + b.n_shingles) * {100 - percent}"""
 
 
 def _verified(docs: DataFrame, members: DataFrame, pairs: DataFrame, size: int,
@@ -157,44 +154,39 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     filled = rows.filter("n_shingles > 0")
     members = saved(filled.groupBy("set_id", "group_id", "n_shingles", *maps)
                     .agg(F.min("doc_id").alias("doc_id")), "members")
-    groups = filled.groupBy("group_id", "n_shingles").agg(F.any_value("prefix").alias("prefix"))
-    tokens = groups.select("group_id", "n_shingles", F.explode("prefix").alias("token"))
-    tokens = saved(tokens, "prefixes")
-    led = tokens.groupBy("token").agg(F.count("*").alias("n"), F.min(
-        F.struct("group_id", "n_shingles")).alias("leader")).filter("n > 1").drop("n")
-    shared = saved(tokens.join(led, "token"), "shared-prefixes")
-
-    # Every group against the leader of each of its shared shingles, and the
-    # members of a group against its first one.
-    first = members.groupBy("group_id").agg(F.min("set_id").alias("first"), F.max("set_id").alias("last"))
-    star = shared.filter(f"""leader.group_id <> group_id and
-        100 * least(n_shingles, leader.n_shingles) >= {percent} * greatest(n_shingles, leader.n_shingles)""") \
-        .select("group_id", F.col("leader.group_id").alias("leader")).distinct()
-    heads = first.select("group_id", "first")
-    star = star.join(heads.toDF("group_id", "a"), "group_id").join(heads.toDF("leader", "b"), "leader")
-    inner = members.join(first.filter("first <> last"), "group_id").filter("set_id <> first") \
-        .select(F.col("first").alias("a"), F.col("set_id").alias("b"))
-    links = saved(_verified(docs, members, star.select("a", "b").union(inner), size, percent), "links")
+    heads = saved(members.groupBy("group_id").agg(F.min("set_id").alias("head"), F.count("*").alias("n")), "groups")
+    groups = saved(filled.select("group_id", "prefix").dropDuplicates(["group_id"]), "group-prefixes")
+
+    # Prefix shingles of more than one document; most others have no partner anywhere.
+    tokens = groups.select("group_id", F.explode("prefix").alias("token"))
+    common = tokens.select("token").union(
+        groups.join(heads.filter("n > 1"), "group_id", "left_semi").select(F.explode("prefix")))
+    common = saved(common.groupBy("token").agg(F.count("*").alias("n")).filter("n > 1").select("token"), "common")
+    shared = saved(tokens.join(if_small(common), "token", "left_semi"), "shared-prefixes")
+
+    # Every group against one leader for each of its shared shingles, and the members of
+    # a group against its first one.
+    led = shared.groupBy("token").agg(F.min("group_id").alias("leader"))
+    star = shared.join(led, "token").filter("leader <> group_id").select("leader", "group_id").distinct()
+    star = star.join(heads.select("group_id", F.col("head").alias("b")), "group_id").join(
+        heads.select(F.col("group_id").alias("leader"), F.col("head").alias("a")), "leader").select("a", "b")
+    inner = members.join(heads.filter("n > 1"), "group_id").filter("set_id <> head").select("head", "set_id")
+    star = star.union(inner).toDF("one", "other") \
+        .join(members.alias("a"), F.col("one") == F.col("a.set_id")) \
+        .join(members.alias("b"), F.expr(f"other = b.set_id and {_may_link(percent)}")) \
+        .select(F.col("one").alias("a"), F.col("other").alias("b"))
+    links = saved(_verified(docs, members, star, size, percent), "links")
     labelled = saved(_labels(members, links), "labelled")
 
-    # What is still apart, group by group and then member by member.
-    spread = labelled.groupBy("group_id").agg(
-        F.min("component").alias("low"), F.max("component").alias("high"),
-        (F.min("set_id") == F.max("set_id")).alias("single"), *(F.min(m).alias(m) for m in maps))
-    apart = shared.select("token", "group_id", "n_shingles").join(spread, "group_id")
-    mixed = apart.groupBy("token").agg(F.min("low").alias("l"), F.max("high").alias("h")) \
-        .filter("l <> h").select("token")
-    apart = saved(apart.join(mixed, "token"), "apart")
-    met = apart.alias("a").join(apart.alias("b"), F.expr(f"""a.token = b.token
-        and a.group_id < b.group_id and not (a.low = b.high and a.high = b.low)
-        and {_may_link(percent, maps=False)}
-        and (not a.single or not b.single or {_may_link(percent)})""")) \
-        .select(F.col("a.group_id").alias("g"), F.col("b.group_id").alias("h")).distinct()
-    met = met.union(spread.filter("low <> high").select("group_id", "group_id"))
-    pairs = labelled.alias("a").join(met, F.col("a.group_id") == F.col("g")).join(
-        labelled.alias("b"), F.expr(f"""b.group_id = h and a.component <> b.component
-        and {_may_link(percent)}""")) \
-        .select(F.least("a.set_id", "b.set_id").alias("a"), F.greatest("a.set_id", "b.set_id").alias("b"))
+    # Whoever still shares a prefix shingle with another component, member by member.
+    apart = shared.join(labelled.select("group_id", "set_id", "component"), "group_id")
+    mixed = apart.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")) \
+        .filter("low <> high").select("token")
+    apart = apart.join(mixed, "token", "left_semi").select("token", "set_id")
+    apart = saved(apart.join(labelled.select("set_id", "component", "n_shingles", *maps), "set_id"), "apart")
+    pairs = apart.alias("a").join(apart.alias("b"), F.expr(
+        f"a.token = b.token and a.set_id < b.set_id and a.component <> b.component and {_may_link(percent)}")) \
+        .select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b"))
     links = links.union(_verified(docs, members, pairs, size, percent))
     ends = _labels(members, links)
     least = saved(ends.join(ends.groupBy("component").agg(F.min("doc_id").alias("component_id")), "component")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfwise.config import scratch_path
 
 # A side with at most this many rows of a few numbers each is sent to every executor.
-SMALL_ROWS = 1_000_000
+SMALL_ROWS = 2_000_000
 
 
 def saved(df: DataFrame, name: str) -> DataFrame:
