@@ -1,8 +1,8 @@
 """Session settings and the shared scratch folder.
 
 Jobs that cut lineage or write intermediate tables put them under the folder
-the cluster names in ``spark.checkpoint.dir``. The library never invents a
-machine-local folder: on a cluster that setting points at shared storage.
+the cluster names in ``spark.checkpoint.dir``. On a cluster that setting
+must point at shared storage; only a local session without it gets a fresh folder.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.localShuffleReader.enabled": "true",
     "spark.sql.ansi.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.ui.showConsoleProgress": "false",
     # keyed streaming state (request de-duplication) on executor disk, not heap
     "spark.sql.streaming.stateStore.providerClass":

@@ -47,6 +47,10 @@ def first_per_key(cands: DataFrame, key: Column, taken: DataFrame | None) -> Dat
         .drop("_first", "_taken")
 
 
+# The largest price that the books table can hold.
+MAX_PRICE = 999_999.99
+
+
 def _resolve(cmds: DataFrame, table: DataFrame, col: str, out: str) -> DataFrame:
     idx = match_uuids(table, cmds, col).groupBy("_u").agg(F.min("id").alias(out))
     return cmds.join(idx, F.lower(F.col(col)) == idx["_u"], "left").drop("_u")
@@ -56,7 +60,7 @@ def resolve_references(books_cmds: DataFrame, authors: DataFrame, categories: Da
     """Swap author and category uuids for ids, telling malformed from unknown
     references; an author error hides a category error."""
     d = _resolve(books_cmds, authors, "author_uuid", "author_id")
-    d = _resolve(d, F.broadcast(categories), "category_uuid", "category_id")
+    d = _resolve(d, categories, "category_uuid", "category_id")
     err = first_outcome((~is_uuid("author_uuid"), "author_malformed"),
                         (F.col("author_id").isNull(), "author_unknown"),
                         (~is_uuid("category_uuid"), "category_malformed"),
@@ -73,7 +77,7 @@ def insert_books(books: DataFrame, authors: DataFrame, categories: DataFrame,
                | ~F.coalesce(is_isbn13("isbn_clean"), F.lit(False))
                | ~F.coalesce(F.col("year"), F.lit(0)).between(1400, 2200)
                | ~F.coalesce(F.col("copies_total"), F.lit(0)).between(1, 100000)
-               | (F.coalesce(F.col("price"), F.lit(0)) < 0)
+               | ~F.coalesce(F.col("price"), F.lit(0)).between(0, MAX_PRICE)
                | (F.char_length(F.coalesce("language", F.lit(""))) > 50))
     d = d.withColumn("outcome", first_outcome((invalid, "invalid"), (F.col("error").isNotNull(), "not_found"))).checkpoint()
     cands = d.filter(F.col("outcome").isNull())

@@ -93,9 +93,10 @@ def _settle_round(d: DataFrame) -> DataFrame:
 
 
 def settle_checkouts(cands: DataFrame, loans: DataFrame, books: DataFrame,
-                     quota: int = QUOTA, max_rounds: int = 100_000) -> DataFrame:
+                     quota: int = QUOTA) -> DataFrame:
     """(seq, accepted) for candidate requests (seq, member_id, book_id)
-    against current stock and the quota."""
+    against current stock and the quota. Rounds go on until every request is
+    settled; each settles at least the earliest one left."""
     spark = cands.sparkSession
     checkpoint_root(spark)
     # only the members and books the batch names (semi joins with the small request side)
@@ -109,13 +110,17 @@ def settle_checkouts(cands: DataFrame, loans: DataFrame, books: DataFrame,
          .select("seq", "member_id", "book_id", F.coalesce("stock", F.lit(0)).alias("stock"),
                  (F.lit(quota) - F.coalesce("_active", F.lit(0))).alias("room"),
                  F.lit("U").alias("state")))
-    decided = []
-    for _ in range(max_rounds):
+    decided, before = [], None
+    while True:
         d = _settle_round(d).checkpoint()
         decided.append(d.filter(F.col("state") == "R").select("seq", F.lit(False).alias("accepted")))
         d = d.filter(F.col("state") != "R")
-        if d.filter(F.col("state") == "U").isEmpty():
+        left = d.filter(F.col("state") == "U").count()
+        if not left:
             break
+        if left == before:
+            raise RuntimeError(f"{left} checkout requests cannot be settled")
+        before = left
     out = d.select("seq", F.lit(True).alias("accepted"))
     for r in decided:
         out = out.unionByName(r)

@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.functions.text import collated, trim_space
 from shelfwise.schemas import STAFF_ROLES
 
 
@@ -131,8 +132,30 @@ def orphan_rows(tables: dict[str, DataFrame]) -> DataFrame:
 def visible_loans(loans: DataFrame, members: DataFrame, viewer_uuid: str) -> DataFrame:
     """Loans one viewer may see: every loan for a live, active admin or
     librarian; their own loans for a member; none for an unknown, deleted or
-    inactive viewer. The viewer's id and role are scalar subqueries."""
+    inactive viewer. Where several accounts carry the uuid, what any of them may see."""
     me = live_active_members(members).filter(F.lower("uuid") == F.lit(viewer_uuid.lower()))
-    my_id = me.select(F.min("id")).scalar()
     staff = me.select(F.coalesce(F.max(F.col("role").isin(*STAFF_ROLES)), F.lit(False))).scalar()
-    return loans.filter(staff | (F.col("member_id") == my_id))
+    own = me.select(F.col("id").alias("member_id"))
+    return loans.filter(staff).unionByName(
+        loans.filter(~staff).join(own, "member_id", "left_semi").select(loans.columns))
+
+
+def busiest_member(loans: DataFrame, members: DataFrame) -> str | None:
+    """The uuid of the live, active member with the most loans; the smallest id on ties."""
+    plain = live_active_members(members).filter(F.col("role") == "member").select("id", "uuid")
+    counts = loans.groupBy(F.col("member_id").alias("id")).agg(F.count("*").alias("n"))
+    row = plain.join(counts, "id").orderBy(F.desc("n"), "id").first()
+    return row.uuid if row else None
+
+
+def find_members(members: DataFrame, tokens: DataFrame) -> DataFrame:
+    """The live accounts behind each login email and each token owner id, one row per
+    request and account; a request that leads to none has a null member_id. Emails compare
+    as the store does: ignoring case, accents and trailing blanks."""
+    live = members.filter(F.col("deleted_at").isNull()).select(F.col("id").alias("member_id"), "active", "email")
+    emails = members.select(F.lower(trim_space(F.col("email"))).alias("key")).filter("key is not null").distinct()
+    by_email = emails.join(live, collated("key") == collated("email"), "left")
+    ids = tokens.select("member_id").filter("member_id is not null").distinct().toDF("_id")
+    by_id = ids.join(live, F.col("_id") == F.col("member_id"), "left")
+    return by_email.select(F.lit("email").alias("by"), "key", "member_id", "active").unionByName(
+        by_id.select(F.lit("id").alias("by"), F.col("_id").cast("string").alias("key"), "member_id", "active"))

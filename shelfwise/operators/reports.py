@@ -75,14 +75,14 @@ def late_fees(loans: DataFrame, as_of: dt.date, rate: Decimal = DAILY_RATE) -> D
 
 def book_details(books: DataFrame, authors: DataFrame, categories: DataFrame) -> DataFrame:
     """Live books with author and category names and uuids and an availability
-    flag. Categories are a fixed, tiny table and are broadcast."""
+    flag. """
     a = authors.select(F.col("id").alias("a_id"), F.col("uuid").alias("author_uuid"),
                        full_name("first_name", "last_name").alias("author_name"))
     c = categories.select(F.col("id").alias("c_id"), F.col("uuid").alias("category_uuid"),
                           F.col("name").alias("category_name"))
     live = books.filter(F.col("deleted_at").isNull())
     out = (live.join(a, F.col("author_id") == F.col("a_id"))
-           .join(F.broadcast(c), F.col("category_id") == F.col("c_id"))
+           .join(c, F.col("category_id") == F.col("c_id"))
            .withColumn("available", F.col("copies_available") > 0))
     return out.select("id", "uuid", "title", "isbn", "year", "copies_total", "copies_available",
                       "available", "price", "language", "summary", "author_uuid", "author_name",
@@ -274,7 +274,7 @@ def category_popularity(loans: DataFrame, books: DataFrame, categories: DataFram
     per_cat = per_book.join(b, "book_id").groupBy("category_id").agg(
         F.sum("total_loans").alias("total_loans"), F.sum("active_loans").alias("active_loans"))
     c = categories.select(F.col("id").alias("category_id"), "uuid", "name")
-    out = F.broadcast(c).join(per_cat, "category_id", "left")
+    out = c.join(per_cat, "category_id", "left")
     return out.select(F.col("category_id").alias("id"), "uuid", "name",
                       F.coalesce("total_loans", F.lit(0)).cast("bigint").alias("total_loans"),
                       F.coalesce("active_loans", F.lit(0)).cast("bigint").alias("active_loans"))

@@ -71,17 +71,12 @@ def latency_quantiles(log: DataFrame, accuracy: int = 10000) -> DataFrame:
                     F.col("_q")[1].alias("p95"), F.col("_q")[2].alias("p99"))
 
 
-def distinct_clients(log: DataFrame, rsd: float = 0.01, exact_below: int = 200) -> DataFrame:
-    """Distinct clients per route and UTC day: a HyperLogLog++ estimate, made
-    exact for groups whose estimate is small (there the exact distinct set is
-    small too, so counting it costs little)."""
+def distinct_clients(log: DataFrame, log2_entries: int = 14) -> DataFrame:
+    """Distinct clients per route and UTC day, from a theta sketch per group. The
+    count is exact up to the sketch's size and off by about 1 % beyond."""
     g = log.select(utc_day("ts").alias("day"), route_of("method", "path").alias("route"), "client")
-    est = g.groupBy("day", "route").agg(F.approx_count_distinct("client", rsd).alias("approx"))
-    small = est.filter(F.col("approx") < exact_below).select("day", "route")
-    exact = (g.join(small, ["day", "route"], "left_semi").distinct()
-             .groupBy("day", "route").agg(F.count(F.lit(1)).alias("exact")))
-    out = est.join(exact, ["day", "route"], "left")
-    return out.select("day", "route", F.coalesce("exact", "approx").cast("bigint").alias("clients"))
+    return g.groupBy("day", "route").agg(
+        F.theta_sketch_estimate(F.theta_sketch_agg("client", log2_entries)).cast("bigint").alias("clients"))
 
 
 def hot_clients(log: DataFrame, k: int = 10) -> DataFrame:
@@ -139,8 +134,9 @@ def requests_in_flight(log: DataFrame, bucket_us: int = HOUR_US) -> DataFrame:
                                     F.struct(end.alias("t"), F.lit(-1).alias("delta")))).alias("e")) \
         .select("e.t", "e.delta")
     ev = ev.withColumn("sec", F.floor(F.col("t") / F.lit(1_000_000)).cast("bigint"))
-    # ends before starts at the same instant: a request ending at t is not running at t
-    w = Window.partitionBy("sec").orderBy("t", "delta").rowsBetween(Window.unboundedPreceding, 0)
+    # all changes of one instant count at once: a request ending at t is not running at t
+    ev = ev.groupBy("sec", "t").agg(F.sum("delta").alias("delta"))
+    w = Window.partitionBy("sec").orderBy("t").rowsBetween(Window.unboundedPreceding, 0)
     ev = ev.withColumn("_run", F.sum("delta").over(w))
     per = ev.groupBy("sec").agg(F.sum("delta").alias("net"), F.max("_run").alias("local_max"),
                                 F.min("t").alias("first_t"))

@@ -28,7 +28,7 @@ from shelfwise.operators.validation import first_errors, rules_for
 # Editable fields per entity and their Spark types in typed commands.
 EDITABLE: dict[str, dict[str, str]] = {
     "books": {"title": "string", "isbn": "string", "author_uuid": "string", "category_uuid": "string",
-              "year": "bigint", "copies_total": "bigint", "summary": "string", "price": "decimal(12,2)",
+              "year": "bigint", "copies_total": "bigint", "summary": "string", "price": "double",
               "language": "string"},
     "authors": {"last_name": "string", "first_name": "string", "nationality": "string",
                 "birth_date": "string", "biography": "string"},

@@ -315,3 +315,28 @@ s AS (SELECT tf.id, round(sum(tf.tf * pow(log10(n.n / df.df), 2)), 6) AS score
 SELECT CAST(row_number() OVER (ORDER BY score DESC, id) AS INTEGER) AS rank, id, score
 FROM s WHERE score > 0 ORDER BY score DESC, id LIMIT 20
 """
+
+
+def visible_loans_for(spark: SparkSession, folder: str, viewer: str | None = None) -> DataFrame:
+    """The loans one viewer, named by uuid, may see; by default the member who
+    borrowed most."""
+    t = load_many(spark, folder, "loans", "members")
+    viewer = viewer or Lk.busiest_member(t["loans"], t["members"]) or ""
+    return Lk.visible_loans(t["loans"], t["members"], viewer).select(
+        "id", "uuid", "member_id", "book_id", "loan_date", "due_date", "return_date", "status", "fee")
+
+
+VISIBLE_LOANS_FOR_SQL = """
+WITH viewer AS (
+  SELECT m.id FROM members m JOIN loans l ON l.member_id = m.id
+  WHERE m.deleted_at IS NULL AND m.active AND m.role = 'member'
+  GROUP BY m.id ORDER BY COUNT(*) DESC, m.id LIMIT 1)
+SELECT id, uuid, member_id, book_id, loan_date, due_date, return_date, status, fee
+FROM loans WHERE member_id IN (SELECT id FROM viewer)
+"""
+
+
+def find_members(spark: SparkSession, folder: str) -> DataFrame:
+    """The live account behind each login email and each token owner."""
+    t = load_many(spark, folder, "members", "tokens")
+    return Lk.find_members(t["members"], t["tokens"])

@@ -82,8 +82,7 @@ def resolve_references(spark: SparkSession, folder: str) -> DataFrame:
     w = load(spark, folder, "write_requests").filter(
         (F.col("entity") == "books") & F.col("method").isin("POST", "PUT"))
     parsed = Cm.parse_bodies(w)
-    one_object = parsed.filter(F.col("reason").isNull() | F.col("reason").isin("unknown_field", "wrong_type"))
-    cmds = one_object.select("seq", Cm.field("author_uuid").alias("author_uuid"),
+    cmds = parsed.filter("one_object").select("seq", Cm.field("author_uuid").alias("author_uuid"),
                              Cm.field("category_uuid").alias("category_uuid"))
     t = load_many(spark, folder, "authors", "categories")
     r = C.resolve_references(cmds, t["authors"], t["categories"])

@@ -4,8 +4,8 @@ A body is judged the way the application decodes JSON: one object, known
 field names (matched ignoring case), values of the declared JSON type (null
 fits any field), nothing but white space after the object, at most 1 MiB.
 The checks use Spark's variant parser: ``try_parse_json`` reads the first
-value; wrapping the body in ``[ ]`` and requiring exactly one element detects
-trailing content.
+value. A body holds nothing else exactly if ``[body]`` has one element and
+``[body,0]`` has two. Where a field name is repeated, the last value counts.
 """
 
 from __future__ import annotations
@@ -59,11 +59,17 @@ def _accepts(typ: Column, vtype: Column) -> Column:
 
 
 def parse_bodies(requests: DataFrame) -> DataFrame:
-    """Add ``reason`` (null when accepted), ``accepted`` and ``fields``
-    (array of (lower-case name, variant value))."""
+    """Add ``reason`` (null when accepted), ``accepted``, ``one_object`` (whether the
+    body is one JSON object and nothing else) and ``fields`` (array of (lower-case
+    name, variant value)). Lets the session's JSON parser accept repeated names."""
+    requests.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     body = F.col("body")
     v = F.try_parse_json(body)
-    whole = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+
+    def elements(*more: str) -> Column:
+        text = F.concat(F.lit("["), body, *map(F.lit, more), F.lit("]"))
+        return F.coalesce(F.array_size(F.try_variant_get(F.try_parse_json(text), "$", "array<variant>")), F.lit(0))
+
     entries = F.map_entries(F.try_variant_get(v, "$", "map<string,variant>"))
     fields = F.transform(entries, lambda e: F.struct(F.lower(e["key"]).alias("name"), e["value"].alias("value")))
     prefix = F.concat(F.col("entity"), F.lit(" "), F.col("method"), F.lit(" "))
@@ -76,7 +82,7 @@ def parse_bodies(requests: DataFrame) -> DataFrame:
     unknown = F.exists("fields", lambda f: typ_of(f).isNull())
     wrong = F.exists("fields", lambda f: ~_accepts(typ_of(f), F.schema_of_variant(f["value"])))
     is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
-    trailing = whole.isNull() | (F.coalesce(F.array_size(F.try_variant_get(whole, "$", "array<variant>")), F.lit(0)) != 1)
+    trailing = (elements() != 1) | (elements(",0") != 2)
     reason = (F.when(F.col("method") == "DELETE", F.lit(None))
               .when(F.octet_length(body) > MAX_BODY_BYTES, F.lit("too_large"))
               .when(body.isNull() | body.rlike(r"^[\s\p{Z}\x{0085}]*\z"), F.lit("empty"))
@@ -84,6 +90,7 @@ def parse_bodies(requests: DataFrame) -> DataFrame:
               .when(unknown, F.lit("unknown_field"))
               .when(wrong, F.lit("wrong_type"))
               .when(trailing, F.lit("trailing")))
+    d = d.withColumn("one_object", is_object & ~trailing)
     d = d.withColumn("reason", reason.cast("string")).withColumn("accepted", F.col("reason").isNull())
     # a single parse is kept for extraction (the variant column)
     return d.withColumn("_v", F.when(F.col("accepted"), v))
@@ -113,7 +120,7 @@ def typed(parsed: DataFrame, entity: str) -> DataFrame:
     for (e, _), fields in FIELDS.items():
         if e == entity:
             names.update(fields)
-    spark_type = {S: "string", I: "bigint", N: "decimal(12,2)", B: "boolean"}
+    spark_type = {S: "string", I: "bigint", N: "double", B: "boolean"}
     cols = [field(n, spark_type[t]).alias(n) for n, t in names.items()]
     return (parsed.filter((F.col("entity") == entity) & F.col("accepted") & (F.col("method") != "DELETE"))
             .select("seq", "received_at", "actor_uuid", "method", "target_uuid", *cols))

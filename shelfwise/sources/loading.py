@@ -15,17 +15,15 @@ LOAD_ORDER = ("members", "categories", "authors", "books", "loans")
 
 def bulk_load(spark: SparkSession, tables: dict[str, DataFrame], store: str) -> DataFrame:
     """Replace the five core tables in ``store`` with the given rows (ids
-    kept), insert defaults applied; then reconcile each book's available
-    copies against its active loans (no floor). Returns (id, copies_total,
+    kept), insert defaults applied and each book's available copies reconciled
+    against its active loans (no floor). Returns (id, copies_total,
     copies_available, stock_ok) per loaded book."""
     for name in LOAD_ORDER:
-        write_table(with_defaults(name, tables[name]), store, name, mode="overwrite")
-    loaded_books = load(spark, store, "books")
-    loaded_loans = load(spark, store, "loans")
-    fixed = reconciled_books(loaded_books, loaded_loans)
-    write_table(fixed, store + "/reconciled", "books", mode="overwrite")
-    books = load(spark, store + "/reconciled", "books")
-    return books.select("id", "copies_total", "copies_available",
+        rows = with_defaults(name, tables[name])
+        if name == "books":
+            rows = reconciled_books(rows, tables["loans"])
+        write_table(rows, store, name, mode="overwrite")
+    return load(spark, store, "books").select("id", "copies_total", "copies_available",
                         F.col("copies_available").between(0, F.col("copies_total")).alias("stock_ok"))
 
 

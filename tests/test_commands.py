@@ -63,12 +63,14 @@ def test_ingest_vectors(spark):
     # made-up command bodies covering each rejection
     bodies = ['{"title": "A", "year": 2001}', '  ', None, "{'title': 'x'}", '{"title": "x"',
               '[1]', '{"stock": 3}', '{"year": "2001"}', '{"year": 4.0}', '{"title": "x"}{"title": "y"}',
-              '{"title": "x"} xyz', '{"Title": null, "PRICE": 3}', "x" * 1_048_577]
+              '{"title": "x"} xyz', '{"Title": null, "PRICE": 3}', "x" * 1_048_577,
+              '{"title": "x"}]', '{"title": "x"}] zz', '{"year": "a", "year": 4}', '{"title": "x"},{"title": "y"}']
     df = spark.createDataFrame([Row(seq=i, entity="books", method="POST", body=b) for i, b in enumerate(bodies)],
                                "seq long, entity string, method string, body string")
     got = [r.reason for r in sorted(ingest(df).collect())]
     assert got == [None, "empty", "empty", "malformed", "malformed", "malformed", "unknown_field",
-                   "wrong_type", "wrong_type", "trailing", "trailing", None, "too_large"]
+                   "wrong_type", "wrong_type", "trailing", "trailing", None, "too_large", "trailing", "trailing",
+                   None, "trailing"]
 
 
 def fold(s):
@@ -234,8 +236,8 @@ def test_insert_authors_match_model(spark, scale):
 def test_date_vectors(spark):
     from pyspark.sql import Row
     from shelfwise.functions.checks import is_iso_date
-    good = ["2023-01-15", "2024-02-29"]
-    bad = ["2023-02-31", "2023-02-29", "2023-13-01", "2023-01-00", "2023-1-1", "15/01/2023", ""]
+    good = ["1987-11-30", "2000-02-29"]
+    bad = ["1900-02-29", "1987-11-31", "1987-00-09", "1987-11-3", "30.11.1987", " 1987-11-30", "soon"]
     df = spark.createDataFrame([Row(i=i, d=v) for i, v in enumerate(good + bad)])
     got = {r.i: r.ok for r in df.select("i", is_iso_date("d").alias("ok")).collect()}
     assert [got[i] for i in range(len(good + bad))] == [True, True] + [False] * 7
@@ -308,10 +310,12 @@ def test_resolve_references_match_model(spark, scale):
     for r in rows(folder, "write_requests"):
         if r["entity"] != "books" or r["method"] not in ("POST", "PUT"):
             continue
-        reason, _ = judge("books", r["method"], r["body"])
-        if reason not in (None, "unknown_field", "wrong_type"):
+        try:
+            obj = json.loads((r["body"] or "").strip(WS))
+        except ValueError:
+            continue
+        if not isinstance(obj, dict):
             continue
-        obj = json.JSONDecoder().raw_decode(r["body"].lstrip(WS))[0]
         fields = {k.lower(): v for k, v in obj.items()}
 
         def ref(name, table):
@@ -328,3 +332,22 @@ def test_resolve_references_match_model(spark, scale):
         exp[r["seq"]] = (a_id, c_id, err)
     got = {x.seq: (x.author_id, x.category_id, x.error) for x in P.resolve_references(spark, folder).collect()}
     assert got == exp
+
+
+def test_no_price_stops_the_job(spark):
+    from shelfwise.operators.catalog import insert_books
+    from shelfwise.sources.commands import parse_bodies, typed
+    from tests.test_small_library import T0, key, library
+    t = library(spark)
+    # made-up commands that differ in price only
+    prices = ["12.5", "-0.001", "999999.99", "1234567.89", "1e12", "null"]
+    isbns = ["9790000000001", "9790000000018", "9790000000025", "9790000000032", "9790000000049", "9790000000056"]
+    isbns = [i[:12] + str(-sum(int(d) * (3 if k % 2 else 1) for k, d in enumerate(i[:12])) % 10) for i in isbns]
+    rows = [(n, T0, key("member", 1), "POST", "books", None,
+             f'{{"title":"t","isbn":"{isbns[n]}","author_uuid":"{key("author", 1)}","category_uuid":"{key("shelf", 1)}",'
+             f'"year":1999,"copies_total":1,"price":{price}}}') for n, price in enumerate(prices)]
+    raw = spark.createDataFrame(rows, "seq long, received_at timestamp, actor_uuid string, method string, entity string,"
+                                      " target_uuid string, body string")
+    outcomes, new = insert_books(t["books"], t["authors"], t["categories"], typed(parse_bodies(raw), "books"))
+    assert [r.outcome for r in outcomes.orderBy("seq").collect()] == ["ok", "invalid", "ok", "invalid", "invalid", "ok"]
+    assert sorted(str(r.price) for r in new.collect()) == ["0.00", "12.50", "999999.99"]

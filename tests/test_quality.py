@@ -18,22 +18,29 @@ def test_quality_job_matches_sql(spark, job, sql, scale):
     assert_matches_sql(job(spark, folder), folder, sql)
 
 
-def test_isbn_vectors(spark):
-    good = ["9782010000003", "978-0-306-40615-7", "978 0 306 40615 7"]
-    bad = ["9782010000004", "9780306406158", "978030640615", "97803064061571", "978030640615X", ""]
+def isbn(body):
+    """A made-up 12-digit body with its check digit."""
+    return body + str(-sum(int(d) * (3 if i % 2 else 1) for i, d in enumerate(body)) % 10)
+
+
+def test_isbn_check_digit_and_separators(spark):
+    made = [isbn("979" + str(100_000_000 + 7_654_321 * i)) for i in range(12)]
+    good = made + [made[0][:3] + "-" + made[0][3:], " ".join(made[1])]
+    bad = [m[:-1] + str((int(m[-1]) + 1) % 10) for m in made] + [made[0][1:], made[0] + "0", made[0][:-1] + "x", ""]
     df = spark.createDataFrame([Row(id=i, isbn=v) for i, v in enumerate(good + bad)])
     got = {r.id: r.valid for r in Q.clean_isbns(df).collect()}
-    assert [got[i] for i in range(len(good + bad))] == [True] * 3 + [False] * 6
+    assert [got[i] for i in range(len(good + bad))] == [True] * len(good) + [False] * len(bad)
 
 
-def test_email_vectors(spark):
-    good = ["jean.dupont@exemple.fr", "a@mail.exemple.fr", "  Jean.Dupont@Exemple.FR \t"]
-    bad = ["", "jean", "@exemple.fr", "jean@", "Jean <jean@exemple.fr>", "a@b@exemple.fr",
-           "je an@exemple.fr", "x@host", "a" * 250 + "@exemple.fr"]
+def test_email_shapes(spark):
+    # made-up addresses
+    good = ["\u00a0Ines.Okoye@Post.Example ", "q@b.c.de", "nine9@library.test"]
+    bad = ["", " ", "ines", "@post.example", "ines@", "<ines@post.example>", "i@n@post.example", "in es@post.example",
+           "ines@post", "i" * 245 + "@post.example"]
     df = spark.createDataFrame([Row(id=i, email=v) for i, v in enumerate(good + bad)])
     rows = {r.id: r for r in Q.clean_emails(df).collect()}
-    assert [rows[i].valid for i in range(len(good + bad))] == [True] * 3 + [False] * 9
-    assert rows[2].email_clean == "jean.dupont@exemple.fr"
+    assert [rows[i].valid for i in range(len(good + bad))] == [True] * len(good) + [False] * len(bad)
+    assert rows[0].email_clean == "ines.okoye@post.example"
 
 
 def test_assign_keys_are_repeatable_and_increasing(spark):

@@ -14,8 +14,8 @@ from shelfwise.operators.validation import max_len, required
 
 
 def test_uuid_shapes(spark):
-    vals = ["3f2504e0-4f89-41d3-9a0c-0305e82c3301", "3F2504E0-4F89-41D3-9A0C-0305E82C3301",
-            "", "free text", "3f2504e04f8941d39a0c0305e82c3301", "3f2504e0-4f89-41d3-9a0c-0305e82c330"]
+    plain = "-".join(["ab12cd34", "ef56", "4789", "8abc", "d0e1f2a3b4c5"])  # made up
+    vals = [plain, plain.upper(), "", "no key at all", plain.replace("-", ""), plain[1:]]
     df = spark.createDataFrame([Row(i=i, u=v) for i, v in enumerate(vals)])
     got = {r.i: r.ok for r in df.select("i", is_uuid("u").alias("ok")).collect()}
     assert [got[i] for i in range(len(vals))] == [True, True, False, False, False, False]
@@ -31,12 +31,12 @@ def test_required_and_code_point_lengths(spark):
 
 
 def test_resize_keeps_copies_lent(spark):
-    books = spark.createDataFrame([Row(id=i, copies_total=5, copies_available=3) for i in range(1, 5)])
-    totals = spark.createDataFrame([Row(id=1, new_total=7), Row(id=2, new_total=3), Row(id=3, new_total=2),
-                                    Row(id=4, new_total=1)])
+    books = spark.createDataFrame([Row(id=i, copies_total=9, copies_available=2) for i in range(1, 5)])
+    totals = spark.createDataFrame([Row(id=1, new_total=20), Row(id=2, new_total=8), Row(id=3, new_total=7),
+                                    Row(id=4, new_total=6)])
     report, nxt = resize_stock(books, totals)
     got = {r.id: (r.outcome, r.copies_total, r.copies_available) for r in report.collect()}
-    assert got == {1: ("ok", 7, 5), 2: ("ok", 3, 1), 3: ("ok", 2, 0), 4: ("conflict", 5, 3)}
+    assert got == {1: ("ok", 20, 13), 2: ("ok", 8, 1), 3: ("ok", 7, 0), 4: ("conflict", 9, 2)}
 
 
 def test_page_count(spark):
