@@ -33,18 +33,25 @@ _caches: dict[str, WordCache] = {}
 def word_cache(definition: str) -> WordCache:
     """Token ids by word, from a definition in the tokenizers library's JSON.
 
-    Holds for tokenizers that drop white space, such as the default one: no token spans
-    two words, so a text's ids are those of its words joined.
+    Holds for tokenizers that lower-case and drop white space, such as the default one: no
+    token spans two words, so a text's ids are those of its words joined. Most words are
+    ASCII letters only, and those go to the vocabulary's model directly, since there is
+    nothing to normalise or split.
     """
     if definition not in _caches:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_str(definition)
+        model = tokenizer.model
 
         def compute(words: Words, index: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            found = tokenizer.encode_batch_fast([words.text(i) for i in index], add_special_tokens=False)
-            ids = [x.ids for x in found]
+            texts = [words.text(i) for i in index]
+            other = [i for i, text in enumerate(texts) if not (text.isascii() and text.isalpha())]
+            found = tokenizer.encode_batch_fast([texts[i] for i in other], add_special_tokens=False)
+            whole = {i: x.ids for i, x in zip(other, found)}
+            ids = [whole[i] if i in whole else [t.id for t in model.tokenize(text.lower())]
+                   for i, text in enumerate(texts)]
             length = np.fromiter(map(len, ids), np.int64, len(ids))
             return np.fromiter((i for x in ids for i in x), np.uint32, length.sum()), length
 
