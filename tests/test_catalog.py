@@ -41,3 +41,25 @@ def test_visible_loans_per_viewer(spark):
     if gone is not None:
         assert visible_loans(l_df, m_df, gone["uuid"]).count() == 0
     assert visible_loans(l_df, m_df, "not-a-member").count() == 0
+
+
+def test_accounts_found_as_the_store_compares_emails(spark):
+    import datetime as dt
+    from shelfwise.operators.lookups import find_members
+    gone = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+    # made-up accounts: two share an address once case is ignored, one starts with a blank
+    members = spark.createDataFrame(
+        [(1, "Ada@x.example", True, None), (2, "ada@x.example ", False, None), (3, " bo@x.example", True, None),
+         (4, "cy@x.example", True, gone)], "id long, email string, active boolean, deleted_at timestamp")
+    tokens = spark.createDataFrame([(1,), (1,), (4,), (9,)], "member_id long")
+    found = find_members(members, tokens).collect()
+    assert sorted(map(tuple, found), key=str) == sorted([
+        ("email", "ada@x.example", 1, True), ("email", "ada@x.example", 2, False), ("email", "bo@x.example", None, None),
+        ("email", "cy@x.example", None, None), ("id", "1", 1, True), ("id", "4", None, None), ("id", "9", None, None)],
+        key=str)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_loans_of_the_busiest_member_match_sql(spark, scale):
+    from shelfwise.plans import catalog
+    assert_matches_sql(catalog.visible_loans_for(spark, sf(scale)), sf(scale), catalog.VISIBLE_LOANS_FOR_SQL)
