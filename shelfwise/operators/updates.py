@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions.checks import clean_isbn
 from shelfwise.functions.text import collated, trim_space
 from shelfwise.operators import audit as A
-from shelfwise.operators.catalog import first_outcome
+from shelfwise.operators.catalog import MAX_PRICE, first_outcome
 from shelfwise.operators.lookups import match_uuids
 from shelfwise.operators.validation import first_errors, rules_for
 
@@ -95,8 +95,11 @@ def apply_updates(entity: str, table: DataFrame, cmds: DataFrame, refs: dict[str
         d = _resolve_id(d, refs["categories"], "category_uuid", "category_id")
         ref_missing = ((F.col("author_uuid").isNotNull() & F.col("author_id").isNull())
                        | (F.col("category_uuid").isNotNull() & F.col("category_id").isNull()))
+    invalid = F.col("_nerr") > 0
+    if entity == "books":  # the table cannot hold a larger price
+        invalid = invalid | F.coalesce(F.col("price") > MAX_PRICE, F.lit(False))
     d = d.withColumn("outcome", first_outcome((F.col("target_id").isNull(), "not_found"),
-                                              (F.col("_nerr") > 0, "invalid"),
+                                              (invalid, "invalid"),
                                               (ref_missing, "not_found")))
     conflict = F.lit(False)
     if entity == "books":
