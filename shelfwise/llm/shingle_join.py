@@ -11,7 +11,9 @@ Large families of copies would still make a pair of every two members. So the
 groups that share a prefix shingle are first compared with one leader each.
 Only documents that this leaves in different components are then compared with
 one another, and only if a small parity map of both sets allows the similarity.
-No step skips a pair that could join two components.
+For large sets, whose small maps say little, an outline in proportion to the set
+decides whether the whole sets are read. No step skips a pair that could join two
+components.
 """
 
 from __future__ import annotations
@@ -37,6 +39,13 @@ def _slot(shingles: np.ndarray) -> np.ndarray:
     return (shingles >> np.uint64(44)).astype(np.int64)
 
 
+def _parity_map(shingles: np.ndarray, bits: int) -> np.ndarray:
+    """For each of ``bits`` classes of shingles, a power of two, whether the set
+    holds an odd number of them."""
+    odd = np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _document_shingles(batch: pa.RecordBatch, size: int) -> Iterator[np.ndarray]:
     """The distinct shingles of every row, sorted."""
     words = split_words(batch.column("text"), lower=True)
@@ -60,14 +69,14 @@ def _frequencies(docs: DataFrame, size: int) -> np.ndarray:
 
 def _features(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Per row: the size of its shingle set, the set's hash, its prefix, the hash
-    of its group and its parity map."""
+    of its group, its parity map and, for large sets, a longer map as outline."""
     counts = docs.sparkSession.sparkContext.broadcast(_frequencies(docs, size))
-    schema = ("doc_id long, n_shingles long, set_id long, group_id long, prefix array<long>, "
+    schema = ("doc_id long, n_shingles long, set_id long, group_id long, prefix array<long>, outline array<long>, "
               + ", ".join(f"map{i} long" for i in range(_MAP_WORDS)))
 
     def describe(batches):
         for batch in slices(batches, most_bytes=1 << 20):
-            sets, groups, prefixes, maps, sizes = [], [], [], [], []
+            sets, groups, prefixes, outlines, maps, sizes = [], [], [], [], [], []
             for shingles in _document_shingles(batch, size):
                 n = len(shingles)
                 length = n + percent * -n // 100 + 1 if n else 0
@@ -78,9 +87,8 @@ def _features(docs: DataFrame, size: int, percent: int) -> DataFrame:
                 sets.append(mix(mix(shingles + salt).sum(dtype=np.uint64, keepdims=True))[0])
                 groups.append(mix(mix(prefix ^ salt).sum(dtype=np.uint64, keepdims=True) + salt)[0])
                 prefixes.append(prefix.view(np.int64))
-                odd = np.bincount((shingles & np.uint64(64 * _MAP_WORDS - 1)).astype(np.int64),
-                                  minlength=64 * _MAP_WORDS) & 1
-                maps.append(np.packbits(odd.astype(np.uint8)).view(np.int64))
+                maps.append(_parity_map(shingles, 64 * _MAP_WORDS))
+                outlines.append(_parity_map(shingles, 1 << n.bit_length()) if n > 64 * _MAP_WORDS else None)
             edges = np.cumsum([0, *map(len, prefixes)])
             maps = np.array(maps).reshape(-1, _MAP_WORDS)
             yield pa.RecordBatch.from_arrays(
@@ -88,8 +96,9 @@ def _features(docs: DataFrame, size: int, percent: int) -> DataFrame:
                  pa.array(np.array(sets, np.uint64).view(np.int64)),
                  pa.array(np.array(groups, np.uint64).view(np.int64)),
                  pa.ListArray.from_arrays(pa.array(edges, pa.int32()), np.concatenate(prefixes)),
+                 pa.array(outlines, pa.list_(pa.int64())),
                  *(pa.array(np.ascontiguousarray(maps[:, i])) for i in range(_MAP_WORDS))],
-                names=["doc_id", "n_shingles", "set_id", "group_id", "prefix",
+                names=["doc_id", "n_shingles", "set_id", "group_id", "prefix", "outline",
                        *(f"map{i}" for i in range(_MAP_WORDS))])
 
     return docs.select("doc_id", "text").mapInArrow(describe, schema)
@@ -104,10 +113,21 @@ def _may_link(percent: int) -> str:
         and ({differ}) * {100 + percent} <= (a.n_shingles + b.n_shingles) * {100 - percent}"""
 
 
-def _verified(docs: DataFrame, members: DataFrame, pairs: DataFrame, size: int,
+def _fitting(pairs: DataFrame, outlines: DataFrame, percent: int) -> DataFrame:
+    """The distinct pairs (a, b) whose outlines allow the similarity. Those without
+    two outlines of one length stay."""
+    a, b = (outlines.toDF(end, f"n_{end}", f"outline_{end}") for end in "ab")
+    differ = "aggregate(zip_with(outline_a, outline_b, (x, y) -> bit_count(x ^ y)), 0, (sum, x) -> sum + x)"
+    fits = f"""size(outline_a) <> size(outline_b)
+        or {differ} * {100 + percent} <= (n_a + n_b) * {100 - percent}"""
+    return pairs.select("a", "b").distinct().join(a, "a", "left").join(b, "b", "left") \
+        .filter(f"outline_a is null or outline_b is null or {fits}").select("a", "b")
+
+
+def _verified(docs: DataFrame, members: DataFrame, outlines: DataFrame, pairs: DataFrame, size: int,
               percent: int) -> DataFrame:
     """The pairs (a, b) of set hashes whose whole sets are similar enough."""
-    pairs = saved(pairs.select("a", "b").distinct(), "pairs")
+    pairs = saved(_fitting(pairs, outlines, percent), "pairs")
     wanted = saved(pairs.select("a").union(pairs.select("b")).distinct()
                    .join(members.select(F.col("set_id").alias("a"), "doc_id"), "a")
                    .select("doc_id").distinct(), "wanted")
@@ -154,6 +174,8 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     filled = rows.filter("n_shingles > 0")
     members = saved(filled.groupBy("set_id", "group_id", "n_shingles", *maps)
                     .agg(F.min("doc_id").alias("doc_id")), "members")
+    outlines = saved(filled.filter("outline is not null").select("set_id", "n_shingles", "outline")
+                     .dropDuplicates(["set_id"]), "outlines")
     heads = saved(members.groupBy("group_id").agg(F.min("set_id").alias("head"), F.count("*").alias("n")), "groups")
     groups = saved(filled.select("group_id", "prefix").dropDuplicates(["group_id"]), "group-prefixes")
 
@@ -175,7 +197,7 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
         .join(members.alias("a"), F.col("one") == F.col("a.set_id")) \
         .join(members.alias("b"), F.expr(f"other = b.set_id and {_may_link(percent)}")) \
         .select(F.col("one").alias("a"), F.col("other").alias("b"))
-    links = saved(_verified(docs, members, star, size, percent), "links")
+    links = saved(_verified(docs, members, outlines, star, size, percent), "links")
     labelled = saved(_labels(members, links), "labelled")
 
     # Whoever still shares a prefix shingle with another component, member by member.
@@ -187,7 +209,7 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     pairs = apart.alias("a").join(apart.alias("b"), F.expr(
         f"a.token = b.token and a.set_id < b.set_id and a.component <> b.component and {_may_link(percent)}")) \
         .select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b"))
-    links = links.union(_verified(docs, members, pairs, size, percent))
+    links = links.union(_verified(docs, members, outlines, pairs, size, percent))
     ends = _labels(members, links)
     least = saved(ends.join(ends.groupBy("component").agg(F.min("doc_id").alias("component_id")), "component")
                   .select("set_id", "component_id"), "component-ids")
