@@ -8,9 +8,10 @@ groups meet in the join, and members of matching groups are verified on their
 whole sets.
 
 Large families of copies would still make a pair of every two members. So the
-groups that share a prefix shingle are first compared with one leader each.
-Only documents that this leaves in different components are then compared with
-one another, and only if a small parity map of both sets allows the similarity.
+groups that share a prefix shingle are first compared with one leader each, and
+documents that this leaves in another component than the rest with a second leader
+for each of their shingles. Only documents that are still in different components
+are then compared with one another, and only if a small parity map of both sets allows the similarity.
 For large sets, whose small maps say little, an outline in proportion to the set
 decides whether the whole sets are read. No step skips a pair that could join two
 components.
@@ -150,6 +151,15 @@ def _verified(docs: DataFrame, members: DataFrame, outlines: DataFrame, pairs: D
         .select("a", "b")
 
 
+def _apart(shared: DataFrame, labelled: DataFrame) -> DataFrame:
+    """The documents (token, set_id, component) under every prefix shingle that
+    occurs in several components."""
+    apart = shared.join(labelled.select("group_id", "set_id", "component"), "group_id")
+    mixed = apart.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")) \
+        .filter("low <> high").select("token")
+    return apart.join(mixed, "token", "left_semi").select("token", "set_id", "component")
+
+
 def _labels(members: DataFrame, links: DataFrame) -> DataFrame:
     """members with the component each belongs to under the links."""
     found = connected(links)
@@ -193,19 +203,26 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     star = star.join(heads.select("group_id", F.col("head").alias("b")), "group_id").join(
         heads.select(F.col("group_id").alias("leader"), F.col("head").alias("a")), "leader").select("a", "b")
     inner = members.join(heads.filter("n > 1"), "group_id").filter("set_id <> head").select("head", "set_id")
-    star = star.union(inner).toDF("one", "other") \
-        .join(members.alias("a"), F.col("one") == F.col("a.set_id")) \
-        .join(members.alias("b"), F.expr(f"other = b.set_id and {_may_link(percent)}")) \
-        .select(F.col("one").alias("a"), F.col("other").alias("b"))
-    links = saved(_verified(docs, members, outlines, star, size, percent), "links")
-    labelled = saved(_labels(members, links), "labelled")
+    def linked(pairs: DataFrame) -> DataFrame:
+        pairs = pairs.toDF("one", "other").join(members.alias("a"), F.col("one") == F.col("a.set_id")) \
+            .join(members.alias("b"), F.expr(f"other = b.set_id and {_may_link(percent)}")) \
+            .select(F.col("one").alias("a"), F.col("other").alias("b"))
+        return saved(_verified(docs, members, outlines, pairs, size, percent), "links")
+
+    links = linked(star.union(inner))
+
+    # Under each shingle that still occurs in several components, those outside the
+    # first component against one of its members, another one for each shingle.
+    apart = saved(_apart(shared, _labels(members, links)), "apart")
+    led = apart.groupBy("token").agg(
+        F.min(F.struct("component", F.xxhash64("set_id", "token").alias("order"), "set_id")).alias("leader"))
+    again = apart.join(led, "token").filter("component <> leader.component").select("leader.set_id", "set_id")
+    links = links.union(linked(again.distinct()))
 
     # Whoever still shares a prefix shingle with another component, member by member.
-    apart = shared.join(labelled.select("group_id", "set_id", "component"), "group_id")
-    mixed = apart.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")) \
-        .filter("low <> high").select("token")
-    apart = apart.join(mixed, "token", "left_semi").select("token", "set_id")
-    apart = saved(apart.join(labelled.select("set_id", "component", "n_shingles", *maps), "set_id"), "apart")
+    labelled = saved(_labels(members, links), "labelled")
+    apart = saved(_apart(shared, labelled).select("token", "set_id").join(
+        labelled.select("set_id", "component", "n_shingles", *maps), "set_id"), "apart")
     pairs = apart.alias("a").join(apart.alias("b"), F.expr(
         f"a.token = b.token and a.set_id < b.set_id and a.component <> b.component and {_may_link(percent)}")) \
         .select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b"))
