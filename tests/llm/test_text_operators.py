@@ -71,6 +71,16 @@ def test_similar_documents_equal_all_pairs(docs, texts, nothing):
     assert shingle_join.similar_documents(nothing).count() == 0
 
 
+def test_long_similar_documents_link_and_half_copies_do_not(spark):
+    base = [f"w{i}" for i in range(1500)]
+    near = [f"x{i}" if i % 100 == 7 else word for i, word in enumerate(base)]
+    nearer = [f"y{i}" if i % 100 == 57 else word for i, word in enumerate(near)]
+    half = base[:750] + [f"z{i}" for i in range(750)]
+    rows = [(i, " ".join(words)) for i, words in enumerate([base, near, half, nearer])]
+    found = shingle_join.similar_documents(spark.createDataFrame(rows, "doc_id long, text string"), 4, 85)
+    assert {r.doc_id: r.component_id for r in found.collect()} == {0: 0, 1: 0, 2: 2, 3: 0}
+
+
 def test_contained_items_equal_all_pairs(spark, docs, texts, nothing):
     item = texts[4].split(" ")
     items = {0: " ".join(item[3:25]), 1: " ".join(item[:10] + ["other"] * 3 + item[13:20]), 2: "too short", 3: None,
