@@ -3,9 +3,10 @@
 Credentials that the fixed patterns match serve as labelled examples. For each kind a
 probabilistic automaton is inferred from them: their prefix tree, with states merged as
 long as the strings that follow are statistically alike (the ALERGIA method). One more
-automaton is inferred from strings that look random but match no pattern, such as card
-numbers or host names. A string without a telling name in front is then reported if a
-credential's format explains it far better than the ordinary one.
+automaton is inferred from strings of harmless forms, such as card numbers or host names.
+A string without a telling name in front is then reported if a credential's format explains
+it far better than that automaton and a fixed model of ordinary strings. Strings of unknown
+form teach nothing, so a secret stays telling however often its format occurs.
 """
 
 from __future__ import annotations
@@ -29,6 +30,11 @@ _HEX = re.compile(r"[0-9a-f]{24,}")  # the same as all runs, less the short ones
 # What a secret without a name could be: long, with a digit.
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_.=-]{16,}")
 _DIGIT = re.compile(r"[0-9]")
+# Numbers, dates and addresses in digits; times; UUIDs; host names; paths of plain words.
+_HARMLESS = re.compile(r"""[0-9.+/=_-]+|[0-9]{4}-?[0-9]{2}-?[0-9]{2}[T_][0-9.-]+Z?
+    |[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}
+    |(?:[a-z]+(?:-[a-z]+)*-?[0-9]{0,4}\.)+[a-z]{2,}
+    |(?=[^/]*/)[./]*(?:[A-Z]?[a-z]+[0-9]{0,4}[_./-]+)+(?:[A-Z]?[a-z]+)?[0-9]{0,4}""", re.VERBOSE)
 
 Span = tuple[int, int, int, str]  # start, end, index of the kind, the credential itself
 
@@ -61,6 +67,18 @@ _CLASSES = {ord(c): name for name, chars in (
     ("0", "0123456789"), ("a", "abcdef"), ("g", "ghijklmnopqrstuvwxyz"), ("A", "ABCDEF"),
     ("G", "GHIJKLMNOPQRSTUVWXYZ"), ("/", "+/=_-"), (".", ".")) for c in chars}
 _SIZES = {"0": 10, "a": 6, "g": 20, "A": 6, "G": 20, "/": 5, ".": 1}
+# Ordinary strings mostly go on with the kind of character before: digits, small letters,
+# capitals or signs. For each symbol its kind and its share of that kind in plain text.
+_KIND = {"0": (0, 1.0), "a": (1, 0.3), "g": (1, 0.7), "A": (2, 0.3), "G": (2, 0.7), "/": (3, 0.5), ".": (3, 0.5)}
+_STAY = 0.8
+_USUAL = {(before, after): math.log(share * (_STAY if _KIND[before][0] == kind else (1 - _STAY) / 4))
+          for before in _KIND for after, (kind, share) in _KIND.items()}
+
+
+def usual_likelihood(text: str) -> float:
+    """The log probability of a string of symbols under the fixed model of ordinary strings."""
+    ends = math.log(_KIND[text[0]][1] / 4) + math.log((1 - _STAY) / 4)
+    return ends + sum(map(_USUAL.__getitem__, zip(text, text[1:])))
 
 
 @dataclass
@@ -159,8 +177,8 @@ def infer(examples: list[str], alpha: float = 0.01) -> Automaton:
 
 
 def learn_formats(docs: DataFrame, most: int = 1000) -> dict[str, Automaton]:
-    """An automaton for each kind of credential and, under "format", for other strings
-    that look random. Each learns from at most ``most`` distinct examples, chosen by
+    """An automaton for each kind of credential and, under "format", for strings of
+    harmless forms. Each learns from at most ``most`` distinct examples, chosen by
     hash from all texts."""
     def examples(batches):
         for batch in slices(batches):
@@ -168,7 +186,8 @@ def learn_formats(docs: DataFrame, most: int = 1000) -> dict[str, Automaton]:
             for text in batch.column("text").to_pylist():
                 if text:
                     base = base_spans(text)
-                    rows |= {(kind, value) for _, _, kind, value in [*base, *candidates(text, base)]}
+                    harmless = (s for s in candidates(text, base) if _HARMLESS.fullmatch(s[3]))
+                    rows |= {(kind, value) for _, _, kind, value in [*base, *harmless]}
             rows = sorted(rows)
             yield pa.RecordBatch.from_pydict({"kind": pa.array([r[0] for r in rows], pa.int32()),
                                               "value": pa.array([r[1] for r in rows], pa.string())})
@@ -184,14 +203,14 @@ def learn_formats(docs: DataFrame, most: int = 1000) -> dict[str, Automaton]:
 
 def all_spans(text: str, formats: dict[str, Automaton], least: float) -> list[Span]:
     """Base spans, and candidates that a credential's format explains ``least`` better
-    (in natural logarithms) than the ordinary one, by start and kind."""
+    (in natural logarithms) than both ordinary ones, by start and kind."""
     base = base_spans(text)
     ordinary = formats.get("format", Automaton())
 
     def telling(value: str) -> bool:
         known = symbols(value)
         best = max((f.log_likelihood(known) for kind, f in formats.items() if kind != "format"), default=-math.inf)
-        return best - ordinary.log_likelihood(known) >= least
+        return best - max(ordinary.log_likelihood(known), usual_likelihood(known)) >= least
 
     return sorted([*base, *(s for s in candidates(text, base) if telling(s[3]))], key=lambda s: (s[0], s[2]))
 
@@ -203,7 +222,7 @@ def find_secrets(docs: DataFrame, least: float = 8.0) -> DataFrame:
 
     ``docs`` needs doc_id and text; other columns are ignored. A string is added as kind
     "format" if a credential's format makes it e ** ``least`` times likelier than the
-    ordinary one. Null and empty texts have no spans. Each input row gives one result
+    ordinary ones. Null and empty texts have no spans. Each input row gives one result
     row, also where rows repeat; an empty table gives an empty result.
     """
     shared = docs.sparkSession.sparkContext.broadcast(learn_formats(docs))

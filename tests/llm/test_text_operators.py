@@ -266,6 +266,20 @@ def test_inferred_formats_tell_credentials_from_other_strings():
     assert all(map(better, made[300:])) and not any(map(better, other[300:]))
 
 
+def test_frequent_secrets_without_names_are_found(spark):
+    # tokens made up for the test: few have a name in front, most stand alone
+    rng = random.Random(6)
+    letters = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"
+    tokens = ["tk9_" + "".join(rng.choices(letters, k=32)) for _ in range(900)]
+    plain = [x for i in range(300) for x in (
+        f"mail{i}.example.com", "".join(rng.choices("0123456789", k=16)), f"src/main/reports/Page{i}.java")]
+    rows = [(i, ("token=" if i < 100 else "see ") + t) for i, t in enumerate(tokens)] + [
+        (1000 + i, f"see {x}") for i, x in enumerate(plain)]
+    found = secrets.find_secrets(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    hit = {r.doc_id for r in found if r.spans}
+    assert len(hit & set(range(900))) > 880 and not hit & set(range(1000, 1900))
+
+
 ARTICLE = "<p>" + "The ferry left the island late, and few people saw it go that evening. " * 3 + "</p>"
 
 
