@@ -4,7 +4,10 @@ Every document is described by a few statistics of its text, transformed so that
 ordinary documents lie in a roughly elliptical cloud. For each language and source
 the minimum covariance determinant is sought: the mean and covariance of the
 tightest three quarters of its documents, which junk cannot pull towards itself.
-Documents too far from that mean, by Mahalanobis distance, are rejected.
+A small group says little about its own shape, so its estimate is blended with that
+of its language, and that with the one of all documents. The weights change smoothly
+with the number of documents: one more never turns the verdicts around. Documents
+too far from that mean, by Mahalanobis distance, are rejected.
 
 The estimates come from concentration steps over all documents: measure every
 distance, keep the nearest documents, estimate again from their sums. Each step is
@@ -27,9 +30,11 @@ from shelfwise.llm.words import mix, slices, split_words
 STATISTICS = ["size", "word_length", "symbols", "marks", "capitals", "repeats"]
 _STEPS = 4
 _KEPT = 0.75
-# Groups with fewer documents are judged by the estimates of their language, and
-# languages with fewer by those of all documents.
-_LEAST_ROWS = 200
+# A group with this many documents counts as much as the wider estimate it is blended
+# with: as many as an estimate has numbers.
+_PRIOR_ROWS = len(STATISTICS) * (len(STATISTICS) + 3) // 2
+# Estimates of at most this many groups are sent to every executor.
+_FEW_GROUPS = 100_000
 # Spread that every statistic has at least, in its transformed units, so that a
 # statistic that is constant in a group does not turn tiny differences into outliers.
 _LEAST_SPREAD = np.array([0.35, 0.1, 0.045, 0.06, 0.08, 0.15])
@@ -146,6 +151,39 @@ def _estimates(rows: DataFrame) -> DataFrame:
     return sums.mapInPandas(invert, "group string, mean array<double>, inverse array<double>")
 
 
+def _blended(sizes: DataFrame, fits: DataFrame) -> DataFrame:
+    """Mean and inverse covariance for each language and source: its own estimate, drawn
+    towards that of its language and of all documents the fewer documents there are."""
+    p = len(STATISTICS)
+    levels = {"all": F.lit("[]"), "lang": F.to_json(F.array("lang")), "own": F.to_json(F.array("lang", "source"))}
+    found = sizes
+    for level, name in levels.items():
+        own = fits.select(F.col("group").alias(f"{level}_group"), *(
+            F.col(c).alias(f"{level}_{c}") for c in ("mean", "inverse", "scale")))
+        found = found.withColumn(f"{level}_key", name).join(own, F.col(f"{level}_key") == F.col(f"{level}_group"))
+
+    def blend(frames):
+        for frame in frames:
+            if not len(frame):
+                continue
+
+            def estimate(level):
+                inverse = np.stack(frame[f"{level}_inverse"]).reshape(-1, p, p)
+                return (np.stack(frame[f"{level}_mean"]),
+                        np.linalg.inv(inverse) * frame[f"{level}_scale"].to_numpy()[:, None, None])
+
+            mean, covariance = estimate("all")
+            for level, size in (("lang", "of_lang"), ("own", "n")):
+                weight = (frame[size] / (frame[size] + _PRIOR_ROWS)).to_numpy()[:, None]
+                nearer, closer = estimate(level)
+                mean = weight * nearer + (1 - weight) * mean
+                covariance = weight[:, None] * closer + (1 - weight[:, None]) * covariance
+            yield pd.DataFrame({"lang": frame["lang"], "source": frame["source"], "mean": list(mean),
+                                "inverse": list(np.linalg.inv(covariance).reshape(-1, p * p))})
+
+    return found.mapInPandas(blend, "lang string, source string, mean array<double>, inverse array<double>")
+
+
 def _chi_square(p: int, z: float) -> float:
     """The quantile of the chi-square distribution that lies z standard deviations
     out in a normal one (Wilson and Hilferty's approximation)."""
@@ -168,19 +206,17 @@ def judged(docs: DataFrame, z: float = 4.0) -> DataFrame:
     fit = counts.filter("not base_failed")
     sizes = saved(fit.groupBy("lang", "source").agg(F.count("*").alias("n"))
                   .withColumn("of_lang", F.expr("sum(n) over (partition by lang)")), "group-sizes")
-    name = F.when(F.col("n") >= _LEAST_ROWS, F.to_json(F.array("lang", "source"))) \
-        .when(F.col("of_lang") >= _LEAST_ROWS, F.to_json(F.array("lang"))).otherwise("[]")
-    groups = sizes.select("lang", "source", name.alias("group"))
-    same = F.expr("d.lang <=> g.lang and d.source <=> g.source")
-    placed = fit.alias("d").join(groups.alias("g"), same).select("d.*", "g.group")
-    # pooled estimates take in all rows of the language, or of the corpus
+    few = sizes.limit(_FEW_GROUPS + 1).count() <= _FEW_GROUPS
+
+    def sent(estimates: DataFrame) -> DataFrame:
+        return F.broadcast(estimates) if few else estimates
+
+    # every document counts for its group, for its language and for the corpus
     levels = F.array(F.to_json(F.array("lang", "source")), F.to_json(F.array("lang")), F.lit("[]"))
-    pools = placed.select(F.explode(levels).alias("group"), *STATISTICS) \
-        .join(groups.select("group").distinct(), "group", "left_semi")
-    pools = saved(pools, "statistic-vectors")
+    pools = saved(fit.select(F.explode(levels).alias("group"), *STATISTICS), "statistic-vectors")
 
     centre = pools.groupBy("group").agg(*(F.percentile_approx(c, 0.5).alias(f"m_{c}") for c in STATISTICS))
-    off = pools.join(centre, "group")
+    off = pools.join(sent(saved(centre, "medians")), "group")
     spread = off.groupBy("group").agg(
         F.array(*(F.any_value(f"m_{c}") for c in STATISTICS)).alias("mean"),
         F.array(*(F.percentile_approx(F.abs(F.col(c) - F.col(f"m_{c}")), 0.5) for c in STATISTICS)).alias("mad"))
@@ -189,14 +225,15 @@ def judged(docs: DataFrame, z: float = 4.0) -> DataFrame:
              for i in range(p) for j in range(p)]
     estimate = saved(spread.select("group", "mean", F.array(*cells).alias("inverse")), "estimates")
     for _ in range(_STEPS):
-        measured = pools.join(estimate, "group").withColumn("distance", _distance())
+        measured = pools.join(sent(estimate), "group").withColumn("distance", _distance())
         cut = measured.groupBy("group").agg(F.percentile_approx("distance", _KEPT).alias("cut"))
-        estimate = saved(_estimates(measured.join(cut, "group").filter("distance <= cut")), "estimates")
+        estimate = saved(_estimates(measured.join(sent(cut), "group").filter("distance <= cut")), "estimates")
     # the tightest part understates the spread of the whole: scale to the median distance
-    scale = pools.join(estimate, "group").groupBy("group").agg(
+    scale = pools.join(sent(estimate), "group").groupBy("group").agg(
         F.greatest(F.percentile_approx(_distance(), 0.5) / _chi_square(p, 0.0), F.lit(1.0)).alias("scale"))
-    final = groups.join(estimate.join(scale, "group"), "group")
-    result = counts.alias("d").join(final.alias("g"), same, "left") \
-        .select("d.*", F.when(~F.col("base_failed"), _distance() / F.col("scale")).alias("distance"))
+    final = saved(_blended(sizes, saved(estimate.join(scale, "group"), "estimates")), "blended-estimates")
+    same = F.expr("d.lang <=> g.lang and d.source <=> g.source")
+    result = counts.alias("d").join(sent(final).alias("g"), same, "left") \
+        .select("d.*", F.when(~F.col("base_failed"), _distance()).alias("distance"))
     return result.withColumn("kept", ~F.col("base_failed") & (F.col("distance") <= _chi_square(p, z))) \
         .drop(*STATISTICS)

@@ -125,6 +125,24 @@ def test_outliers_are_rejected_and_others_kept(spark):
     assert {r.doc_id for r in found.filter("not kept").collect()} == set(range(0, 600, 20))
 
 
+def test_small_groups_are_judged_by_their_own_shape(spark):
+    rng = random.Random(8)
+
+    def words(n):
+        return ["".join(rng.choices("abcdefgh", k=rng.randint(2, 8))) for _ in range(n)]
+
+    def code():  # made-up lines that look like source code
+        return "\n".join(f"{a}_{b} = {c.upper()}({a}['{b}'], {{{c}: [{b}]}}) | {a}" for a, b, c in (
+            words(3) for _ in range(rng.randint(30, 60))))
+
+    prose = [(i, " ".join(words(rng.randint(80, 300))), "en", "prose") for i in range(600)]
+    rows = prose + [(1000 + i, code(), "en", "code") for i in range(120)] + [
+        (3000 + i, " ".join(w + "#$%" for w in words(100)), "en", "code") for i in range(3)]
+    found = outliers.judged(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    kept = {r.doc_id for r in found.filter("kept").collect()}
+    assert len(kept & set(range(1000, 1120))) > 110 and not kept & {3000, 3001, 3002}
+
+
 def test_pieces_give_back_the_text_and_the_best_score(docs, texts, nothing):
     rows = pieces.encoded(docs).collect()
     assert len(rows) == len(texts) + 1 and all(r.restored and r.n_pieces == len(r.ids) for r in rows)
