@@ -35,6 +35,7 @@ _WORD = re.compile(r"[^\W\d_]+")
 KNOWN_TERMS = ("idiot", "moron", "stupid", "trash", "scum", "loser", "worthless", "pathetic", "disgusting", "clown",
                "dumb", "jerk", "imbecile", "filth", "vermin")
 EXCEPTIONS = ("trash can", "trash bin", "class clown", "clown fish")
+_SPARED = re.compile(rf"(?<![^\W\d_])(?:{'|'.join(map(re.escape, EXCEPTIONS))})(?![^\W\d_])")
 _STEMS = range(4, 9)
 
 
@@ -96,45 +97,53 @@ class Lexicon:
 
 
 def _terms(batches):
-    """For every word and word beginning, the contexts it has in toxic and in clean
-    texts. A context is one of 64 groups of the preceding word, kept as a bit, so that
-    copies of one text count once. ``uses`` counts all occurrences in toxic texts."""
+    """For every word and word beginning outside exception phrases: how many toxic and
+    how many clean texts use it, how often toxic texts do (``uses``), and its contexts
+    there. A context is one of 64 groups of the preceding word, kept as a bit, so that
+    near copies of one text don't pass for evidence."""
     for batch in slices(batches):
         seen: dict[str, list[int]] = {}
-        for text, toxic in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist()):
+        for i, (text, toxic) in enumerate(zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist())):
             before = ""
-            for word in _WORD.findall(fold(text or "")):
-                bit = 1 << sum(map(ord, before)) % 64
+            for word in _WORD.findall(_SPARED.sub(" ", fold(text or ""))):
+                bit = toxic << sum(map(ord, before)) % 64
                 for term in (word + " ", *(word[:k] for k in _STEMS if len(word) > k)):
-                    row = seen.setdefault(term, [0, 0, 0])
-                    row[toxic] |= bit
+                    row = seen.setdefault(term, [0, 0, 0, 0, -1])
+                    if row[4] != i:
+                        row[4] = i
+                        row[toxic] += 1
                     row[2] += toxic
+                    row[3] |= bit
                 before = word
-        signed = np.array(list(seen.values()), np.uint64).reshape(-1, 3).view(np.int64)
+        signed = np.array([row[:4] for row in seen.values()], np.uint64).reshape(-1, 4).view(np.int64)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(list(seen), pa.string()), *(pa.array(np.ascontiguousarray(signed[:, i])) for i in range(3))],
-            names=["term", "clean", "toxic", "uses"])
+            [pa.array(list(seen), pa.string()), *(pa.array(np.ascontiguousarray(signed[:, i])) for i in range(4))],
+            names=["term", "clean", "toxic", "uses", "contexts"])
 
 
 def learn(docs: DataFrame, labels: DataFrame, most: int = 2000) -> Lexicon:
     """A lexicon from labelled documents: at most ``most`` toxic and three times as many
     clean ones, chosen by hash. Labels that are null, or whose document is missing,
-    teach nothing."""
+    teach nothing, and copies of a text count once. A term's weight is the logarithm of
+    how much larger a share of the toxic texts uses it than of the clean ones."""
     rank = F.xxhash64("doc_id")
     marked = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).filter(
         "doc_id is not null and toxic in (0, 1)").distinct()
     chosen = marked.filter("toxic = 1").orderBy(rank, "doc_id").limit(most).union(
         marked.filter("toxic = 0").orderBy(rank, "doc_id").limit(3 * most))
     # a bounded number of ids, so it can go to every executor
-    sample = saved(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic"),
+    sample = saved(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic").distinct(),
                    "labelled-sample")
-    counts = sample.mapInArrow(_terms, "term string, clean long, toxic long, uses long").groupBy("term").agg(
-        F.sum("uses").alias("uses"),
-        F.bit_count(F.expr("bit_or(toxic)")).alias("toxic"), F.bit_count(F.expr("bit_or(clean)")).alias("clean"))
+    texts = {r.toxic: r["count"] for r in sample.groupBy("toxic").count().collect()}
+    counts = sample.mapInArrow(_terms, "term string, clean long, toxic long, uses long, contexts long") \
+        .groupBy("term").agg(*(F.sum(c).alias(c) for c in ("clean", "toxic", "uses")),
+                             F.bit_count(F.expr("bit_or(contexts)")).alias("contexts"))
     known = F.col("term").isin([f"{t} " for t in KNOWN_TERMS])
-    strong = counts.filter((F.col("toxic") >= F.when(known, 2).otherwise(8)) & F.expr("toxic >= 8 * clean"))
+    ratio = (F.col("toxic") + 0.5) / (texts.get(1, 0) + 1) / ((F.col("clean") + 0.5) / (texts.get(0, 0) + 1))
+    strong = counts.withColumn("ratio", ratio).filter(
+        (F.col("contexts") >= F.when(known, 2).otherwise(8)) & (F.col("ratio") >= 8))
     rows = strong.orderBy(F.desc("toxic"), "term").limit(20_000).collect()
-    weights = {r.term: math.log((r.toxic + 0.5) / (r.clean + 0.5)) for r in rows}
+    weights = {r.term: math.log(r.ratio) for r in rows}
     uses = {r.term: r.uses for r in rows}
 
     def beginnings(term: str) -> list[str]:

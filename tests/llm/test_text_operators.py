@@ -234,6 +234,21 @@ def test_toxicity_folds_disguises_and_spares_exceptions(spark, nothing):
     assert np.mean(right) > 0.95
 
 
+def test_insults_that_clean_texts_use_at_times_still_count(spark):
+    # made-up labels: "gronkel" and "trash" are insults, though some clean texts use them
+    rng = random.Random(9)
+    rows = []
+    for i in range(1600):
+        words = ["".join(rng.choices("abcdefghij", k=3)) for _ in range(20)]
+        rows.append((i, " ".join([*words, *(
+            ["gronkel", words[0], "trash"] if i % 4 == 0 else ["trash can"] if i % 4 == 1 else
+            ["gronkel"] if i % 40 == 2 else [])]), int(i % 4 == 0)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    learned = toxicity.learn(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"))
+    assert learned.strength("you gronkel") > 2 and learned.strength("such trash") > 2
+    assert learned.strength("a trash can") == 0
+
+
 def test_text_probabilities_equal_plain_counts(docs, texts, nothing, monkeypatch):
     monkeypatch.setattr(language_model, "FREQUENT", 50)
     monkeypatch.setattr(language_model, "VOCABULARY", 20)
