@@ -3,9 +3,10 @@
 The segmentation is the unigram one: of all ways to split a text into pieces, the
 one with the largest sum of log scores, found by the Viterbi algorithm over a
 double-array trie of the pieces. Characters that no piece covers become one piece
-per byte. A space is part of the piece that follows it, written there with a marker;
-texts start with one such space more. No piece crosses a space, so each
-distinct word is segmented once and then looked up.
+per byte. A space is part of the piece that follows it, written there with a marker,
+and runs of spaces have pieces of their own; texts start with one such space more. No
+piece goes on from a word into white space, so each distinct word, with the white space
+before it, is segmented once and then looked up.
 """
 
 from __future__ import annotations
@@ -48,15 +49,6 @@ class Vocabulary:
         length[self.bytes_from:self.bytes_from + 256] = 1
         return np.frombuffer(b"".join(self.keys) + bytes(range(256)), np.uint8), start, length
 
-    @functools.cached_property
-    def single(self) -> np.ndarray:
-        """The id of each byte on its own: its piece, or else its byte piece."""
-        ids = self.bytes_from + np.arange(256, dtype=np.int32)
-        for key, own in zip(self.keys, self.ids):
-            if len(key) == 1:
-                ids[key[0]] = own
-        return ids
-
 
 def make_vocabulary(pieces: list[str], scores: list[float], ids: list[int], bytes_from: int) -> Vocabulary:
     keys = [p.replace(_MARKER, " ").encode() for p in pieces]
@@ -67,15 +59,15 @@ def read_vocabulary(model: str) -> Vocabulary:
     """The vocabulary of a sentencepiece model file with byte pieces.
 
     Files of merged pairs score a piece by its rank, not by its frequency. Such
-    ranks are turned into log probabilities by Zipf's law. Pieces of several
-    markers are left out: every space starts a piece of its own.
+    ranks are turned into log probabilities by Zipf's law. Pieces with a marker
+    after other characters are left out: a space after a word starts a new piece.
     """
     import sentencepiece
 
     file = sentencepiece.SentencePieceProcessor(model_file=model)
     normal = [i for i in range(file.get_piece_size())
               if not (file.is_control(i) or file.is_unknown(i) or file.is_byte(i) or file.is_unused(i))
-              and _MARKER not in file.id_to_piece(i)[1:]]
+              and _MARKER not in file.id_to_piece(i).lstrip(_MARKER)]
     scores = np.array([file.get_score(i) for i in normal])
     if (scores == np.round(scores)).all():
         weight = 1 / (1 - scores)
@@ -84,8 +76,8 @@ def read_vocabulary(model: str) -> Vocabulary:
 
 
 def unit_bytes(words: Words, index: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of some words joined, each with a leading space if its first byte
-    range includes one, and the edges between them."""
+    """The bytes of some words joined, each with the white space in its byte range, and
+    the edges between them."""
     length = words.end[index] - words.start[index]
     return words.data[runs(words.start[index], length)], np.concatenate([[0], np.cumsum(length)])
 
@@ -169,17 +161,11 @@ def encode(texts: pa.Array, vocabulary: Vocabulary, cache: WordCache) -> tuple[n
     data = np.insert(data, filled, 32)
     lengths = np.diff(offsets)
     offsets = np.concatenate([[0], np.cumsum(lengths + (lengths > 0))])
-    start, end = plain.start + shift[plain.start], plain.end + shift[plain.end - 1]
-    # A word takes in the space right before it; other white space stands alone.
-    start = start - (data[start - 1] == 32) * (start > 0)
-    alone = np.ones(len(data), bool)
-    alone[runs(start, end - start)] = False
-    alone = np.flatnonzero(alone)
-    ids, counts = cache(Words(data, offsets, start, end, plain.first))
-    lone = vocabulary.single[data[alone]]
-    where = np.concatenate([np.repeat(start, counts), alone])
-    order = np.argsort(where, kind="stable")
-    return np.concatenate([ids, lone]).astype(np.int32)[order], np.searchsorted(where[order], offsets)
+    # A word takes in all white space before it; what ends a text stands alone.
+    cuts = np.unique(np.concatenate([offsets, plain.end + shift[plain.end - 1]]))
+    first = np.searchsorted(cuts[:-1], offsets)
+    ids, counts = cache(Words(data, offsets, cuts[:-1], cuts[1:], first))
+    return ids.astype(np.int32), np.concatenate([[0], np.cumsum(counts)])[first]
 
 
 def decode(ids: np.ndarray, edges: np.ndarray, vocabulary: Vocabulary) -> list[bytes]:

@@ -167,6 +167,36 @@ def test_pieces_give_back_the_text_and_the_best_score(docs, texts, nothing):
         assert pieces.decode(ids, edges, vocabulary) == [text.encode()]
 
 
+def test_runs_of_spaces_get_the_best_pieces():
+    names, scores = ["▁", "▁▁", "▁▁▁▁", "▁a", "a", "▁▁a", "b"], [-3.0, -3.5, -4.0, -3.2, -4.0, -9.0, -3.0]
+    vocabulary = pieces.make_vocabulary(names, scores, list(range(len(names))), 100)
+    cache = pieces.WordCache(lambda words, index: pieces.segment(words, index, vocabulary))
+
+    def best(text):
+        reach = [0.0] + [-math.inf] * len(text)
+        for i, letter in enumerate(text):
+            for name, score in [*zip(names, scores), *([] if letter in names else [(letter, min(scores) - 10)])]:
+                if text.startswith(name, i):
+                    reach[i + len(name)] = max(reach[i + len(name)], reach[i] + score)
+        return reach[-1]
+
+    texts = ["a    b", "        a\n    ab  ", "   ", "", "\n\t  a", " a     a \n", "b"]
+    ids, edges = pieces.encode(pa.array(texts), vocabulary, cache)
+    assert pieces.decode(ids, edges, vocabulary) == [t.encode() for t in texts]
+    for text, low, high in zip(texts, edges[:-1], edges[1:]):
+        score = sum(scores[i] if i < 100 else min(scores) - 10 for i in ids[low:high])
+        assert score == pytest.approx(best("▁" * bool(text) + text.replace(" ", "▁"))), text
+
+
+def test_indentation_is_one_piece():
+    import os
+
+    vocabulary = pieces.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    cache = pieces.WordCache(lambda words, index: pieces.segment(words, index, vocabulary))
+    ids, edges = pieces.encode(pa.array(["a\n" + " " * 16 + "\n"]), vocabulary, cache)
+    assert len(ids) == 4 and pieces.decode(ids, edges, vocabulary) == [b"a\n" + b" " * 16 + b"\n"]
+
+
 def test_token_counts_equal_longest_match():
     keys = [b" ", b" a", b"a", b"ab", b"abc", b"b", b"bcd", b"c", b" abcx"]
     counter = token_counts.make_counter(keys)
