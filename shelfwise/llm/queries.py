@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm import (contamination, language_model, main_text, outliers, pieces, secrets, shingle_join,
-                           token_counts, toxicity)
+                           token_counts, toxicity, vector_links)
 from shelfwise.llm import token_files as tokens
 from shelfwise.sources.tables import table_path
 
@@ -69,3 +69,8 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The article of every web page."""
     return main_text.main_texts(_read(spark, folder, "pages"))
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and components of vectors whose cosine is 0.98 or more."""
+    return vector_links.near_duplicates(_read(spark, folder, "embeddings"))
