@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import (contamination, language_model, main_text, outliers, pieces, secrets, shingle_join,
-                           token_counts, toxicity, vector_links)
+from shelfwise.llm import (contamination, language_model, main_text, outliers, phrases, pieces, resampling, secrets,
+                           shingle_join, token_counts, toxicity, vector_links)
 from shelfwise.llm import token_files as tokens
 from shelfwise.sources.tables import table_path
 
@@ -74,3 +74,13 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Links and components of vectors whose cosine is 0.98 or more."""
     return vector_links.near_duplicates(_read(spark, folder, "embeddings"))
+
+
+def fixed_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return phrases.collocations(_read(spark, folder, "documents"))
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents, drawn by likeness to the benchmark texts."""
+    return resampling.resampled(_read(spark, folder, "documents"), _read(spark, folder, "benchmark"))

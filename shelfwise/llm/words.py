@@ -85,13 +85,14 @@ def text_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def split_words(texts: pa.Array, lower: bool = False) -> Words:
-    """The words of every row, with A-Z as a-z if ``lower``."""
+def split_words(texts: pa.Array, lower: bool = False, between: np.ndarray = _SPACE) -> Words:
+    """The words of every row, with A-Z as a-z if ``lower``. ``between`` marks the
+    single-byte characters that separate words."""
     data, offsets = text_buffer(texts)
     if lower:
         data = _LOWER[data]
     inside = np.zeros(len(data) + 2, bool)
-    np.logical_not(_SPACE[data], out=inside[1:-1])
+    np.logical_not(between[data], out=inside[1:-1])
     cut = np.zeros(len(data) + 1, bool)
     cut[offsets] = True
     starts = np.flatnonzero(inside[1:] & (~inside[:-1] | cut))
