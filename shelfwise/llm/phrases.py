@@ -1,12 +1,13 @@
 """Fixed phrases of a corpus, found by mining shards first (the SON scheme).
 
 A phrase that occurs often enough in the whole corpus occurs often enough, for its size,
-in at least one of any shards. So the documents of each language are dealt into a fixed
-number of shards, and each shard is mined completely at a support lowered in proportion to
-its share of the text: first words and pairs, then longer phrases whose pairs are all
+in at least one of any shards. So the documents are dealt into a fixed number of shards,
+and each shard is mined completely at a support lowered in proportion to its share of the
+text: first words and pairs, then longer phrases whose pairs are all
 frequent in some shard. The union of what the shards found is kept as a table of bits of
-fixed size. A last pass counts everything that the table admits over the whole corpus, so a
-bit set by chance costs a count but never a result.
+fixed size. The next pass counts everything that the table admits over the whole corpus, so
+a bit set by chance costs a count but never a result. Until then phrases are hashes; each one
+that remains is read from one of its documents.
 
 A shard is no task: its counts are added up by as many tasks as they need.
 """
@@ -17,18 +18,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.llm.tables import if_small, saved
 from shelfwise.llm.words import Words, mix, shingle_hashes, slices, split_words
 
-# Shards for each language, a power of two.
-SHARDS = 8
-# Bits of the table of frequent phrases.
+# A power of two. More shards mean a lower support in each and more candidates.
+SHARDS = 2
+# The table of frequent phrases has 2**_BITS bits; each phrase sets those that two parts of
+# its key name, from these positions on.
 _BITS = 27
+_PARTS = 64 - _BITS, 63 - 2 * _BITS
 # Different phrases that a task holds before it hands its counts on.
-_HELD = 1 << 22
+_HELD = 1 << 20
 
 _BREAK = np.zeros(256, bool)
 _BREAK[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
@@ -55,37 +59,40 @@ def _runs(batch: pa.RecordBatch, longest: int) -> tuple[Words, np.ndarray, dict[
 
 
 def _admitted(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """Whether each key's bit is set."""
-    place = keys >> np.uint64(64 - _BITS)
-    return (bits[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)
+    """Whether each key's bits are set."""
+    found = np.ones(len(keys), bool)
+    for part in _PARTS:
+        place = keys >> np.uint64(part) & np.uint64((1 << _BITS) - 1)
+        found &= (bits[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)
+    return found
 
 
-def _added(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Distinct keys with the sum of the first values and any one of the others."""
+def _added(keys: np.ndarray, counts: np.ndarray, *homes: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Distinct keys, sorted, with the sums of their counts and their smallest homes."""
     order = np.argsort(keys)
     keys = keys[order]
-    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else order
-    total = np.add.reduceat(values[0][order], first) if len(keys) else values[0]
-    return keys[first], total, *(v[order][first] for v in values[1:])
+    first = np.flatnonzero(np.diff(keys, prepend=keys[:1] + np.uint64(1)))
+    if not len(keys):
+        return keys, counts, *homes
+    return keys[first], np.add.reduceat(counts[order], first), *(np.minimum.reduceat(h[order], first) for h in homes)
 
 
-def _frequent(docs: DataFrame, sizes: tuple[int, ...], pairs: np.ndarray | None) -> np.ndarray:
-    """The table of bits of all runs of these sizes that are frequent in some shard.
-    With ``pairs``, only runs all of whose pairs are in that table are looked at."""
+def _frequent(docs: DataFrame, needed: list[int], sizes: tuple[int, ...], pairs: np.ndarray | None) -> np.ndarray:
+    """The table of bits of all runs of these sizes that occur in some shard as often as
+    ``needed`` there. With ``pairs``, only runs all of whose pairs are in that table are looked at."""
     known = docs.sparkSession.sparkContext.broadcast(pairs)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, n = [], 0
-        empty = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        held = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))]
 
-        def batch_of(keys: np.ndarray, total: np.ndarray, needed: np.ndarray) -> Iterator[pa.RecordBatch]:
-            table = pa.table({"key": keys.view(np.int64), "n": total, "needed": needed})
-            yield from table.to_batches(max_chunksize=1 << 17)
+        def added() -> Iterator[pa.RecordBatch]:
+            keys, n = _added(*map(np.concatenate, zip(*held)))
+            yield from pa.table({"key": keys.view(np.int64), "n": n}).to_batches(max_chunksize=1 << 17)
+            del held[1:]
 
-        for batch in slices(batches):
+        for batch in slices(batches, most_bytes=1 << 20):
             _, row, found = _runs(batch, max(sizes))
             shard = batch.column("shard").to_numpy(zero_copy_only=False).astype(np.uint64)[row]
-            needed = batch.column("needed").to_numpy(zero_copy_only=False)[row]
             if known.value is not None:
                 start, keys = found[2]
                 good = np.zeros(len(row) + max(sizes), bool)
@@ -95,69 +102,82 @@ def _frequent(docs: DataFrame, sizes: tuple[int, ...], pairs: np.ndarray | None)
                 if known.value is not None:
                     fit = np.logical_and.reduce([good[start + i] for i in range(size - 1)])
                     start, keys = start[fit], keys[fit]
-                held.append(_added(keys + shard[start], np.ones(len(start), np.int64), needed[start]))
-                n += len(held[-1][0])
-            if n > _HELD:
-                held = [_added(*map(np.concatenate, zip(*held)))]
-                n = len(held[0][0])
-                if n > _HELD // 2:
-                    yield from batch_of(*held.pop())
-                    n = 0
-        yield from batch_of(*_added(*map(np.concatenate, zip(empty, *held))))
-
-    place = F.shiftrightunsigned("key", 64 - _BITS)
-    found = docs.mapInArrow(count, "key long, n long, needed long").groupBy("key") \
-        .agg(F.sum("n").alias("n"), F.max("needed").alias("needed")).filter("n >= needed") \
-        .groupBy(F.shiftright(place, 6).alias("word")).agg(F.expr(f"bit_or(shiftleft(1L, cast(shiftrightunsigned(key, {64 - _BITS}) & 63 as int)))").alias("bits"))
+                held.append((keys + shard[start], np.ones(len(start), np.int64)))
+            if sum(len(keys) for keys, _ in held) > _HELD:
+                yield from added()
+        yield from added()
+
+    places = F.array(*(F.shiftrightunsigned("key", part).bitwiseAND((1 << _BITS) - 1) for part in _PARTS))
+    least = F.element_at(F.array(*map(F.lit, needed)), (F.col("key").bitwiseAND(SHARDS - 1) + 1).cast("int"))
+    found = docs.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).filter(F.col("n") >= least) \
+        .select(F.explode(places).alias("place")).groupBy(F.shiftright("place", 6).alias("word")) \
+        .agg(F.expr("bit_or(shiftleft(1L, cast(place & 63 as int)))").alias("bits"))
     table = found.toArrow()
     bits = np.zeros(1 << _BITS - 6, np.uint64)
     bits[table["word"].to_numpy()] = table["bits"].to_numpy().view(np.uint64)
     return bits
 
 
-def _counted(docs: DataFrame, bits: np.ndarray, longest: int) -> DataFrame:
-    """How often every admitted run of up to ``longest`` words occurs in each language, and
-    under the phrase null, how many words the language has."""
+def _counted(docs: DataFrame, bits: np.ndarray, longest: int, support: int) -> DataFrame:
+    """key, n and home of every admitted run of up to ``longest`` words that occurs at least
+    ``support`` times; home is one of the texts that hold it. Under the home -1 and the
+    language's salt as key, how many words a language has."""
     known = docs.sparkSession.sparkContext.broadcast(bits)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals: dict[int, int] = {}
-        names: dict[int, tuple[str, str]] = {}
-        words_of: dict[str, int] = {}
-
-        def batch_of() -> pa.RecordBatch:
-            named = [names[key] for key in totals]
-            return pa.RecordBatch.from_pydict({
-                "lang": [lang for lang, _ in named] + list(words_of),
-                "phrase": pa.array([phrase for _, phrase in named] + [None] * len(words_of), pa.string()),
-                "n": pa.array([*totals.values(), *words_of.values()], pa.int64())})
-
-        for batch in slices(batches):
+        held = [(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))]
+
+        def added() -> Iterator[pa.RecordBatch]:
+            keys, n, home = _added(*map(np.concatenate, zip(*held)))
+            yield from pa.table({"key": keys.view(np.int64), "n": n, "home": home}).to_batches(max_chunksize=1 << 17)
+            del held[1:]
+
+        for batch in slices(batches, most_bytes=1 << 20):
             words, row, found = _runs(batch, longest)
+            salt = batch.column("salt").to_numpy(zero_copy_only=False).view(np.uint64)
+            home = batch.column("home").to_numpy(zero_copy_only=False)[row]
+            held.append(_added(salt, np.diff(words.first), np.full(len(salt), -1)))
+            for start, keys in found.values():
+                fit = _admitted(known.value, keys)
+                held.append(_added(keys[fit], np.ones(fit.sum(), np.int64), home[start[fit]]))
+            if sum(len(part[0]) for part in held) > 2 * _HELD:
+                held[1:] = [_added(*map(np.concatenate, zip(*held)))]
+                if len(held[1][0]) > _HELD:
+                    yield from added()
+        yield from added()
+
+    return docs.select("text", "salt", "home").mapInArrow(count, "key long, n long, home long") \
+        .groupBy("key").agg(F.sum("n").alias("n"), F.min("home").alias("home")).filter(f"n >= {support} or home = -1")
+
+
+def _named(docs: DataFrame, counts: DataFrame, longest: int) -> DataFrame:
+    """lang, phrase and n of all counted runs, each read from its home."""
+    wanted = saved(counts.filter("home >= 0").groupBy("home").agg(F.collect_list("key").alias("keys")), "phrase-homes")
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, most_bytes=1 << 20):
+            words, row, found = _runs(batch, longest)
+            keys_here = np.unique(pc.list_flatten(batch.column("keys")).to_numpy(zero_copy_only=False)).view(np.uint64)
             langs = batch.column("lang").to_pylist()
-            for lang, n in zip(langs, np.diff(words.first).tolist()):
-                words_of[lang] = words_of.get(lang, 0) + n
             for size, (start, keys) in found.items():
-                fit = _admitted(known.value, keys)
-                keys, n, start = _added(keys[fit], np.ones(fit.sum(), np.int64), start[fit])
-                for key, times, i in zip(keys.tolist(), n.tolist(), start.tolist()):
-                    if key not in totals:
-                        totals[key] = 0
-                        names[key] = langs[row[i]], " ".join(map(words.text, range(i, i + size)))
-                    totals[key] += times
-            if len(totals) > _HELD // 8:
-                yield batch_of()
-                totals, names, words_of = {}, {}, {}
-        yield batch_of()
+                fit = np.isin(keys, keys_here)
+                keys, first = np.unique(keys[fit], return_index=True)
+                start = start[fit][first].tolist()
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(keys.view(np.int64)), pa.array([langs[row[i]] for i in start], pa.string()),
+                    pa.array([" ".join(map(words.text, range(i, i + size))) for i in start], pa.string())],
+                    names=["key", "lang", "phrase"])
 
-    return docs.select("text", "lang", "salt").mapInArrow(count, "lang string, phrase string, n long") \
-        .groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    homes = docs.join(if_small(wanted, 200_000), "home").select("text", "lang", "salt", "keys")
+    names = homes.mapInArrow(read, "key long, lang string, phrase string").groupBy("key").agg(
+        F.min("lang").alias("lang"), F.min("phrase").alias("phrase"))
+    return counts.join(names, "key").select("lang", "phrase", "n")
 
 
 def _scored(counts: DataFrame, percent: int) -> DataFrame:
     """Every phrase of two or more words that isn't mostly part of one longer phrase, with
     the cut that makes its words look least bound to each other."""
-    words = counts.filter("phrase is not null").withColumn("words", F.split("phrase", " "))
+    words = counts.withColumn("words", F.split("phrase", " "))
     several = words.filter("size(words) > 1")
     cuts = several.select("lang", "phrase", F.col("n").alias("a"), "words", F.explode(F.expr("sequence(1, size(words) - 1)")).alias("k")) \
         .withColumn("head", F.expr("array_join(slice(words, 1, k), ' ')")) \
@@ -190,26 +210,26 @@ def collocations(docs: DataFrame, support: int = 30, longest: int = 4, top: int
     phrases by score, count and text are returned.
 
     Rows without a language count as ``und``; null and empty texts have no words; repeated
-    rows count each time. An empty table gives an empty result. Within a task, phrases are
-    told apart by hashes of 61 bits.
+    rows count each time. An empty table gives an empty result. Phrases are told apart by
+    hashes of 63 bits.
     """
-    docs = docs.select("text", F.coalesce("lang", F.lit("und")).alias("lang"),
-                       F.pmod(F.xxhash64("doc_id"), F.lit(SHARDS)).alias("shard")).withColumn("salt", F.xxhash64("lang"))
-    sizes = saved(docs.filter("text <> ''").groupBy("lang", "shard").agg(F.sum(F.octet_length("text")).alias("bytes")), "shard-sizes")
-    whole = sizes.groupBy("lang").agg(F.sum("bytes").alias("all"))
-    needed = sizes.join(whole, "lang").select("lang", "shard", F.expr(
-        f"cast(ceil(cast({support} as decimal(10)) * bytes / all) as long)").alias("needed"))
-    sharded = docs.join(if_small(saved(needed, "shard-support")), ["lang", "shard"]) \
-        .filter("text <> ''").select("text", "salt", "shard", "needed")
-    short = _frequent(sharded, (1, 2), None)
-    long = _frequent(sharded, tuple(range(3, longest + 1)), short) if longest > 2 else short
-    counts = saved(_counted(docs, short | long, longest).filter(f"n >= {support} or phrase is null"), "phrase-counts")
-    scored = saved(_scored(counts, percent), "phrase-scores")
+    docs = docs.filter("text <> ''").select(
+        "text", F.coalesce("lang", F.lit("und")).alias("lang"),
+        F.pmod(F.xxhash64("doc_id"), F.lit(SHARDS)).alias("shard")).withColumns(
+            {"salt": F.xxhash64("lang"), "home": F.shiftrightunsigned(F.xxhash64("text", "lang"), 1)})
+    sizes = dict(docs.groupBy("shard").agg(F.sum(F.octet_length("text"))).collect())
+    needed = [-(-support * sizes.get(i, 0) // max(sum(sizes.values()), 1)) for i in range(SHARDS)]
+    sharded = docs.select("text", "salt", "shard")
+    short = _frequent(sharded, needed, (1, 2), None)
+    long = _frequent(sharded, needed, tuple(range(3, longest + 1)), short) if longest > 2 else short
+    counts = saved(_counted(docs, short | long, longest, support), "phrase-counts")
+    scored = saved(_scored(saved(_named(docs, counts, longest), "phrases"), percent), "phrase-scores")
     best = [F.desc("score"), F.desc("a"), F.col("phrase")]
     # The best of parts of each language first, so that no task sorts a whole one.
     parts = Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(64))).orderBy(*best)
     few = scored.withColumn("rank", F.row_number().over(parts)).filter(F.col("rank") <= top)
     ranked = few.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*best)).cast("long"))
-    words = counts.filter("phrase is null").select("lang", "n")
+    words = docs.select("lang", "salt").distinct().join(
+        counts.filter("home = -1").select(F.col("key").alias("salt"), "n"), "salt").select("lang", "n")
     return ranked.filter(F.col("rank") <= top).join(F.broadcast(words), "lang") \
         .select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
