@@ -93,11 +93,12 @@ def audit_loans(before: DataFrame, after: DataFrame, actor: str, now: dt.datetim
             .unionByName(diff_updates(before, after, "loans", LOAN_UPDATE, actor, now)))
 
 
-def with_audit_ids(rows: DataFrame, existing: DataFrame, bucket_width: int = 1 << 20) -> DataFrame:
+def with_audit_ids(rows: DataFrame, existing: DataFrame, bucket_width: int = 1 << 20,
+                   order: str = "row_id") -> DataFrame:
     """Number new audit rows after the existing log's largest id, ordered by
-    row id, then table, operation and images (repeatable on rerun)."""
+    ``order``, then table, operation and images (repeatable on rerun)."""
     top = existing.select(F.coalesce(F.max("id"), F.lit(0)).cast("bigint")).scalar()
-    keyed = rows.withColumn("_o", F.coalesce("row_id", F.lit(-1)))
+    keyed = rows.withColumn("_o", F.coalesce(order, F.lit(-1)))
     ranked = global_rank(keyed, "_o", "_r", bucket_width,
                          tiebreak=["table_name", "operation", "old_values", "new_values"])
     return ranked.withColumn("id", top + F.col("_r")).drop("_o", "_r")

@@ -68,9 +68,9 @@ def resolve_references(books_cmds: DataFrame, authors: DataFrame, categories: Da
     return d.withColumn("error", err)
 
 
-def insert_books(books: DataFrame, authors: DataFrame, categories: DataFrame,
-                 cmds: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(outcomes, new book rows) for parsed new-book commands."""
+def judged_books(authors: DataFrame, categories: DataFrame, cmds: DataFrame) -> DataFrame:
+    """New-book commands with clean ISBN, references and the outcome that their own fields
+    lead to, null if none."""
     d = cmds.withColumn("isbn_clean", clean_isbn("isbn"))
     d = resolve_references(d, authors, categories)
     invalid = (is_blank("title") | (F.char_length("title") > 255)
@@ -79,14 +79,11 @@ def insert_books(books: DataFrame, authors: DataFrame, categories: DataFrame,
                | ~F.coalesce(F.col("copies_total"), F.lit(0)).between(1, 100000)
                | ~F.coalesce(F.col("price"), F.lit(0)).between(0, MAX_PRICE)
                | (F.char_length(F.coalesce("language", F.lit(""))) > 50))
-    d = d.withColumn("outcome", first_outcome((invalid, "invalid"), (F.col("error").isNotNull(), "not_found"))).checkpoint()
-    cands = d.filter(F.col("outcome").isNull())
-    taken = books.select(clean_isbn("isbn").alias("_k"))
-    won = first_per_key(cands, F.col("isbn_clean"), taken)
-    settled = won.withColumn("outcome", F.when(F.col("_wins"), F.lit("ok")).otherwise(F.lit("conflict"))).checkpoint()
-    outcomes = d.filter(F.col("outcome").isNotNull()).select("seq", "outcome").unionByName(
-        settled.select("seq", "outcome"))
-    ok = settled.filter(F.col("outcome") == "ok")
+    return d.withColumn("outcome", first_outcome((invalid, "invalid"), (F.col("error").isNotNull(), "not_found")))
+
+
+def book_rows(ok: DataFrame, books: DataFrame) -> DataFrame:
+    """New rows of the books table for accepted, judged commands."""
     keys = assign_keys(ok.select("seq"), books, "books")
     new = ok.join(keys, "seq").select(
         "id", "uuid", "title", F.col("isbn_clean").alias("isbn"), "author_id",
@@ -96,14 +93,25 @@ def insert_books(books: DataFrame, authors: DataFrame, categories: DataFrame,
         F.when(is_blank("language"), F.lit(DEFAULT_LANGUAGE)).otherwise(F.col("language")).alias("language"),
         F.col("received_at").alias("created_at"), F.col("received_at").alias("updated_at"),
         F.lit(None).cast("timestamp").alias("deleted_at"))
-    return outcomes, new.select(BOOKS.fieldNames())
+    return new.select(BOOKS.fieldNames())
 
 
-def insert_members(members: DataFrame, cmds: DataFrame,
-                   self_signup: bool = False) -> tuple[DataFrame, DataFrame]:
-    """(outcomes, new member rows): valid unique email, names required, a
-    known role (blank means member); accounts start active. A self sign-up
-    always creates a plain member, whatever role the body names."""
+def insert_books(books: DataFrame, authors: DataFrame, categories: DataFrame,
+                 cmds: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(outcomes, new book rows) for parsed new-book commands."""
+    d = judged_books(authors, categories, cmds).checkpoint()
+    cands = d.filter(F.col("outcome").isNull())
+    taken = books.select(clean_isbn("isbn").alias("_k"))
+    won = first_per_key(cands, F.col("isbn_clean"), taken)
+    settled = won.withColumn("outcome", F.when(F.col("_wins"), F.lit("ok")).otherwise(F.lit("conflict"))).checkpoint()
+    outcomes = d.filter(F.col("outcome").isNotNull()).select("seq", "outcome").unionByName(
+        settled.select("seq", "outcome"))
+    return outcomes, book_rows(settled.filter(F.col("outcome") == "ok"), books)
+
+
+def judged_members(cmds: DataFrame, self_signup: bool = False) -> DataFrame:
+    """New-member commands with clean email and role and the outcome that their own fields
+    lead to, null if none."""
     role = F.when(is_blank("role"), F.lit("member")).otherwise(F.col("role"))
     if self_signup:
         role = F.lit("member")
@@ -111,57 +119,87 @@ def insert_members(members: DataFrame, cmds: DataFrame,
     invalid = (~is_email("email") | is_blank("last_name") | (F.char_length("last_name") > 100)
                | is_blank("first_name") | (F.char_length("first_name") > 100)
                | ~F.col("role").isin(*ROLES))
-    d = d.withColumn("outcome", first_outcome((invalid, "invalid"))).checkpoint()
-    cands = d.filter(F.col("outcome").isNull())
-    won = first_per_key(cands, collated(F.col("email")), members.select(collated("email").alias("_k")))
-    settled = won.withColumn("outcome", F.when(F.col("_wins"), F.lit("ok")).otherwise(F.lit("conflict"))).checkpoint()
-    outcomes = d.filter(F.col("outcome").isNotNull()).select("seq", "outcome").unionByName(
-        settled.select("seq", "outcome"))
-    ok = settled.filter(F.col("outcome") == "ok")
+    return d.withColumn("outcome", first_outcome((invalid, "invalid")))
+
+
+def member_rows(ok: DataFrame, members: DataFrame) -> DataFrame:
+    """New rows of the members table for accepted, judged commands."""
     keys = assign_keys(ok.select("seq"), members, "members")
     new = ok.join(keys, "seq").select(
         "id", "uuid", "email", F.coalesce("password_hash", F.lit("")).alias("password_hash"),
         "last_name", "first_name", "role",
         F.lit(True).alias("active"), F.col("received_at").alias("created_at"),
         F.col("received_at").alias("updated_at"), F.lit(None).cast("timestamp").alias("deleted_at"))
-    return outcomes, new.select(MEMBERS.fieldNames())
+    return new.select(MEMBERS.fieldNames())
 
 
-def insert_authors(authors: DataFrame, cmds: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(outcomes, new author rows); duplicate names are allowed."""
+def insert_members(members: DataFrame, cmds: DataFrame,
+                   self_signup: bool = False) -> tuple[DataFrame, DataFrame]:
+    """(outcomes, new member rows): valid unique email, names required, a
+    known role (blank means member); accounts start active. A self sign-up
+    always creates a plain member, whatever role the body names."""
+    d = judged_members(cmds, self_signup).checkpoint()
+    cands = d.filter(F.col("outcome").isNull())
+    won = first_per_key(cands, collated(F.col("email")), members.select(collated("email").alias("_k")))
+    settled = won.withColumn("outcome", F.when(F.col("_wins"), F.lit("ok")).otherwise(F.lit("conflict"))).checkpoint()
+    outcomes = d.filter(F.col("outcome").isNotNull()).select("seq", "outcome").unionByName(
+        settled.select("seq", "outcome"))
+    return outcomes, member_rows(settled.filter(F.col("outcome") == "ok"), members)
+
+
+def judged_authors(cmds: DataFrame) -> DataFrame:
+    """New-author commands with the outcome that their own fields lead to, null if none."""
     bd = F.col("birth_date")
     invalid = (is_blank("last_name") | (F.char_length("last_name") > 100)
                | (F.char_length(F.coalesce("first_name", F.lit(""))) > 100)
                | (F.char_length(F.coalesce("nationality", F.lit(""))) > 100)
                | (bd.isNotNull() & (bd != F.lit("")) & ~is_iso_date(bd)))
-    d = cmds.withColumn("outcome", F.coalesce(first_outcome((invalid, "invalid")), F.lit("ok"))).checkpoint()
-    ok = d.filter(F.col("outcome") == "ok")
+    return cmds.withColumn("outcome", first_outcome((invalid, "invalid")))
+
+
+def author_rows(ok: DataFrame, authors: DataFrame) -> DataFrame:
+    """New rows of the authors table for accepted, judged commands."""
+    bd = F.col("birth_date")
     keys = assign_keys(ok.select("seq"), authors, "authors")
     new = ok.join(keys, "seq").select(
         "id", "uuid", "last_name", F.coalesce("first_name", F.lit("")).alias("first_name"),
         F.coalesce("nationality", F.lit("")).alias("nationality"),
         F.when(bd == "", F.lit(None).cast("date")).otherwise(F.try_to_date(bd, "yyyy-MM-dd")).alias("birth_date"),
         "biography", F.col("received_at").alias("created_at"), F.col("received_at").alias("updated_at"))
-    return d.select("seq", "outcome"), new.select(AUTHORS.fieldNames())
+    return new.select(AUTHORS.fieldNames())
 
 
-def insert_categories(categories: DataFrame, cmds: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(outcomes, new category rows): unique trimmed name (store collation)."""
+def insert_authors(authors: DataFrame, cmds: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(outcomes, new author rows); duplicate names are allowed."""
+    d = judged_authors(cmds).withColumn("outcome", F.coalesce("outcome", F.lit("ok"))).checkpoint()
+    return d.select("seq", "outcome"), author_rows(d.filter(F.col("outcome") == "ok"), authors)
+
+
+def judged_categories(cmds: DataFrame) -> DataFrame:
+    """New-category commands, trimmed, with the outcome that their own fields lead to, null
+    if none."""
     d = cmds.withColumn("name", trim_space("name")).withColumn(
         "description", F.coalesce(trim_space("description"), F.lit("")))
     invalid = is_blank("name") | (F.char_length("name") > 100) | (F.char_length("description") > 500)
-    d = d.withColumn("outcome", first_outcome((invalid, "invalid"))).checkpoint()
+    return d.withColumn("outcome", first_outcome((invalid, "invalid")))
+
+
+def category_rows(ok: DataFrame, categories: DataFrame) -> DataFrame:
+    """New rows of the categories table for accepted, judged commands."""
+    keys = assign_keys(ok.select("seq"), categories, "categories")
+    return ok.join(keys, "seq").select("id", "uuid", "name", "description", F.col("received_at").alias("created_at"),
+                                       F.col("received_at").alias("updated_at")).select(CATEGORIES.fieldNames())
+
+
+def insert_categories(categories: DataFrame, cmds: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(outcomes, new category rows): unique trimmed name (store collation)."""
+    d = judged_categories(cmds).checkpoint()
     cands = d.filter(F.col("outcome").isNull())
     won = first_per_key(cands, collated(F.col("name")), categories.select(collated("name").alias("_k")))
     settled = won.withColumn("outcome", F.when(F.col("_wins"), F.lit("ok")).otherwise(F.lit("conflict"))).checkpoint()
     outcomes = d.filter(F.col("outcome").isNotNull()).select("seq", "outcome").unionByName(
         settled.select("seq", "outcome"))
-    ok = settled.filter(F.col("outcome") == "ok")
-    keys = assign_keys(ok.select("seq"), categories, "categories")
-    new = ok.join(keys, "seq").select("id", "uuid", "name", "description",
-                                      F.col("received_at").alias("created_at"),
-                                      F.col("received_at").alias("updated_at"))
-    return outcomes, new.select(CATEGORIES.fieldNames())
+    return outcomes, category_rows(settled.filter(F.col("outcome") == "ok"), categories)
 
 
 def _target_index(table: DataFrame, live_only: bool, cmds: DataFrame) -> DataFrame:

@@ -1,26 +1,19 @@
 """Full (PUT) and partial (PATCH) updates of catalogue and member rows.
 
-Per command, first matching outcome: not_found (target unknown, or a
-tombstoned book or member), invalid (field rules; a PATCH checks only the
-fields it supplies), not_found (unknown author or category reference),
-conflict (an ISBN or category name another row holds or an earlier accepted
-command claims for another row; a total below the copies lent out), else
-ok. Accepted commands apply in ``seq`` order: each field ends with the value
-of the latest accepted command that supplies it (a PUT supplies every
-editable field, '' or 0 when omitted; a PATCH only its non-null fields).
+Commands are first judged by themselves: a PUT supplies every editable field, '' or 0 when
+omitted, a PATCH only its non-null ones, and only supplied fields are checked. Which of them
+are accepted is settled with all other write commands (``writes``). Accepted commands apply
+in ``seq`` order: each field ends with the value of the latest one that supplies it.
 That is one ``max_by`` aggregate per target row, then one join.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.checks import clean_isbn
-from shelfwise.functions.text import collated, trim_space
-from shelfwise.operators import audit as A
+from shelfwise.functions.text import trim_space
 from shelfwise.operators.catalog import MAX_PRICE, first_outcome
 from shelfwise.operators.lookups import match_uuids
 from shelfwise.operators.validation import first_errors, rules_for
@@ -55,28 +48,10 @@ def _resolve_id(d: DataFrame, table: DataFrame, uuid_col: str, out: str) -> Data
     return d.join(idx, F.lower(F.col(uuid_col)) == F.col(f"_{out}_u"), "left").drop(f"_{out}_u")
 
 
-def _claims(d: DataFrame, value: Column, existing: DataFrame, name: str) -> DataFrame:
-    """Flag ``_c_<name>`` when the command's value is held by another row of
-    ``existing`` (columns _v, _id) or claimed first by a command for another row."""
-    d = d.withColumn("_v", value)
-    # holders of each requested value, bounded: another row holds it unless the
-    # smallest and largest holder are both the target itself
-    held = (existing.join(d.select("_v"), "_v", "left_semi").groupBy("_v")
-            .agg(F.min("_id").alias("_hmin"), F.max("_id").alias("_hmax")))
-    cand = d.filter(F.col("_v").isNotNull() & F.col("outcome").isNull())
-    first = cand.groupBy("_v").agg(F.min_by("target_id", "seq").alias("_winner"))
-    d = d.join(held, "_v", "left").join(first, "_v", "left")
-    other_holder = F.col("_hmin").isNotNull() & ((F.col("_hmin") != F.col("target_id"))
-                                                 | (F.col("_hmax") != F.col("target_id")))
-    flag = F.col("_v").isNotNull() & (other_holder | (F.col("_winner") != F.col("target_id")))
-    return d.withColumn(f"_c_{name}", F.coalesce(flag, F.lit(False))).drop("_v", "_hmin", "_hmax", "_winner")
-
-
-def apply_updates(entity: str, table: DataFrame, cmds: DataFrame, refs: dict[str, DataFrame],
-                  actor: str, now: dt.datetime) -> dict[str, DataFrame]:
-    """Apply typed PUT and PATCH commands (seq, received_at, method,
-    target_uuid, fields) to ``table``. ``refs`` holds authors and categories
-    for book references. Returns outcomes, the next table and audit rows."""
+def judged_updates(entity: str, table: DataFrame, cmds: DataFrame, refs: dict[str, DataFrame]) -> DataFrame:
+    """Typed PUT and PATCH commands with the row they name (``target_id``, null if there is no
+    live one), clean values and the outcome that they lead to by themselves, null if none.
+    ``refs`` holds authors and categories for book references."""
     live = table.filter(F.col("deleted_at").isNull()) if entity in TOMBSTONED else table
     d = cmds.withColumns(_put_defaults(entity))
     if entity == "categories":
@@ -98,29 +73,19 @@ def apply_updates(entity: str, table: DataFrame, cmds: DataFrame, refs: dict[str
     invalid = F.col("_nerr") > 0
     if entity == "books":  # the table cannot hold a larger price
         invalid = invalid | F.coalesce(F.col("price") > MAX_PRICE, F.lit(False))
-    d = d.withColumn("outcome", first_outcome((F.col("target_id").isNull(), "not_found"),
-                                              (invalid, "invalid"),
-                                              (ref_missing, "not_found")))
-    conflict = F.lit(False)
+    short = F.lit(False)
     if entity == "books":
-        d = _claims(d, F.col("isbn"), table.select(clean_isbn("isbn").alias("_v"), F.col("id").alias("_id")), "isbn")
-        lent = table.select(F.col("id").alias("target_id"),
-                            (F.col("copies_total") - F.col("copies_available")).alias("_lent"))
+        lent = table.select(F.col("id").alias("target_id"), (F.col("copies_total") - F.col("copies_available")).alias("_lent"))
         d = d.join(lent, "target_id", "left")
-        conflict = F.col("_c_isbn") | (F.col("copies_total").isNotNull() & (F.col("copies_total") < F.col("_lent")))
-    elif entity == "categories":
-        d = _claims(d, collated(F.col("name")),
-                    table.select(collated("name").alias("_v"), F.col("id").alias("_id")), "name")
-        conflict = F.col("_c_name")
-    d = d.withColumn("outcome", F.coalesce(F.col("outcome"), F.when(conflict, F.lit("conflict")), F.lit("ok")))
-    # settled commands feed the outcomes, the next table and the audit: cut lineage once
-    d = d.checkpoint()
-    outcomes = d.select("seq", "outcome")
+        short = F.col("copies_total") < F.col("_lent")
+    return d.withColumn("outcome", first_outcome((invalid, "invalid"), (ref_missing, "not_found"), (short, "conflict")))
+
 
+def updated(entity: str, table: DataFrame, ok: DataFrame) -> DataFrame:
+    """The next table after accepted, judged commands."""
     fields = [f for f in EDITABLE[entity] if f not in ("author_uuid", "category_uuid")]
     if entity == "books":
         fields += ["author_id", "category_id"]
-    ok = d.filter(F.col("outcome") == "ok")
     latest = ok.groupBy("target_id").agg(
         *[F.max_by(F.col(f), F.when(F.col(f).isNotNull(), F.col("seq"))).alias(f"_n_{f}") for f in fields],
         F.max("received_at").alias("_at"))
@@ -144,8 +109,4 @@ def apply_updates(entity: str, table: DataFrame, cmds: DataFrame, refs: dict[str
         changed = diff if changed is None else (changed | diff)
     # an update that changes nothing is ok but leaves updated_at alone
     exprs["updated_at"] = F.when(changed, F.col("_at")).otherwise(F.col("updated_at"))
-    nxt = j.select(*[exprs[c].alias(c) for c in table.columns]).checkpoint()
-    audited = {"books": A.BOOK_UPDATE, "members": A.MEMBER_UPDATE}
-    audit = (A.diff_updates(table, nxt, entity, audited[entity], actor, now)
-             if entity in audited else None)
-    return {"outcomes": outcomes, "next": nxt, "audit": audit}
+    return j.select(*[exprs[c].alias(c) for c in table.columns])

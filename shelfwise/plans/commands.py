@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from shelfwise.config import scratch_path
 from shelfwise.operators import catalog as C
+from shelfwise.operators.audit import with_audit_ids
+from shelfwise.operators.lookups import screen_commands
+from shelfwise.operators.writes import apply_writes
 from shelfwise.plans import NOW
 from shelfwise.sources import commands as Cm
 from shelfwise.sources.store import write_table
@@ -105,6 +108,19 @@ def soft_delete(spark: SparkSession, folder: str, now: dt.datetime = NOW,
     return results[0].unionByName(results[1])
 
 
+def audit_soft_deletes(spark: SparkSession, folder: str, now: dt.datetime = NOW, out: str | None = None) -> DataFrame:
+    """Journal every accepted soft delete of a book or member with the row before and after it;
+    writes the next audit log, returns (seq, table_name, operation, row_id, old_values, new_values)."""
+    t = load_many(spark, folder, *UPDATABLE, "audit_log")
+    deletes = load(spark, folder, "write_requests").filter(
+        (F.col("method") == "DELETE") & F.col("entity").isin("books", "members"))
+    rows = apply_writes(t, Cm.parse_bodies(deletes).checkpoint(), "", now)["audit"]
+    log = t["audit_log"]
+    write_table(log.unionByName(with_audit_ids(rows, log, order="seq").select(log.columns)),
+                out or scratch_path(spark, "soft-delete-audit"), "audit_log")
+    return rows.select("seq", "table_name", "operation", "row_id", "old_values", "new_values")
+
+
 def delete_restrict(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Hard-delete authors and categories no book references; writes the
     next authors and categories, returns outcomes."""
@@ -123,42 +139,36 @@ def delete_restrict(spark: SparkSession, folder: str, out: str | None = None) ->
 UPDATABLE = ("books", "authors", "categories", "members")
 
 
-def _updates(spark: SparkSession, folder: str, methods: tuple[str, ...], now: dt.datetime,
-             out: str | None, name: str) -> DataFrame:
-    from shelfwise.operators.audit import with_audit_ids
-    from shelfwise.operators.updates import apply_updates
-    t = load_many(spark, folder, "books", "authors", "categories", "members", "audit_log")
-    parsed = Cm.parse_bodies(load(spark, folder, "write_requests").filter(
-        F.col("method").isin(*methods) & F.col("entity").isin(*UPDATABLE))).checkpoint()
-    target = out or scratch_path(spark, name)
-    results = [parsed.filter(~F.col("accepted")).select("seq", "entity", F.lit("bad_request").alias("outcome"))]
-    audits = []
-    for entity in UPDATABLE:
-        cmds = Cm.typed(parsed, entity).checkpoint()
-        r = apply_updates(entity, t[entity], cmds, t, "", now)
-        results.append(r["outcomes"].select("seq", F.lit(entity).alias("entity"), "outcome"))
-        write_table(r["next"], target, entity)
-        if r["audit"] is not None:
-            audits.append(r["audit"])
-    new_audit = audits[0].unionByName(audits[1])
+def _apply(spark: SparkSession, folder: str, requests: DataFrame, now: dt.datetime, target: str) -> DataFrame:
+    """Apply write requests, write the next tables, journal and outcomes, and return
+    (seq, entity, method, outcome)."""
+    t = load_many(spark, folder, *UPDATABLE, "audit_log")
+    parsed = Cm.parse_bodies(requests.filter(F.col("entity").isin(*UPDATABLE))).checkpoint()
+    result = apply_writes(t, parsed, "", now)
+    for entity, table in result["tables"].items():
+        write_table(table, target, entity)
     log = t["audit_log"]
-    write_table(log.unionByName(with_audit_ids(new_audit, log).select(log.columns)), target, "audit_log")
-    out_df = results[0]
-    for r in results[1:]:
-        out_df = out_df.unionByName(r)
-    return out_df
+    write_table(log.unionByName(with_audit_ids(result["audit"], log, order="seq").select(log.columns)), target, "audit_log")
+    result["outcomes"].write.parquet(f"{target}/outcomes")
+    outcomes = spark.read.schema("seq long, outcome string").parquet(f"{target}/outcomes")
+    return outcomes.join(requests.select("seq", "entity", "method"), "seq").select("seq", "entity", "method", "outcome")
+
+
+def _updates(spark: SparkSession, folder: str, method: str, now: dt.datetime, target: str) -> DataFrame:
+    requests = load(spark, folder, "write_requests").filter(F.col("method") == method)
+    return _apply(spark, folder, requests, now, target).select("seq", "entity", "outcome")
 
 
 def replace_rows(spark: SparkSession, folder: str, now: dt.datetime = NOW, out: str | None = None) -> DataFrame:
     """Apply PUT commands to books, authors, categories and members; writes
     the next tables and audit log; returns (seq, entity, outcome)."""
-    return _updates(spark, folder, ("PUT",), now, out, "replace")
+    return _updates(spark, folder, "PUT", now, out or scratch_path(spark, "replace"))
 
 
 def patch_rows(spark: SparkSession, folder: str, now: dt.datetime = NOW, out: str | None = None) -> DataFrame:
     """Apply PATCH commands (only supplied fields change); writes the next
     tables and audit log; returns (seq, entity, outcome)."""
-    return _updates(spark, folder, ("PATCH",), now, out, "patch")
+    return _updates(spark, folder, "PATCH", now, out or scratch_path(spark, "patch"))
 
 
 def validate_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -185,98 +195,18 @@ def validate_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def apply_catalog_writes(spark: SparkSession, folder: str, now: dt.datetime = NOW,
                          out: str | None = None, screen: bool = False) -> DataFrame:
-    """Apply a day's raw catalogue and member write commands, each with one
-    outcome: with ``screen`` the sender's role is checked first
-    (unauthenticated, forbidden; see ``screen_commands``), then the body
-    (bad_request), then inserts, replacements, patches and deletes run as
-    batches. An update of a row that an earlier command deleted is
-    not_found. Writes the next books, authors, categories, members and audit
-    log; returns (seq, entity, method, outcome)."""
-    from shelfwise.operators import catalog as C
-    from shelfwise.operators.audit import MEMBER_INSERT, diff_inserts, with_audit_ids
-    from shelfwise.operators.lookups import screen_commands
-    from shelfwise.operators.updates import apply_updates
-    t = load_many(spark, folder, "write_requests", "books", "authors", "categories", "members",
-                  "audit_log", "loan_requests")
-    w = t["write_requests"]
-    if screen:
-        screened = screen_commands(w, t["loan_requests"].limit(0), t["members"])
-        denied = screened.filter(~F.col("allowed")).select("seq", F.col("reason").alias("outcome"))
-    else:
-        denied = w.limit(0).select("seq", F.lit(None).cast("string").alias("outcome"))
-    allowed = w.join(denied, "seq", "left_anti")
-    parsed = Cm.parse_bodies(allowed).checkpoint()
-    bad = parsed.filter(~F.col("accepted")).select("seq", F.lit("bad_request").alias("outcome"))
-    ok_parsed = parsed.filter(F.col("accepted"))
+    """Apply a day's raw catalogue and member write commands in the order they arrived, each
+    seeing what the earlier ones did: a deleted author can't be given to a new book, and a freed
+    ISBN can be taken again. With ``screen`` the sender's role is checked first (unauthenticated,
+    forbidden; see ``screen_commands``), and denied commands have no effect. Writes the next
+    books, authors, categories, members and audit log, with one journal row for every update and
+    soft delete of a book or member; returns (seq, entity, method, outcome)."""
+    requests = load(spark, folder, "write_requests")
     target = out or scratch_path(spark, "catalog-writes")
-    results = [denied, bad]
-    tables = {k: t[k] for k in ("books", "authors", "categories", "members")}
-
-    # deletes first decide which rows disappear, and when
-    dels = ok_parsed.filter(F.col("method") == "DELETE")
-    del_seq = {}
-    for entity in ("books", "members"):
-        cmds = dels.filter(F.col("entity") == entity).select("seq", "target_uuid")
-        outcomes, _ = C.soft_delete(tables[entity], cmds, now, entity == "members")
-        results.append(outcomes)
-        del_seq[entity] = cmds.join(outcomes.filter(F.col("outcome") == "ok"), "seq").select(
-            F.lower("target_uuid").alias("_du"), F.col("seq").alias("_dseq"))
-    for entity in ("authors", "categories"):
-        cmds = dels.filter(F.col("entity") == entity).select("seq", "target_uuid")
-        outcomes, _ = C.delete_restrict(tables[entity], tables["books"],
-                                        "author_id" if entity == "authors" else "category_id", cmds)
-        results.append(outcomes)
-        del_seq[entity] = cmds.join(outcomes.filter(F.col("outcome") == "ok"), "seq").select(
-            F.lower("target_uuid").alias("_du"), F.col("seq").alias("_dseq"))
-
-    audits = []
-    nxt = dict(tables)
-    for entity in ("books", "authors", "categories", "members"):
-        typed = Cm.typed(ok_parsed, entity).checkpoint()
-        # inserts
-        posts = typed.filter(F.col("method") == "POST")
-        if entity == "books":
-            o, new = C.insert_books(tables["books"], tables["authors"], tables["categories"], posts)
-        elif entity == "members":
-            o, new = C.insert_members(tables["members"], posts)
-        elif entity == "authors":
-            o, new = C.insert_authors(tables["authors"], posts)
-        else:
-            o, new = C.insert_categories(tables["categories"], posts)
-        results.append(o)
-        # updates, minus those after an accepted delete of their row
-        upd = typed.filter(F.col("method").isin("PUT", "PATCH")).join(
-            del_seq[entity], F.lower("target_uuid") == F.col("_du"), "left")
-        late = upd.filter(F.col("_dseq").isNotNull() & (F.col("seq") > F.col("_dseq")))
-        results.append(late.select("seq", F.lit("not_found").alias("outcome")))
-        upd = upd.join(late.select("seq"), "seq", "left_anti").drop("_du", "_dseq")
-        r = apply_updates(entity, tables[entity], upd, tables, "", now)
-        results.append(r["outcomes"])
-        if r["audit"] is not None:
-            audits.append(r["audit"])
-        current = r["next"]
-        # deletes on the updated rows
-        cmds = dels.filter(F.col("entity") == entity).select("seq", "target_uuid")
-        if entity in ("books", "members"):
-            _, current = C.soft_delete(current, cmds, now, entity == "members")
-        else:
-            _, current = C.delete_restrict(current, tables["books"],
-                                           "author_id" if entity == "authors" else "category_id", cmds)
-        nxt[entity] = current.unionByName(new)
-        if entity == "members":
-            # read again by the member audit below
-            nxt[entity] = nxt[entity].checkpoint()
-    audits.append(diff_inserts(tables["members"], nxt["members"], "members", MEMBER_INSERT, "", now))
-    log = t["audit_log"]
-    new_audit = audits[0]
-    for a in audits[1:]:
-        new_audit = new_audit.unionByName(a)
-    for entity, df in nxt.items():
-        write_table(df, target, entity)
-    write_table(log.unionByName(with_audit_ids(new_audit, log).select(log.columns)), target, "audit_log")
-    outcomes = results[0]
-    for r in results[1:]:
-        outcomes = outcomes.unionByName(r)
-    outcomes.write.mode("overwrite").parquet(f"{target}/outcomes")
-    settled = spark.read.parquet(f"{target}/outcomes")
-    return settled.join(w.select("seq", "entity", "method"), "seq").select("seq", "entity", "method", "outcome")
+    if not screen:
+        return _apply(spark, folder, requests, now, target)
+    t = load_many(spark, folder, "loan_requests", "members")
+    denied = screen_commands(requests, t["loan_requests"].limit(0), t["members"]).filter(~F.col("allowed")) \
+        .select("seq", F.col("reason").alias("outcome")).checkpoint()
+    done = _apply(spark, folder, requests.join(denied, "seq", "left_anti").select(requests.columns), now, target)
+    return done.union(requests.join(denied, "seq").select("seq", "entity", "method", "outcome"))

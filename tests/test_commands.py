@@ -265,23 +265,22 @@ def test_catalog_writes_give_one_outcome_per_command(spark, scale, tmp_path):
 def test_patch_applies_latest_supplied_field(spark):
     import datetime as dt
     from pyspark.sql import Row
-    from shelfwise.operators.updates import apply_updates
+    from shelfwise.operators.writes import apply_writes
+    from shelfwise.sources.commands import parse_bodies
+    from tests.test_writes import REQUEST, tables
     now = dt.datetime(2025, 7, 1, tzinfo=dt.timezone.utc)
     t0 = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
     cats = spark.createDataFrame([Row(id=1, uuid="c1", name="Roman", description="", created_at=t0, updated_at=t0),
                                   Row(id=2, uuid="c2", name="Poésie", description="", created_at=t0, updated_at=t0)])
-    cmds = spark.createDataFrame([
-        Row(seq=1, received_at=t0, method="PATCH", target_uuid="C1", name="Récit", description=None),
-        Row(seq=2, received_at=t0, method="PATCH", target_uuid="c1", name=None, description="long"),
-        Row(seq=3, received_at=t0, method="PATCH", target_uuid="c2", name="poesie ", description=None),
-        Row(seq=4, received_at=t0, method="PATCH", target_uuid="c1", name="POESIE", description=None),
-        Row(seq=5, received_at=t0, method="PATCH", target_uuid="nope", name="x", description=None),
-        Row(seq=6, received_at=t0, method="PATCH", target_uuid="c1", name="  ", description=None)],
-        "seq long, received_at timestamp, method string, target_uuid string, name string, description string")
-    r = apply_updates("categories", cats, cmds, {}, "", now)
+    # made-up patches of two categories
+    patches = [("C1", '{"name": "Récit"}'), ("c1", '{"description": "long"}'), ("c2", '{"name": "poesie "}'),
+               ("c1", '{"name": "POESIE"}'), ("nope", '{"name": "x"}'), ("c1", '{"name": "  "}')]
+    cmds = spark.createDataFrame([(n, t0, None, "PATCH", "categories", target, body)
+                                  for n, (target, body) in enumerate(patches, 1)], REQUEST)
+    r = apply_writes(tables(spark) | {"categories": cats}, parse_bodies(cmds).checkpoint(), "", now)
     got = {x.seq: x.outcome for x in r["outcomes"].collect()}
     assert got == {1: "ok", 2: "ok", 3: "ok", 4: "conflict", 5: "not_found", 6: "invalid"}
-    nxt = {x.id: (x.name, x.description) for x in r["next"].collect()}
+    nxt = {x.id: (x.name, x.description) for x in r["tables"]["categories"].collect()}
     assert nxt == {1: ("Récit", "long"), 2: ("poesie", "")}
 
 
