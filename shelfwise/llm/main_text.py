@@ -13,6 +13,7 @@ from __future__ import annotations
 import html
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -76,8 +77,24 @@ def _kind(tag: str, attributes: str) -> str:
 
 
 def _parse(page: str) -> _Node:
-    """The page as a tree; end tags may be missing or misplaced."""
+    """The page as a tree; end tags may be missing or misplaced. Counts of the open elements,
+    of all and of those since the last open block, spare a search for what isn't open."""
     root = node = _Node("html", None)
+    every, inner = Counter(["html"]), [Counter()]
+
+    def leave(stop: _Node) -> _Node:
+        """Close everything up to and with ``stop``."""
+        last = node
+        while True:
+            every[last.tag] -= 1
+            if last.tag in _BLOCKS:
+                inner.pop()
+            else:
+                inner[-1][last.tag] -= 1
+            if last is stop:
+                return last.parent
+            last = last.parent
+
     at, lowered = 0, None
     while at < len(page):
         match = _TAG.search(page, at)
@@ -93,11 +110,12 @@ def _parse(page: str) -> _Node:
                 root.aside = ""
             continue
         if closing:
-            found = node
-            while found.parent and found.tag != tag:
-                # an inline end tag does not close the block around it
-                found = root if tag not in _BLOCKS and found.tag in _BLOCKS else found.parent
-            node = found.parent or node
+            # an inline end tag does not close the block around it
+            if (every if tag in _BLOCKS else inner[-1])[tag] > 0:
+                found = node
+                while found.tag != tag:
+                    found = found.parent
+                node = leave(found)
         elif tag in _RAW:
             if lowered is None:
                 lowered = page.lower() if len(page.lower()) == len(page) else re.sub(
@@ -108,11 +126,17 @@ def _parse(page: str) -> _Node:
             node.children.append(_Node(tag, node))
         else:
             same, stop = _SIBLINGS.get(tag, ({"p"}, _BLOCKS - {"p"}) if tag in _BLOCKS else ((), ()))
-            found = node
-            while same and found.parent and found.tag not in same and found.tag not in stop:
-                found = found.parent
-            if found.tag in same:
-                node = found.parent
+            if any(every[s] > 0 for s in same):
+                found = node
+                while found.parent and found.tag not in same and found.tag not in stop:
+                    found = found.parent
+                if found.tag in same:
+                    node = leave(found)
+            every[tag] += 1
+            if tag in _BLOCKS:
+                inner.append(Counter())
+            else:
+                inner[-1][tag] += 1
             child = _Node(tag, node, _kind(tag, attributes))
             node.children.append(child)
             node = child
@@ -203,20 +227,44 @@ def _blocks(root: _Node) -> Iterator[str]:
         yield block
 
 
-def main_text(page: str) -> str:
-    """The article of one page, one line per block of text; empty if it has none."""
-    nodes = _in_order(_parse(page))
-    _count(nodes)
-    half = nodes[0].chars / 2
+def _without_asides(nodes: list[_Node]) -> list[_Node]:
+    """The elements that remain when everything marked as no part of an article is taken out.
+
+    Two kinds of wrappers stay, whatever they are called: those around an ``article`` or
+    ``main`` element, and, where nothing but marked elements has text, the outermost ones."""
+    holding, inside = set(), set()
+    for node in reversed(nodes):
+        if node.tag in ("article", "main") or node in holding:
+            holding.add(node.parent)
     for node in nodes[1:]:
-        inside = node.parent
-        while inside and inside.tag not in ("article", "main"):
-            inside = inside.parent if node.aside == "header" else None
-        # a wrapper of most of the page is no aside, whatever it is called
-        if node.aside == "surely" or node.aside == "marked" and node.chars <= half \
-                or node.aside == "header" and not inside and node.chars <= half:
+        if node.parent in inside or node.parent.tag in ("article", "main"):
+            inside.add(node)
+        if node in holding and node.aside != "surely" or node in inside and node.aside == "header":
+            node.aside = ""
+        if node.aside == "surely":
             node.children = []
-    nodes = _in_order(nodes[0])
+    while True:
+        stack, rest, wrappers = [nodes[0]], False, []
+        while stack and not rest:
+            for child in stack.pop().children:
+                if isinstance(child, str):
+                    rest = rest or bool(child.strip())
+                else:
+                    (wrappers if child.aside else stack).append(child)
+        wrappers = [] if rest else [w for w in wrappers if w.children]
+        if not wrappers:
+            break
+        for node in wrappers:
+            node.aside = ""
+    for node in nodes[1:]:
+        if node.aside:
+            node.children = []
+    return _in_order(nodes[0])
+
+
+def main_text(page: str) -> str:
+    """The article of one page, one line per block of text; empty if it has none."""
+    nodes = _without_asides(_in_order(_parse(page)))
     _count(nodes)
     _measure(nodes)
     return "\n".join(_blocks(_article(nodes)))

@@ -147,7 +147,7 @@ def segment(words: Words, index: np.ndarray, vocabulary: Vocabulary) -> tuple[np
     copies = np.where(unknown, target[path] - source[path], 1)
     ids = np.repeat(vocabulary.ids[piece[path]].astype(np.int32), copies)
     spelled = np.repeat(unknown, copies)
-    ids[spelled] = vocabulary.bytes_from + data[runs(source[path][unknown], copies[unknown])]
+    ids[spelled] = vocabulary.bytes_from + data.astype(np.int32)[runs(source[path][unknown], copies[unknown])]
     return ids, np.bincount(number[source[path]], copies, len(index)).astype(np.int64)
 
 

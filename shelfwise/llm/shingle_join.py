@@ -64,8 +64,16 @@ def _frequencies(docs: DataFrame, size: int) -> np.ndarray:
             total += np.bincount(_slot(shingle_hashes(words.hashes(), size)), minlength=_SLOTS)
         yield pa.RecordBatch.from_pydict({"counts": [total.tobytes()]})
 
-    parts = docs.select("text").mapInArrow(count, "counts binary").rdd
-    return parts.map(lambda row: np.frombuffer(row.counts, np.float32)).treeReduce(np.add)
+    def add(batches):
+        total = np.zeros(_SLOTS, np.float32)
+        for batch in batches:
+            for counts in batch.column("counts"):
+                total += np.frombuffer(counts.as_buffer(), np.float32)
+        yield pa.RecordBatch.from_pydict({"counts": [total.tobytes()]})
+
+    # The counters of all tasks are added up in a few, and only those sums go to the driver.
+    parts = docs.select("text").mapInArrow(count, "counts binary").repartition(4).mapInArrow(add, "counts binary")
+    return sum((np.frombuffer(row.counts, np.float32) for row in parts.toLocalIterator()), np.zeros(_SLOTS, np.float32))
 
 
 def _features(docs: DataFrame, size: int, percent: int) -> DataFrame:

@@ -112,6 +112,8 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text", most_bytes:
         edges = [0, *(np.flatnonzero(np.diff(piece)) + 1), batch.num_rows]
         for a, b in zip(edges[:-1], edges[1:]):
             yield batch.slice(a, b - a)
+    # The worker lives on beside other tasks.
+    pa.default_memory_pool().release_unused()
 
 
 def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
