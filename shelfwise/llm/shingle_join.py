@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.llm.components import connected
-from shelfwise.llm.tables import if_small, saved
+from shelfwise.llm.tables import if_small, saved, summed_vectors, vector_rows
 from shelfwise.llm.words import mix, shingle_hashes, slices, split_words
 
 # Counters of the shingle frequencies that order the prefixes.
@@ -62,18 +62,9 @@ def _frequencies(docs: DataFrame, size: int) -> np.ndarray:
         for batch in slices(batches, most_bytes=1 << 20):
             words = split_words(batch.column("text"), lower=True)
             total += np.bincount(_slot(shingle_hashes(words.hashes(), size)), minlength=_SLOTS)
-        yield pa.RecordBatch.from_pydict({"counts": [total.tobytes()]})
+        yield from vector_rows(total)
 
-    def add(batches):
-        total = np.zeros(_SLOTS, np.float32)
-        for batch in batches:
-            for counts in batch.column("counts"):
-                total += np.frombuffer(counts.as_buffer(), np.float32)
-        yield pa.RecordBatch.from_pydict({"counts": [total.tobytes()]})
-
-    # The counters of all tasks are added up in a few, and only those sums go to the driver.
-    parts = docs.select("text").mapInArrow(count, "counts binary").repartition(4).mapInArrow(add, "counts binary")
-    return sum((np.frombuffer(row.counts, np.float32) for row in parts.toLocalIterator()), np.zeros(_SLOTS, np.float32))
+    return summed_vectors(docs.select("text"), count)
 
 
 def _features(docs: DataFrame, size: int, percent: int) -> DataFrame:

@@ -9,10 +9,12 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from shelfwise.llm import (contamination, language_model, main_text, outliers, pieces, secrets, shingle_join,
                            token_counts, token_files, toxicity)
 from shelfwise.llm.trie import build_trie
+from shelfwise.sources.tables import table_path
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, spans string, token string, component int"
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
@@ -295,9 +297,37 @@ def test_text_probabilities_equal_plain_counts(docs, texts, nothing, monkeypatch
     assert language_model.text_probabilities(nothing, nothing.doc_id == 0).count() == 0
 
 
-def test_model_probabilities_sum_to_one():
-    table = language_model.train(np.random.default_rng(0).poisson(2, (12, 12)).astype(float), steps=50)
-    assert np.allclose((10.0 ** table).sum(1), 1, atol=1e-4)
+def test_model_probabilities_sum_to_one_and_follow_what_stands_before():
+    rng = np.random.default_rng(0)
+    model = language_model.Model(np.array([40, 30, 20, 10, 5, 3, 1, 0]))
+    tokens = np.arange(6000) % 3  # each entry tells the next one
+    tokens[rng.random(6000) < 0.05] = 5
+    before = np.stack([np.roll(tokens, k) for k in range(1, language_model.CONTEXT + 1)])
+    for _ in range(60):
+        model.learn(before, tokens)
+    context = np.repeat(before[:, 100:101], 8, axis=1)
+    assert (10 ** model.log_probabilities(context, np.arange(8))).sum() == pytest.approx(1, abs=1e-4)
+    assert 10 ** model.log_probabilities(np.array([[1]] * language_model.CONTEXT), np.array([2]))[0] > 0.5
+
+
+def test_untrained_model_gives_smoothed_frequencies():
+    sizes = np.array([50, 20, 9, 4, 0])
+    chance = language_model.Model(sizes).log_probabilities(
+        np.zeros((language_model.CONTEXT, 5), int), np.array([3, 0, 4, 2, 1]))
+    assert np.allclose(10 ** chance, (sizes + 1)[[3, 0, 4, 2, 1]] / (sizes + 1).sum(), atol=1e-5)
+
+
+def test_real_texts_are_likelier_than_shuffled_ones(spark, medium):
+    docs = spark.read.parquet(table_path(medium, "documents")).filter("text is not null").select("doc_id", "text")
+    mixed = docs.select((-F.col("doc_id") - 1).alias("doc_id"), F.expr(
+        "array_join(transform(array_sort(transform(split(text, ' '), (w, i) -> struct(hash(w, i) as h, w as w))),"
+        " x -> x.w), ' ')").alias("text"))
+    held_out = F.expr("doc_id < 0 or doc_id % 7 = 2")
+    rows = language_model.text_probabilities(docs.union(mixed), held_out).filter("held_out").collect()
+    score = {r.doc_id: (r.score, r.base_score) for r in rows}
+    real = [i for i in score if i >= 0]
+    assert sum(score[i][0] for i in real) > 0.95 * sum(score[i][1] for i in real)
+    assert sum(score[i][0] for i in real) > sum(score[-i - 1][0] for i in real)
 
 
 # Credentials below are made up for the tests.
