@@ -36,6 +36,9 @@ _HARMLESS = re.compile(r"""[0-9.+/=_-]+|[0-9]{4}-?[0-9]{2}-?[0-9]{2}[T_][0-9.-]+
     |(?:[a-z]+(?:-[a-z]+)*-?[0-9]{0,4}\.)+[a-z]{2,}
     |(?=[^/]*/)[./]*(?:[A-Z]?[a-z]+[0-9]{0,4}[_./-]+)+(?:[A-Z]?[a-z]+)?[0-9]{0,4}""", re.VERBOSE)
 
+# Longer strings don't serve as examples; the automata still judge them whole.
+LONGEST_EXAMPLE = 1000
+
 Span = tuple[int, int, int, str]  # start, end, index of the kind, the credential itself
 
 
@@ -50,10 +53,13 @@ def base_spans(text: str) -> list[Span]:
 
 
 def candidates(text: str, taken: list[Span]) -> list[Span]:
-    """Strings that could be secrets and touch none of the given spans."""
-    found = []
+    """Strings that could be secrets and touch none of the given spans, which are sorted."""
+    found, passed, furthest = [], 0, 0
     for m in _CANDIDATE.finditer(text):
-        if _DIGIT.search(m[0]) and not any(a < m.end() and m.start() < b for a, b, _, _ in taken):
+        while passed < len(taken) and taken[passed][0] < m.end():
+            furthest = max(furthest, taken[passed][1])
+            passed += 1
+        if furthest <= m.start() and _DIGIT.search(m[0]):
             found.append((m.start(), m.end(), 3, m[0]))
     return found
 
@@ -178,8 +184,8 @@ def infer(examples: list[str], alpha: float = 0.01) -> Automaton:
 
 def learn_formats(docs: DataFrame, most: int = 1000) -> dict[str, Automaton]:
     """An automaton for each kind of credential and, under "format", for strings of
-    harmless forms. Each learns from at most ``most`` distinct examples, chosen by
-    hash from all texts."""
+    harmless forms. Each learns from at most ``most`` distinct examples of at most
+    ``LONGEST_EXAMPLE`` characters, chosen by hash from all texts."""
     def examples(batches):
         for batch in slices(batches):
             rows = set()
@@ -188,7 +194,7 @@ def learn_formats(docs: DataFrame, most: int = 1000) -> dict[str, Automaton]:
                     base = base_spans(text)
                     harmless = (s for s in candidates(text, base) if _HARMLESS.fullmatch(s[3]))
                     rows |= {(kind, value) for _, _, kind, value in [*base, *harmless]}
-            rows = sorted(rows)
+            rows = sorted(row for row in rows if len(row[1]) <= LONGEST_EXAMPLE)
             yield pa.RecordBatch.from_pydict({"kind": pa.array([r[0] for r in rows], pa.int32()),
                                               "value": pa.array([r[1] for r in rows], pa.string())})
 
@@ -197,7 +203,7 @@ def learn_formats(docs: DataFrame, most: int = 1000) -> dict[str, Automaton]:
     for i, name in enumerate(KINDS):
         rows = found.filter(F.col("kind") == i).orderBy(F.xxhash64("value"), "value").limit(most).collect()
         if rows:
-            chosen[name] = infer([symbols(r.value[:200]) for r in rows])
+            chosen[name] = infer([symbols(r.value) for r in rows])
     return chosen
 
 

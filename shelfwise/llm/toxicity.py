@@ -31,9 +31,8 @@ _LOOKALIKES = str.maketrans("авеіјкмнорсѕтухԁɡӏαβεικνο
 _LEET = str.maketrans("0134578@$", "oieastbas")
 _LEET_RUN = re.compile(r"[0-9@$]+(?=[^\W\d_])")
 _WORD = re.compile(r"[^\W\d_]+")
-# Common insults; two contexts of use in toxic documents are enough for them.
-KNOWN_TERMS = ("idiot", "moron", "stupid", "trash", "scum", "loser", "worthless", "pathetic", "disgusting", "clown",
-               "dumb", "jerk", "imbecile", "filth", "vermin")
+# In how many contexts toxic documents must use a term before it counts.
+LEAST_CONTEXTS = 5
 EXCEPTIONS = ("trash can", "trash bin", "class clown", "clown fish")
 _SPARED = re.compile(rf"(?<![^\W\d_])(?:{'|'.join(map(re.escape, EXCEPTIONS))})(?![^\W\d_])")
 _STEMS = range(4, 9)
@@ -138,11 +137,10 @@ def learn(docs: DataFrame, labels: DataFrame, most: int = 2000) -> Lexicon:
     counts = sample.mapInArrow(_terms, "term string, clean long, toxic long, uses long, contexts long") \
         .groupBy("term").agg(*(F.sum(c).alias(c) for c in ("clean", "toxic", "uses")),
                              F.bit_count(F.expr("bit_or(contexts)")).alias("contexts"))
-    known = F.col("term").isin([f"{t} " for t in KNOWN_TERMS])
     ratio = (F.col("toxic") + 0.5) / (texts.get(1, 0) + 1) / ((F.col("clean") + 0.5) / (texts.get(0, 0) + 1))
     strong = counts.withColumn("ratio", ratio).filter(
-        (F.col("contexts") >= F.when(known, 2).otherwise(8)) & (F.col("ratio") >= 8))
-    rows = strong.orderBy(F.desc("toxic"), "term").limit(20_000).collect()
+        (F.col("contexts") >= LEAST_CONTEXTS) & (F.col("ratio") >= 8))
+    rows = strong.collect()  # the sample is bounded, and few of its terms are that one-sided
     weights = {r.term: math.log(r.ratio) for r in rows}
     uses = {r.term: r.uses for r in rows}
 
