@@ -44,6 +44,7 @@ _ROUNDS = 2
 # Texts of this many tokens at least make a training task worth its model's transport.
 _TASK_TOKENS = 4_000_000
 _BATCH = 16_384
+_BLOCK = 1024  # rows of scores that stay in a core's cache
 _ENDINGS = 1024  # a power of two: the lowest bits of a token's key tell its ending
 _END = np.uint64(0x5851F42D4C957F2D)  # stands for the end token's key
 
@@ -134,25 +135,35 @@ def _contrast(found: np.ndarray, vectors: np.ndarray, bias: np.ndarray, share: n
     and bias) for each row of predictions. ``share`` is the noise distribution over the
     columns, ``hit`` the true column of each row."""
     drawn = _NOISE * share
-    slope = found @ -vectors.T
-    slope += np.log(drawn) - bias
-    with np.errstate(over="ignore"):
-        np.exp(slope, out=slope)
-    slope += 1
-    np.divide(-drawn, slope, out=slope)
+    against, offset = -vectors.T, np.log(drawn) - bias
+    slope = np.empty((len(hit), len(share)), np.float32)
+    for start in range(0, len(hit), _BLOCK):
+        part = slope[start:start + _BLOCK]
+        np.matmul(found[start:start + _BLOCK], against, out=part)
+        part += offset
+        with np.errstate(over="ignore"):
+            np.exp(part, out=part)
+        part += 1
+        np.divide(-drawn, part, out=part)
     rows = np.arange(len(hit))
     at_hit = slope[rows, hit]
     slope[rows, hit] = at_hit + 1 + at_hit / drawn[hit]
     return slope
 
 
-def _log_share(scores: np.ndarray, hit: np.ndarray) -> np.ndarray:
+def _log_share(found: np.ndarray, vectors: np.ndarray, bias: np.ndarray, hit: np.ndarray) -> np.ndarray:
     """The normalised log probability of the true column of each row."""
-    chance = scores[np.arange(len(hit)), hit]
-    top = scores.max(1)
-    scores -= top[:, None]
-    np.exp(scores, out=scores)
-    return chance - top - np.log(scores.sum(1))
+    out = np.empty(len(hit), np.float32)
+    for start in range(0, len(hit), _BLOCK):
+        part = slice(start, start + _BLOCK)
+        scores = found[part] @ vectors.T
+        scores += bias
+        chance = scores[np.arange(len(scores)), hit[part]]
+        top = scores.max(1)
+        scores -= top[:, None]
+        np.exp(scores, out=scores)
+        out[part] = chance - top - np.log(scores.sum(1))
+    return out
 
 
 class Model:
@@ -180,9 +191,10 @@ class Model:
             low = target[a] // self.side * self.side
             yield slice(low, low + self.side), slice(a, b)
 
-    def _step(self, which: int, rows, gradient: np.ndarray, rate: float) -> None:
-        self.squares[which][rows] += np.square(gradient).mean(-1, keepdims=True)
-        self.weights[which][rows] += rate * gradient / np.sqrt(self.squares[which][rows])
+    def _step(self, which: int, gradient: np.ndarray, rate: float) -> None:
+        gradient = gradient.astype(np.float32, copy=False)
+        self.squares[which] += np.square(gradient).mean(-1, keepdims=True)
+        self.weights[which] += gradient * (rate / np.sqrt(self.squares[which]))
 
     def learn(self, before: np.ndarray, target: np.ndarray, rate: float = 0.1) -> None:
         """One step on a batch of tokens and the entries before them."""
@@ -193,34 +205,33 @@ class Model:
         found = np.matmul(near, turns).sum(0)
         slope = _contrast(found, class_vectors, class_bias[:, 0], self.class_share, target // self.side)
         pull = slope @ class_vectors
-        self._step(2, slice(None), slope.T @ found, rate)
-        self._step(3, slice(None), slope.sum(0)[:, None], rate)
+        self._step(2, slope.T @ found, rate)
+        self._step(3, slope.sum(0)[:, None], rate)
+        words, biases = np.zeros_like(word_vectors), np.zeros_like(word_bias)
         for own, rows in self._classes(target):
             slope = _contrast(found[rows], word_vectors[own], word_bias[own, 0], self.share[own],
                               target[rows] - own.start)
             pull[rows] += slope @ word_vectors[own]
-            self._step(4, own, slope.T @ found[rows], rate)
-            self._step(5, own, slope.sum(0)[:, None], rate)
-        self._step(1, slice(None), np.matmul(near.transpose(0, 2, 1), pull), rate)
+            words[own], biases[own, 0] = slope.T @ found[rows], slope.sum(0)
+        self._step(4, words, rate)
+        self._step(5, biases, rate)
+        self._step(1, np.matmul(near.transpose(0, 2, 1), pull), rate)
         back = np.matmul(pull, turns.transpose(0, 2, 1)).reshape(-1, _WIDTH)
-        entry, place = np.unique(before, return_inverse=True)
-        cells = place.reshape(-1, 1) * _WIDTH + np.arange(_WIDTH)
-        sums = np.bincount(cells.ravel(), back.ravel(), len(entry) * _WIDTH)
-        self._step(0, entry, sums.reshape(-1, _WIDTH).astype(np.float32), rate)
+        cells = before.reshape(-1, 1) * _WIDTH + np.arange(_WIDTH)
+        self._step(0, np.bincount(cells.ravel(), back.ravel(), vectors.size).reshape(vectors.shape), rate)
 
     def log_probabilities(self, before: np.ndarray, target: np.ndarray) -> np.ndarray:
         """The normalised log10 probability of each token's entry after those before it."""
         vectors, turns, class_vectors, class_bias, word_vectors, word_bias = self.weights
         out = np.empty(len(target))
-        for start in range(0, len(target), _BATCH):
-            part = slice(start, start + _BATCH)
+        for start in range(0, len(target), 4 * _BATCH):
+            part = slice(start, start + 4 * _BATCH)
             order = np.argsort(target[part])
             hit = target[part][order]
             found = np.matmul(vectors[before[:, part][:, order]], turns).sum(0)
-            chance = _log_share(found @ class_vectors.T + class_bias[:, 0], hit // self.side)
+            chance = _log_share(found, class_vectors, class_bias[:, 0], hit // self.side)
             for own, rows in self._classes(hit):
-                chance[rows] += _log_share(found[rows] @ word_vectors[own].T + word_bias[own, 0],
-                                           hit[rows] - own.start)
+                chance[rows] += _log_share(found[rows], word_vectors[own], word_bias[own, 0], hit[rows] - own.start)
             out[start + order] = chance / math.log(10)
         return out
 
