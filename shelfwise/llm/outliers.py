@@ -235,5 +235,6 @@ def judged(docs: DataFrame, z: float = 4.0) -> DataFrame:
     same = F.expr("d.lang <=> g.lang and d.source <=> g.source")
     result = counts.alias("d").join(sent(final).alias("g"), same, "left") \
         .select("d.*", F.when(~F.col("base_failed"), _distance()).alias("distance"))
-    return result.withColumn("kept", ~F.col("base_failed") & (F.col("distance") <= _chi_square(p, z))) \
-        .drop(*STATISTICS)
+    result = result.withColumn("kept", ~F.col("base_failed") & (F.col("distance") <= _chi_square(p, z)))
+    return result.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
+                         "kept", "lang", "source", "n_marks", "n_capitals", "distance")
