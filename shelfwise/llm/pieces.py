@@ -176,9 +176,6 @@ def decode(ids: np.ndarray, edges: np.ndarray, vocabulary: Vocabulary) -> list[b
     return [data[a + 1:b] if data[a:a + 1] == b" " else data[a:b] for a, b in zip(cuts[:-1], cuts[1:])]
 
 
-_caches: dict[str, WordCache] = {}
-
-
 def encoded(docs: DataFrame, model: str | None = None) -> DataFrame:
     """Every document as pieces: doc_id, n_pieces, ids, and restored, whether
     decoding the ids gives back exactly the text.
@@ -194,10 +191,10 @@ def encoded(docs: DataFrame, model: str | None = None) -> DataFrame:
 
     def run(batches):
         vocabulary = shared.value
-        if model not in _caches:
-            _caches[model] = WordCache(lambda words, index: segment(words, index, vocabulary))
+        # Ends with the task: workers live on, and what they hold lacks other steps.
+        cache = WordCache(lambda words, index: segment(words, index, vocabulary))
         for batch in slices(batches, most_bytes=1 << 20):
-            ids, edges = encode(batch.column("text"), vocabulary, _caches[model])
+            ids, edges = encode(batch.column("text"), vocabulary, cache)
             texts = split_texts(batch.column("text"))
             same = [a == b for a, b in zip(decode(ids, edges, vocabulary), texts)]
             yield pa.RecordBatch.from_arrays(

@@ -18,6 +18,8 @@ import pyarrow.compute as pc
 _RADIX = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_RADIX, -1, 1 << 64)
 _powers: dict[int, np.ndarray] = {}
+# Longer lists of powers, for very long texts, are made anew each time.
+_KEPT_POWERS = 1 << 22
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -26,12 +28,15 @@ _LOWER[65:91] += 32
 
 
 def _power(radix: int, n: int) -> np.ndarray:
-    """The first n powers of radix modulo 2**64, kept between calls."""
-    if radix not in _powers or len(_powers[radix]) < n:
-        row = np.full(max(n, 1 << 16), radix, np.uint64)
-        row[0] = 1
-        _powers[radix] = np.multiply.accumulate(row)
-    return _powers[radix]
+    """At least the first n powers of radix modulo 2**64, kept between calls."""
+    if radix in _powers and len(_powers[radix]) >= n:
+        return _powers[radix]
+    row = np.full(max(n, 1 << 16), radix, np.uint64)
+    row[0] = 1
+    np.multiply.accumulate(row, out=row)
+    if n <= _KEPT_POWERS:
+        _powers[radix] = row
+    return row
 
 
 def mix(x: np.ndarray) -> np.ndarray:
