@@ -12,7 +12,7 @@ refers to can't be deleted and so link nobody.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -25,12 +25,15 @@ from pyspark.sql import functions as F
 CASE = ("seq long, kind string, rule string, target string, value string, holders long, had string, "
         "author string, category string, had_author string, had_category string, children long")
 _SHARED = ("target", "value", "had", "author", "category", "had_author", "had_category")
+_ARROW_TYPES = {"long": pa.int64(), "string": pa.string()}
 
 
-def families(cases: DataFrame) -> DataFrame:
-    """seq and family of all commands; those that share anything, also through others, are
-    in one family. Each round hands the smallest number on, until none changes."""
-    links = cases.select("seq", F.explode(F.array_compact(F.array(*_SHARED))).alias("shared"))
+def families(cases: DataFrame, shared: tuple[str, ...] = _SHARED) -> DataFrame:
+    """seq and family of all commands; those that share anything in the columns ``shared``,
+    also through others, are in one family. Each round hands the smallest number on, and what
+    that number's own command has got to, until none changes: a chain of commands takes as
+    many rounds as its length has binary digits."""
+    links = cases.select("seq", F.explode(F.array_compact(F.array(*shared))).alias("shared"))
     common = links.groupBy("shared").agg(F.count_distinct("seq").alias("n")).filter("n > 1").select("shared")
     links = links.join(common, "shared").distinct().checkpoint()
     known = cases.select("seq", F.col("seq").alias("family")).checkpoint()
@@ -38,7 +41,9 @@ def families(cases: DataFrame) -> DataFrame:
     while True:
         least = links.join(known, "seq").groupBy("shared").agg(F.min("family").alias("least"))
         new = links.join(least, "shared").groupBy("seq").agg(F.min("least").alias("least"))
-        known = known.join(new, "seq", "left").select("seq", F.least("family", "least").alias("family")).checkpoint()
+        nearer = known.join(new, "seq", "left").select("seq", F.least("family", "least").alias("near"))
+        known = nearer.join(known.toDF("near", "beyond"), "near") \
+            .select("seq", F.least("near", "beyond").alias("family")).checkpoint()
         total = known.agg(F.sum("family").cast("string")).first()[0]
         if total == before:
             return known
@@ -73,22 +78,35 @@ def _settle(case: dict, gone: set, current: dict, change: Counter) -> str:
     return "ok"
 
 
-def settle(cases: DataFrame) -> DataFrame:
-    """seq and outcome of every command (see ``CASE``), equal to settling them one by one in
-    order of seq. Each family passes through its task in order; only what its rows have
-    become is held."""
+def one_by_one(cases: DataFrame, shared: tuple[str, ...], start: Callable[[], tuple],
+               settle_one: Callable[..., tuple], result: str) -> DataFrame:
+    """seq and the columns ``result`` (long or string) of every case, as ``settle_one`` returns
+    them when given the cases in order of seq. Each family (see ``families``) passes through
+    its task in order, with a state of its own that ``start`` makes; only that is held."""
+    schema = f"seq long, {result}"
+    names, types = zip(*(column.split() for column in schema.split(", ")))
+
     def in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        family, state = None, (set(), {}, Counter())
+        family, state = None, start()
         for batch in batches:
-            outcomes = []
+            rows = []
             for case in batch.to_pylist():
                 if case["family"] != family:
-                    family, state = case["family"], (set(), {}, Counter())
-                outcomes.append(_settle(case, *state))
-            yield pa.RecordBatch.from_arrays([batch.column("seq"), pa.array(outcomes, pa.string())], names=["seq", "outcome"])
+                    family, state = case["family"], start()
+                rows.append((case["seq"], *settle_one(case, *state)))
+            columns = zip(*rows) if rows else [()] * len(names)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(column, _ARROW_TYPES[kind]) for column, kind in zip(columns, types)], names=list(names))
+
+    return cases.join(families(cases, shared), "seq").repartition("family").sortWithinPartitions("family", "seq") \
+        .mapInArrow(in_order, schema)
 
-    return cases.join(families(cases), "seq").repartition("family").sortWithinPartitions("family", "seq") \
-        .mapInArrow(in_order, "seq long, outcome string")
+
+def settle(cases: DataFrame) -> DataFrame:
+    """seq and outcome of every command (see ``CASE``), equal to settling them one by one in
+    order of seq."""
+    return one_by_one(cases, _SHARED, lambda: (set(), {}, Counter()),
+                      lambda case, *state: (_settle(case, *state),), "outcome string")
 
 
 def with_holders(cases: DataFrame, table: DataFrame, held: str, name: str, alike: callable = F.col) -> DataFrame:

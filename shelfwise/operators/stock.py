@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from shelfwise.operators.ordering import running_sums
 
 SEQ_BUCKET = 1 << 20
+# Declared keys: the referencing table and column, and the table whose ids it holds. The loan
+# archive and the audit log declare none.
+REFERENCES = (("books", "author_id", "authors"), ("books", "category_id", "categories"),
+              ("loans", "member_id", "members"), ("loans", "book_id", "books"), ("tokens", "member_id", "members"))
 
 
 def resize_stock(books: DataFrame, totals: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -88,3 +92,40 @@ def rekey_cascade(books: DataFrame, loans: DataFrame, id_map: DataFrame) -> dict
     nl = loans.join(m, loans["book_id"] == m["old_id"], "left").withColumn(
         "book_id", F.coalesce("new_id", "book_id")).select(loans.columns)
     return {"books": nb, "loans": nl}
+
+
+def _with_new(rows: DataFrame, column: str, id_map: DataFrame, out: str) -> DataFrame:
+    """``rows`` and in ``out`` what ``column`` holds once ``id_map`` is applied."""
+    m = id_map.select(F.col("old_id").alias("_old"), F.col("new_id").alias("_new"))
+    return rows.join(m, F.col(column) == F.col("_old"), "left") \
+        .withColumn(out, F.coalesce("_new", column)).drop("_old", "_new")
+
+
+def rekey_parents(tables: dict[str, DataFrame], id_maps: dict[str, DataFrame]) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Carry changed ids into the tables they belong to and into every declared key that
+    refers to them. ``id_maps`` holds old_id (unique) and new_id for each changed table;
+    ids without an entry, and references to them, stay. ``tables`` needs the changed tables
+    and those that refer to them.
+
+    Returns (report: child as table.column, id of the referencing row before the change,
+    old_parent_id, parent_id; next tables). The report has one row for each referencing row
+    and key."""
+    after, reports = {}, []
+    for name, rows in tables.items():
+        keys = [(column, parent) for table, column, parent in REFERENCES if table == name and parent in id_maps]
+        wide = rows
+        for column, parent in keys:
+            wide = _with_new(wide, column, id_maps[parent], f"_next_{column}")
+        if keys:
+            moves = F.array(*(F.struct(F.lit(f"{name}.{column}").alias("child"), F.col("id"),
+                                       F.col(column).alias("old_parent_id"), F.col(f"_next_{column}").alias("parent_id"))
+                              for column, _ in keys))
+            reports.append(wide.select(F.inline(moves)))
+        if name in id_maps:
+            wide = _with_new(wide, "id", id_maps[name], "_next_id")
+        after[name] = wide.select(*(F.col(f"_next_{c}" if f"_next_{c}" in wide.columns else c).alias(c)
+                                    for c in rows.columns))
+    report = reports[0]
+    for more in reports[1:]:
+        report = report.unionByName(more)
+    return report, after

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators.lookups import live_active_members
 from shelfwise.operators.quality import assign_keys
+from shelfwise.operators.settlement import one_by_one
 
 TOKEN_HOURS = 168
 
@@ -55,32 +56,51 @@ def revoke_tokens(tokens: DataFrame, members: DataFrame | None = None,
     return d.withColumn("revoked", F.col("revoked") | hit).select(tokens.columns)
 
 
+def _exchange(pair: dict, issued: dict, spent: set) -> tuple[str, int | None]:
+    """Outcome and owner of one exchange. ``issued`` holds the owners of tokens handed out by
+    earlier ones, ``spent`` the tokens that those took in."""
+    old, new = pair["old_hash"], pair["new_hash"]
+    owner = issued.get(old, pair["owner"])
+    if old in spent:
+        return "reused", owner
+    if pair["rule"] and old not in issued:
+        return pair["rule"], owner
+    if new is None:
+        return "invalid", owner
+    if pair["held"] or new in issued:
+        return "conflict", owner
+    spent.add(old)
+    issued[new] = owner
+    return "ok", owner
+
+
 def rotate_tokens(tokens: DataFrame, members: DataFrame, pairs: DataFrame, now: dt.datetime,
                   hours: int = TOKEN_HOURS) -> tuple[DataFrame, DataFrame]:
-    """Exchange old tokens for new ones. ``pairs``: seq, old_hash, new_raw.
-    The old token must be unrevoked, unexpired (expires_at > now) and owned by
-    a live, active member; the first pair per old hash (by seq) rotates it,
-    later ones are flagged as reuse. A rotation revokes the old token and
-    registers the new one. Returns (outcomes: seq, outcome, member_id,
-    new_hash; next tokens)."""
-    owners = live_active_members(members).select(F.col("id").alias("_owner"))
-    asked = tokens.join(pairs.select(F.col("old_hash").alias("token_hash")), "token_hash", "left_semi")
-    valid = asked.filter(~F.col("revoked") & (F.col("expires_at") > F.lit(now))).join(
-        owners, F.col("member_id") == F.col("_owner"))
-    v = valid.groupBy(F.col("token_hash").alias("old_hash")).agg(F.min("member_id").alias("member_id"))
-    known = asked.select(F.col("token_hash").alias("old_hash")).distinct().withColumn("_known", F.lit(True))
-    d = pairs.join(v, "old_hash", "left").join(known, "old_hash", "left")
-    first = d.filter(F.col("member_id").isNotNull()).groupBy("old_hash").agg(F.min("seq").alias("_first"))
-    d = d.join(first, "old_hash", "left")
-    outcome = (F.when(F.col("member_id").isNull() & F.col("_known").isNull(), "not_found")
-               .when(F.col("member_id").isNull(), "unauthenticated")
-               .when(F.col("seq") == F.col("_first"), "ok").otherwise("reused"))
-    d = d.withColumn("outcome", outcome)
-    ok = d.filter(F.col("outcome") == "ok")
-    report, nxt = register_tokens(revoke_tokens(tokens, hashes=ok.select(F.col("old_hash").alias("token_hash"))),
-                                  ok.select("seq", "member_id", F.col("new_raw").alias("raw")), now, hours)
-    reg = report.select("token_hash", F.col("outcome").alias("_reg"))
-    res = d.withColumn("new_hash", F.when(F.col("outcome") == "ok", F.sha2(F.col("new_raw"), 256))).join(
-        reg, F.col("new_hash") == reg["token_hash"], "left")
-    final = F.when((F.col("outcome") == "ok") & (F.col("_reg") == "conflict"), "conflict").otherwise(F.col("outcome"))
-    return res.select("seq", final.alias("outcome"), "member_id", "new_hash"), nxt
+    """Exchange old tokens for new ones, as if one by one in order of seq, so that a token
+    handed out by one pair can be exchanged by a later one. ``pairs``: seq (unique), old_hash,
+    new_raw.
+
+    Outcomes: not_found (no such token yet), reused (revoked before or already exchanged: a
+    sign of theft), unauthenticated (expired, or its owner is not live and active), invalid
+    (no new token given), conflict (the new token exists already), ok. Only ok changes
+    anything: the old token is revoked and the new one registered. Returns (outcomes: seq,
+    outcome, member_id of the old token's owner, new_hash if ok; next tokens)."""
+    asked = pairs.select("seq", "old_hash", "new_raw", F.sha2("new_raw", 256).alias("new_hash")).checkpoint()
+    owners = live_active_members(members).select(F.col("id").alias("_owner")).distinct()
+    named = asked.select(F.explode(F.array("old_hash", "new_hash")).alias("token_hash"))
+    usable = ~F.col("revoked") & (F.col("expires_at") > F.lit(now)) & F.col("_owner").isNotNull()
+    known = (tokens.join(named, "token_hash", "left_semi").join(owners, F.col("member_id") == F.col("_owner"), "left")
+             .groupBy("token_hash").agg(
+                 F.coalesce(F.min(F.when(usable, F.col("member_id"))), F.min("member_id")).alias("owner"),
+                 F.when(F.bool_or(usable), "").when(F.bool_or("revoked"), "reused")
+                 .otherwise("unauthenticated").alias("rule")))
+    cases = (asked.drop("new_raw").join(known.withColumnRenamed("token_hash", "old_hash"), "old_hash", "left")
+             .join(known.select(F.col("token_hash").alias("new_hash"), F.lit(1).alias("held")), "new_hash", "left")
+             .withColumn("rule", F.coalesce("rule", F.lit("not_found"))).checkpoint())
+    settled = one_by_one(cases, ("old_hash", "new_hash"), lambda: ({}, set()), _exchange,
+                         "outcome string, member_id long").checkpoint()
+    done = asked.join(settled, "seq")
+    ok = done.filter("outcome = 'ok'")
+    _, grown = register_tokens(tokens, ok.select("seq", "member_id", F.col("new_raw").alias("raw")), now, hours)
+    outcomes = done.select("seq", "outcome", "member_id", F.when(F.col("outcome") == "ok", F.col("new_hash")).alias("new_hash"))
+    return outcomes, revoke_tokens(grown, hashes=ok.select(F.col("old_hash").alias("token_hash")))
