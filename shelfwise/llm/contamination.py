@@ -67,7 +67,7 @@ def contained_items(docs: DataFrame, items: DataFrame, size: int = 5,
     wanted = if_small(saved(found.select("doc_id").distinct(), "candidate-documents"))
     sets = texts.join(wanted, "doc_id", "left_semi") \
         .select("doc_id", F.array_distinct(shingles("text", size)).alias("held"))
-    shared = sets.join(if_small(found), "doc_id").join(if_small(items), "item_id").select(
+    shared = sets.join(if_small(found), "doc_id").join(if_small(items, numbers="shingles"), "item_id").select(
         "doc_id", "item_id", F.col("n").cast("long").alias("n_shingles"),
         F.size(F.array_intersect("held", "shingles")).cast("long").alias("n_found"))
     return shared.withColumn("containment", F.col("n_found") / F.col("n_shingles")) \

@@ -25,10 +25,15 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def if_small(df: DataFrame, rows: int = SMALL_ROWS) -> DataFrame:
+def if_small(df: DataFrame, rows: int = SMALL_ROWS, numbers: str | None = None) -> DataFrame:
     """``df`` marked for broadcasting if it has at most ``rows`` rows; otherwise as
-    it is, for a shuffled join. Count a saved table, not a plan."""
-    return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
+    it is, for a shuffled join. Each entry of the array column ``numbers`` counts as
+    one more row. Count a saved table, not a plan."""
+    if numbers is None:
+        count = df.limit(rows + 1).count()
+    else:
+        count = df.agg(F.sum(1 + F.coalesce(F.size(numbers), F.lit(0)))).first()[0] or 0
+    return F.broadcast(df) if count <= rows else df
 
 
 def vector_rows(vector: np.ndarray) -> Iterator[pa.RecordBatch]:

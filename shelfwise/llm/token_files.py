@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.config import scratch_path
@@ -64,6 +64,13 @@ def _open(folder: str) -> tuple[fs.FileSystem, str]:
         else (fs.LocalFileSystem(), folder)
 
 
+def _qualified(spark: SparkSession, folder: str) -> str:
+    """``folder`` with its file system. Where a path names none, Spark takes the cluster's
+    default, but Arrow each machine's own disk."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
+
+
 def _schema(length: int, width: pa.DataType) -> pa.Schema:
     return pa.schema([("ids", pa.list_(width, length)), ("mask", pa.list_(pa.bool_(), length))])
 
@@ -129,7 +136,7 @@ def write_token_files(docs: DataFrame, folder: str | None = None, tokenizer: str
     by default word_bpe_49k.json in the folder that TOKENIZER_DIR names.
     """
     spark = docs.sparkSession
-    folder = folder or scratch_path(spark, "tokens")
+    folder = _qualified(spark, folder or scratch_path(spark, "tokens"))
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     from tokenizers import Tokenizer
 
