@@ -115,11 +115,11 @@ FROM loans l JOIN members m ON m.id = l.member_id JOIN books b ON b.id = l.book_
 
 def _stream_once(spark, folder, start, name):
     work = scratch_path(spark, name)
-    stream = St.read_log_stream(spark, table_path(folder, "request_log"), files_per_trigger=1)
+    stream = St.read_log_stream(spark, table_path(folder, "request_log"))
     q = start(stream, f"{work}/table", f"{work}/checkpoint")
     q.awaitTermination()
     # a restart from the same checkpoint finds nothing new and changes nothing
-    stream = St.read_log_stream(spark, table_path(folder, "request_log"), files_per_trigger=1)
+    stream = St.read_log_stream(spark, table_path(folder, "request_log"))
     start(stream, f"{work}/table", f"{work}/checkpoint").awaitTermination()
     return f"{work}/table"
 

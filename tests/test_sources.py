@@ -90,6 +90,26 @@ def test_streams_survive_restart_over_split_log(spark, tmp_path):
     assert norm_rows(St.latest_snapshot(spark, mout).collect()) == norm_rows(batch.collect())
 
 
+def _split_log(folder, parts):
+    """The smallest request log as a table of several files."""
+    table = pq.read_table(sf("sf0.001") + "/request_log.parquet")
+    (folder / "request_log.parquet").mkdir()
+    size = -(-table.num_rows // parts)
+    for i in range(parts):
+        pq.write_table(table.slice(i * size, size), str(folder / "request_log.parquet" / f"part-{i}.parquet"))
+    return str(folder)
+
+
+@pytest.mark.parametrize("job", [P.error_rate_windows])
+def test_log_streams_read_a_backlog_in_one_batch(spark, tmp_path, monkeypatch, job):
+    """Each batch opens the whole state, so their number must not grow with the files."""
+    monkeypatch.setattr(P, "scratch_path", lambda spark, name: str(tmp_path / "work"))
+    got = norm_rows(job(spark, _split_log(tmp_path, 5)).collect())
+    assert [p.name for p in (tmp_path / "work/checkpoint/commits").glob("[0-9]*")] == ["0"]
+    monkeypatch.undo()
+    assert got == norm_rows(job(spark, sf("sf0.001")).collect())
+
+
 def test_stream_burst_flags_equal_batch(spark, tmp_path):
     """Streamed over split files with a restart, flags equal the batch job
     for every request within the lateness bound."""
