@@ -100,7 +100,7 @@ def _split_log(folder, parts):
     return str(folder)
 
 
-@pytest.mark.parametrize("job", [P.error_rate_windows])
+@pytest.mark.parametrize("job", [P.error_rate_windows, P.dedupe_request_log])
 def test_log_streams_read_a_backlog_in_one_batch(spark, tmp_path, monkeypatch, job):
     """Each batch opens the whole state, so their number must not grow with the files."""
     monkeypatch.setattr(P, "scratch_path", lambda spark, name: str(tmp_path / "work"))
@@ -110,6 +110,23 @@ def test_log_streams_read_a_backlog_in_one_batch(spark, tmp_path, monkeypatch, j
     assert got == norm_rows(job(spark, sf("sf0.001")).collect())
 
 
+@pytest.mark.parametrize("job", [P.dedupe_request_log])
+def test_log_streams_keep_their_state_on_disk(spark, tmp_path, monkeypatch, job):
+    """Whatever the session's own state store, which stays as it was."""
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key)
+    heap = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    monkeypatch.setattr(P, "scratch_path", lambda spark, name: str(tmp_path / "work"))
+    spark.conf.set(key, heap)
+    try:
+        job(spark, _split_log(tmp_path, 2))
+        assert spark.conf.get(key) == heap
+    finally:
+        spark.conf.set(key, before)
+    assert list((tmp_path / "work/checkpoint/state").rglob("*.zip"))
+    assert not list((tmp_path / "work/checkpoint/state").rglob("*.delta"))
+
+
 def test_stream_burst_flags_equal_batch(spark, tmp_path):
     """Streamed over split files with a restart, flags equal the batch job
     for every request within the lateness bound."""
