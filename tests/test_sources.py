@@ -100,7 +100,7 @@ def _split_log(folder, parts):
     return str(folder)
 
 
-@pytest.mark.parametrize("job", [P.error_rate_windows, P.dedupe_request_log])
+@pytest.mark.parametrize("job", [P.error_rate_windows, P.dedupe_request_log, P.request_metrics_stream])
 def test_log_streams_read_a_backlog_in_one_batch(spark, tmp_path, monkeypatch, job):
     """Each batch opens the whole state, so their number must not grow with the files."""
     monkeypatch.setattr(P, "scratch_path", lambda spark, name: str(tmp_path / "work"))
@@ -110,7 +110,7 @@ def test_log_streams_read_a_backlog_in_one_batch(spark, tmp_path, monkeypatch, j
     assert got == norm_rows(job(spark, sf("sf0.001")).collect())
 
 
-@pytest.mark.parametrize("job", [P.dedupe_request_log])
+@pytest.mark.parametrize("job", [P.dedupe_request_log, P.request_metrics_stream, P.error_rate_windows])
 def test_log_streams_keep_their_state_on_disk(spark, tmp_path, monkeypatch, job):
     """Whatever the session's own state store, which stays as it was."""
     key = "spark.sql.streaming.stateStore.providerClass"
