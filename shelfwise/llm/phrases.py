@@ -9,12 +9,14 @@ fixed size. The next pass counts everything that the table admits over the whole
 a bit set by chance costs a count but never a result. Until then phrases are hashes; each one
 that remains is read from one of its documents.
 
-A shard is no task: its counts are added up by as many tasks as they need.
+A shard is no task: its counts are added up by as many tasks as they need. Nearly every pair of
+words is rare, so a corpus has about as many counts as words. They are exchanged as sorted
+arrays, one row for each part of the keys, and added up as arrays.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +35,8 @@ _BITS = 27
 _PARTS = 64 - _BITS, 63 - 2 * _BITS
 # Different phrases that a task holds before it hands its counts on.
 _HELD = 1 << 20
+# Counts are exchanged in 2**_SPLIT parts, by the first bits of their keys.
+_SPLIT = 10
 
 _BREAK = np.zeros(256, bool)
 _BREAK[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
@@ -60,10 +64,12 @@ def _runs(batch: pa.RecordBatch, longest: int) -> tuple[Words, np.ndarray, dict[
 
 def _admitted(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Whether each key's bits are set."""
-    found = np.ones(len(keys), bool)
+    left = np.arange(len(keys))
     for part in _PARTS:
-        place = keys >> np.uint64(part) & np.uint64((1 << _BITS) - 1)
-        found &= (bits[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)
+        place = keys[left] >> np.uint64(part) & np.uint64((1 << _BITS) - 1)
+        left = left[(bits[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)]
+    found = np.zeros(len(keys), bool)
+    found[left] = True
     return found
 
 
@@ -77,6 +83,29 @@ def _added(keys: np.ndarray, counts: np.ndarray, *homes: np.ndarray) -> tuple[np
     return keys[first], np.add.reduceat(counts[order], first), *(np.minimum.reduceat(h[order], first) for h in homes)
 
 
+def _packed(**columns: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Counts, sorted by ``key``, as one row of arrays for each part of the keys."""
+    part, first = np.unique(columns["key"] >> np.uint64(64 - _SPLIT), return_index=True)
+    spans = [*zip(first, [*first[1:], len(columns["key"])])]
+    yield from pa.table({"part": pa.array(part.astype(np.int32))} | {
+        name: pa.array([column[i:j].tobytes() for i, j in spans], pa.binary()) for name, column in columns.items()},
+    ).to_batches(max_chunksize=1 << _SPLIT - 2)
+
+
+def _totals(docs: DataFrame, count: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+            names: list[str], enough: Callable[..., np.ndarray]) -> DataFrame:
+    """The packed counts that ``count`` makes of each partition, added up by key, as far as
+    they are ``enough``. ``names`` are their columns: key, n and perhaps home."""
+    def add(part: pa.Table) -> pa.Table:
+        keys, *rest = _added(*(np.frombuffer(b"".join(part.column(name).to_pylist()), np.uint64 if name == "key" else np.int64)
+                               for name in names))
+        good = enough(keys, *rest)
+        return pa.table([column[good].view(np.int64) for column in (keys, *rest)], names=names)
+
+    packed = docs.mapInArrow(count, ", ".join(["part int", *(f"{name} binary" for name in names)]))
+    return packed.groupBy("part").applyInArrow(add, ", ".join(f"{name} long" for name in names))
+
+
 def _frequent(docs: DataFrame, needed: list[int], sizes: tuple[int, ...], pairs: np.ndarray | None) -> np.ndarray:
     """The table of bits of all runs of these sizes that occur in some shard as often as
     ``needed`` there. With ``pairs``, only runs all of whose pairs are in that table are looked at."""
@@ -87,7 +116,7 @@ def _frequent(docs: DataFrame, needed: list[int], sizes: tuple[int, ...], pairs:
 
         def added() -> Iterator[pa.RecordBatch]:
             keys, n = _added(*map(np.concatenate, zip(*held)))
-            yield from pa.table({"key": keys.view(np.int64), "n": n}).to_batches(max_chunksize=1 << 17)
+            yield from _packed(key=keys, n=n)
             del held[1:]
 
         for batch in slices(batches, most_bytes=1 << 20):
@@ -108,8 +137,8 @@ def _frequent(docs: DataFrame, needed: list[int], sizes: tuple[int, ...], pairs:
         yield from added()
 
     places = F.array(*(F.shiftrightunsigned("key", part).bitwiseAND((1 << _BITS) - 1) for part in _PARTS))
-    least = F.element_at(F.array(*map(F.lit, needed)), (F.col("key").bitwiseAND(SHARDS - 1) + 1).cast("int"))
-    found = docs.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).filter(F.col("n") >= least) \
+    least = np.array(needed)
+    found = _totals(docs, count, ["key", "n"], lambda keys, n: n >= least[(keys % np.uint64(SHARDS)).astype(np.int64)]) \
         .select(F.explode(places).alias("place")).groupBy(F.shiftright("place", 6).alias("word")) \
         .agg(F.expr("bit_or(shiftleft(1L, cast(place & 63 as int)))").alias("bits"))
     table = found.toArrow()
@@ -129,7 +158,7 @@ def _counted(docs: DataFrame, bits: np.ndarray, longest: int, support: int) -> D
 
         def added() -> Iterator[pa.RecordBatch]:
             keys, n, home = _added(*map(np.concatenate, zip(*held)))
-            yield from pa.table({"key": keys.view(np.int64), "n": n, "home": home}).to_batches(max_chunksize=1 << 17)
+            yield from _packed(key=keys, n=n, home=home)
             del held[1:]
 
         for batch in slices(batches, most_bytes=1 << 20):
@@ -146,8 +175,8 @@ def _counted(docs: DataFrame, bits: np.ndarray, longest: int, support: int) -> D
                     yield from added()
         yield from added()
 
-    return docs.select("text", "salt", "home").mapInArrow(count, "key long, n long, home long") \
-        .groupBy("key").agg(F.sum("n").alias("n"), F.min("home").alias("home")).filter(f"n >= {support} or home = -1")
+    return _totals(docs.select("text", "salt", "home"), count, ["key", "n", "home"],
+                   lambda keys, n, home: (n >= support) | (home == -1))
 
 
 def _named(docs: DataFrame, counts: DataFrame, longest: int) -> DataFrame:

@@ -4,6 +4,9 @@ import collections
 import random
 import re
 
+import numpy as np
+
+from shelfwise.llm import phrases
 from shelfwise.llm.phrases import collocations
 
 SCHEMA = "doc_id long, text string, lang string, phrase string, n int, shard int"
@@ -53,6 +56,25 @@ def test_phrases_equal_plain_count(spark):
         assert expected and sorted(map(tuple, got.collect())) == expected
 
 
+def test_counts_are_exchanged_as_arrays(spark, monkeypatch):
+    """A task's counts take few rows, however many phrases it has seen."""
+    text = " ".join(f"w{i} w{i // 2}" for i in range(20_000))
+    docs = spark.createDataFrame([(text, 7, 0), (text, 7, 1)], "text string, salt long, home long").coalesce(1)
+    every = np.full(1 << phrases._BITS - 6, ~np.uint64(0))
+    sent = []
+    totals = phrases._totals
+
+    def watched(docs, count, names, enough):
+        sent.append(docs.mapInArrow(count, ", ".join(["part int", *(f"{name} binary" for name in names)])).count())
+        return totals(docs, count, names, enough)
+
+    monkeypatch.setattr(phrases, "_totals", watched)
+    found = phrases._counted(docs, every, 2, 2)
+    assert found.filter("home = -1").collect() == [(7, 80_000, -1)]
+    assert found.filter("home = 0").count() > 50_000
+    assert sent[0] <= 1 << phrases._SPLIT
+
+
 def test_no_documents(spark):
     assert collocations(spark.createDataFrame([], SCHEMA)).count() == 0
     assert collocations(spark.createDataFrame([(1, None, None, "", 1, 1)], SCHEMA)).count() == 0
