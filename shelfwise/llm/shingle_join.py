@@ -10,16 +10,20 @@ whole sets.
 Large families of copies would still make a pair of every two members. So the
 groups that share a prefix shingle are first compared with one leader each, and
 documents that this leaves in another component than the rest with a second leader
-for each of their shingles. Only documents that are still in different components
-are then compared with one another, and only if a small parity map of both sets allows the similarity.
-For large sets, whose small maps say little, an outline in proportion to the set
-decides whether the whole sets are read. No step skips a pair that could join two
-components.
+for each of their shingles. Documents that are still in different components then
+meet under the shingles they share. Where many do, they are copies of one text with
+different changes: each is described by its differences from one member, and only
+those with a difference in common meet again. Few enough are compared with one
+another, if a small parity map of both sets allows the similarity. For large sets,
+whose small maps say little, an outline in proportion to the set decides whether the
+whole sets are read. No step skips a pair that could join two components.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +38,8 @@ from shelfwise.llm.words import mix, shingle_hashes, slices, split_words
 _SLOTS = 1 << 20
 # 64-bit words of a set's parity map.
 _MAP_WORDS = 8
+# At most this many documents under one shingle are compared with one another at once.
+_FEW = 64
 
 
 def _slot(shingles: np.ndarray) -> np.ndarray:
@@ -128,8 +134,16 @@ def _verified(docs: DataFrame, members: DataFrame, outlines: DataFrame, pairs: D
               percent: int) -> DataFrame:
     """The pairs (a, b) of set hashes whose whole sets are similar enough."""
     pairs = saved(_fitting(pairs, outlines, percent), "pairs")
-    wanted = saved(pairs.select("a").union(pairs.select("b")).distinct()
-                   .join(members.select(F.col("set_id").alias("a"), "doc_id"), "a")
+    sets = _whole_sets(docs, members, pairs.select("a").union(pairs.select("b")), size)
+    both = pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
+    shared = F.size(F.array_intersect("left", "right"))
+    return both.filter(100 * shared >= percent * (F.size("left") + F.size("right") - shared)) \
+        .select("a", "b")
+
+
+def _whole_sets(docs: DataFrame, members: DataFrame, ids: DataFrame, size: int) -> DataFrame:
+    """The sets (id, shingles) with the hashes in the only column of ``ids``."""
+    wanted = saved(ids.toDF("set_id").distinct().join(members.select("set_id", "doc_id"), "set_id")
                    .select("doc_id").distinct(), "wanted")
 
     def read(batches):
@@ -142,12 +156,8 @@ def _verified(docs: DataFrame, members: DataFrame, outlines: DataFrame, pairs: D
                  pa.ListArray.from_arrays(pa.array(edges, pa.int32()), np.concatenate(sets).view(np.int64))],
                 names=["id", "shingles"])
 
-    sets = saved(docs.select("doc_id", "text").join(if_small(wanted), "doc_id", "left_semi")
+    return saved(docs.select("doc_id", "text").join(if_small(wanted), "doc_id", "left_semi")
                  .mapInArrow(read, "id long, shingles array<long>").dropDuplicates(["id"]), "sets")
-    both = pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
-    shared = F.size(F.array_intersect("left", "right"))
-    return both.filter(100 * shared >= percent * (F.size("left") + F.size("right") - shared)) \
-        .select("a", "b")
 
 
 def _apart(shared: DataFrame, labelled: DataFrame) -> DataFrame:
@@ -166,6 +176,66 @@ def _labels(members: DataFrame, links: DataFrame) -> DataFrame:
         .withColumn("component", F.coalesce("component", "set_id"))
 
 
+def _met(rows: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) of different components that share a token and may be similar.
+
+    ``rows`` has token, set_id, component, n_shingles, and the token's position
+    (``place``) among the ``n_parts`` parts that describe the set. The first part that
+    two similar sets share leaves enough parts behind it in both."""
+    rows = rows.join(members.select("set_id", *(f"map{i}" for i in range(_MAP_WORDS))), "set_id")
+    most = f"(a.n_shingles + b.n_shingles) * {100 - percent}"
+    return rows.alias("a").join(rows.alias("b"), F.expr(
+        f"""a.token = b.token and a.set_id < b.set_id and a.component <> b.component and {_may_link(percent)}
+        and (2 * a.place - a.n_parts + b.n_parts) * {100 + percent} <= {most}
+        and (2 * b.place - b.n_parts + a.n_parts) * {100 + percent} <= {most}""")) \
+        .select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b"))
+
+
+def _differences(docs: DataFrame, members: DataFrame, rows: DataFrame, size: int, percent: int,
+                 ) -> tuple[DataFrame, DataFrame]:
+    """Describes sets that share a token by their differences from one of them.
+
+    Returns the links (a, b) with these leaders, and rows like ``rows`` whose tokens are
+    differences. If two sets are similar, but not both similar to their leader, they
+    differ from it in a common shingle: otherwise their differences would add up to more
+    than similar sets may have. As in the first join, the rarest few are enough."""
+    # Similar sets are at most one class of sizes apart, so each goes to its own and the next.
+    step = F.floor(F.log("n_shingles") / (math.log(100 / percent) + 0.001))
+    placed = rows.withColumn("step", F.explode(F.array(step, step + 1)))
+    # A set that shares the most tokens has the fewest changes of its own.
+    usual = rows.groupBy("set_id").agg((-F.count("*")).alias("order"))
+    led = placed.join(usual, "set_id").groupBy("token", "step").agg(
+        F.min(F.struct("order", "set_id", "component", "n_shingles")).alias("first"))
+    near = saved(placed.join(led, ["token", "step"]).filter("set_id <> first.set_id").groupBy(
+        F.col("first.set_id").alias("leader"), "set_id").agg(
+        F.min("component").alias("component"), F.min("n_shingles").alias("n_shingles"),
+        F.min("first.component").alias("first_component"), F.min("first.n_shingles").alias("n_first")), "near")
+
+    sets = _whole_sets(docs, members, near.select("leader").union(near.select("set_id")), size)
+    leaders = saved(sets.toDF("leader", "first").join(near.select("leader").distinct(), "leader"), "leaders")
+    apart = near.join(sets.toDF("set_id", "shingles"), "set_id").join(if_small(leaders, numbers="first"), "leader") \
+        .withColumn("parts", F.concat(F.array_except("shingles", "first"), F.array_except("first", "shingles"))) \
+        .withColumn("n_parts", F.size("parts")) \
+        .withColumn("linked", F.expr(f"n_parts * {100 + percent} <= (n_shingles + n_first) * {100 - percent}"))
+    apart = saved(apart.withColumn("component", F.expr("if(linked, first_component, component)"))
+                  .select("leader", "n_first", "set_id", "component", "n_shingles", "n_parts", "linked", "parts"),
+                  "differences")
+
+    parts = apart.select("leader", "set_id", F.explode("parts").alias("part"))
+    common = parts.groupBy("leader", "part").agg(F.count("*").alias("n")).filter("n > 1")
+    order = parts.join(common, ["leader", "part"]).groupBy("leader", "set_id").agg(
+        F.sort_array(F.collect_list(F.struct("n", "part"))).alias("common"))
+    # Sets linked with the leader only look for those that are not, which differ more from it.
+    found = apart.drop("parts").join(order, ["leader", "set_id"]) \
+        .select("*", F.posexplode("common").alias("at", "part")) \
+        .withColumn("place", F.expr("n_parts - size(common) + at")) \
+        .filter(f"""place * {percent} <= n_shingles * {100 - percent} and (not linked
+            or (2 * place - n_parts) * {100 + percent} < (n_shingles - n_first) * {100 - percent})""") \
+        .select(F.xxhash64("leader", "part.part").alias("token"), "set_id", "component", "n_shingles", "place",
+                "n_parts")
+    return apart.filter("linked").select("leader", "set_id").toDF("a", "b"), found
+
+
 def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """Components of similar documents: doc_id, n_shingles, component_id.
 
@@ -218,14 +288,26 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     again = apart.join(led, "token").filter("component <> leader.component").select("leader.set_id", "set_id")
     links = links.union(linked(again.distinct()))
 
-    # Whoever still shares a prefix shingle with another component, member by member.
+    # Whoever still shares a prefix shingle with another component: few at once member by
+    # member, the others by their differences, as long as that parts them.
     labelled = saved(_labels(members, links), "labelled")
-    apart = saved(_apart(shared, labelled).select("token", "set_id").join(
-        labelled.select("set_id", "component", "n_shingles", *maps), "set_id"), "apart")
-    pairs = apart.alias("a").join(apart.alias("b"), F.expr(
-        f"a.token = b.token and a.set_id < b.set_id and a.component <> b.component and {_may_link(percent)}")) \
-        .select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b"))
-    links = links.union(_verified(docs, members, outlines, pairs, size, percent))
+    apart = saved(_apart(shared, labelled).join(members.select("set_id", "n_shingles"), "set_id").select(
+        "token", "set_id", "component", "n_shingles", F.lit(0).alias("place"), F.col("n_shingles").alias("n_parts")),
+        "apart")
+    pairs, before, last = [], math.inf, False
+    while not last:
+        many = saved(apart.groupBy("token").agg(
+            F.count("*").alias("n"), F.expr("min(component) <> max(component)").alias("mixed"))
+            .filter(f"n > {_FEW}"), "many")
+        crowd = many.filter("mixed").agg(F.sum(F.col("n") * F.col("n"))).first()[0] or 0
+        last = not crowd or 2 * crowd > before
+        later = many.filter("not mixed") if last else many
+        pairs.append(_met(apart.join(if_small(later), "token", "left_anti"), members, percent))
+        if not last:
+            near, apart = _differences(docs, members, apart.join(if_small(many.filter("mixed")), "token", "left_semi"),
+                                       size, percent)
+            links, apart, before = links.union(near), saved(apart, "apart"), crowd
+    links = links.union(_verified(docs, members, outlines, reduce(DataFrame.union, pairs), size, percent))
     ends = _labels(members, links)
     least = saved(ends.join(ends.groupBy("component").agg(F.min("doc_id").alias("component_id")), "component")
                   .select("set_id", "component_id"), "component-ids")

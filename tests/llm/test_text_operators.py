@@ -83,6 +83,45 @@ def test_long_similar_documents_link_and_half_copies_do_not(spark):
     assert {r.doc_id: r.component_id for r in found.collect()} == {0: 0, 1: 0, 2: 2, 3: 0}
 
 
+def test_families_of_changed_copies_equal_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(shingle_join, "_FEW", 4, raising=False)
+    rng = random.Random(8)
+    made = {}
+    for i in range(160):  # made-up copies of two texts, each with up to six words changed
+        words = [f"{i % 2}w{k}" for k in range(100)]
+        for k in rng.sample(range(100), rng.randint(0, 6) if i > 9 else 5):
+            words[k] = f"x{rng.randrange(3)}"
+        made[i] = words
+    sets = {i: {tuple(words[k:k + 4]) for k in range(97)} for i, words in made.items()}
+    label = {i: i for i in sets}
+    links = [(a, b) for a in sets for b in sets
+             if a < b and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
+    for _ in sets:
+        for a, b in links:
+            label[a] = label[b] = min(label[a], label[b])
+    rows = spark.createDataFrame([(i, " ".join(words)) for i, words in made.items()], "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in shingle_join.similar_documents(rows, 4, 85).collect()}
+    assert found == label and len(set(label.values())) > 20
+
+
+def test_copies_that_do_not_link_are_not_paired_with_one_another(spark, monkeypatch):
+    compared = []
+    verified = shingle_join._verified
+
+    def counted(docs, members, outlines, pairs, size, percent):
+        compared.append(pairs.count())
+        return verified(docs, members, outlines, pairs, size, percent)
+
+    monkeypatch.setattr(shingle_join, "_verified", counted)
+    # Made-up copies: any two share 90 of 106 shingles, 84.9 %; the last text has most of text 5's own ending.
+    texts = [[f"w{k}" for k in range(93)] + [f"own{i}x{k}" for k in range(8)] for i in range(200)]
+    texts.append(texts[5][:-2] + ["another", "end"])
+    rows = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(texts)], "doc_id long, text string")
+    found = shingle_join.similar_documents(rows, 4, 85).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i for i in range(200)} | {200: 5}
+    assert sum(compared) < 20 * len(texts)
+
+
 def test_contained_items_equal_all_pairs(spark, docs, texts, nothing):
     item = texts[4].split(" ")
     items = {0: " ".join(item[3:25]), 1: " ".join(item[:10] + ["other"] * 3 + item[13:20]), 2: "too short", 3: None,
