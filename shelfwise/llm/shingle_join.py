@@ -13,10 +13,12 @@ documents that this leaves in another component than the rest with a second lead
 for each of their shingles. Documents that are still in different components then
 meet under the shingles they share. Where many do, they are copies of one text with
 different changes: each is described by its differences from one member, and only
-those with a difference in common meet again. Few enough are compared with one
-another, if a small parity map of both sets allows the similarity. For large sets,
-whose small maps say little, an outline in proportion to the set decides whether the
-whole sets are read. No step skips a pair that could join two components.
+those with a difference in common meet again, as long as this takes no more leaders
+than before. After that, the least changed copy leads under each difference. Few
+enough, and those still in different components then, are compared with one another,
+if a small parity map of both sets allows the similarity. For large sets, whose small
+maps say little, an outline in proportion to the set decides whether the whole sets
+are read. No step skips a pair that could join two components.
 """
 
 from __future__ import annotations
@@ -191,26 +193,30 @@ def _met(rows: DataFrame, members: DataFrame, percent: int) -> DataFrame:
         .select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b"))
 
 
-def _differences(docs: DataFrame, members: DataFrame, rows: DataFrame, size: int, percent: int,
-                 ) -> tuple[DataFrame, DataFrame]:
-    """Describes sets that share a token by their differences from one of them.
-
-    Returns the links (a, b) with these leaders, and rows like ``rows`` whose tokens are
-    differences. If two sets are similar, but not both similar to their leader, they
-    differ from it in a common shingle: otherwise their differences would add up to more
-    than similar sets may have. As in the first join, the rarest few are enough."""
+def _led(rows: DataFrame, first: bool, percent: int) -> DataFrame:
+    """One leader for the sets under every token: the pairs (leader, set_id) with both
+    components and set sizes. ``first`` tells that the tokens are shingles, not differences."""
     # Similar sets are at most one class of sizes apart, so each goes to its own and the next.
     step = F.floor(F.log("n_shingles") / (math.log(100 / percent) + 0.001))
     placed = rows.withColumn("step", F.explode(F.array(step, step + 1)))
-    # A set that shares the most tokens has the fewest changes of its own.
-    usual = rows.groupBy("set_id").agg((-F.count("*")).alias("order"))
-    led = placed.join(usual, "set_id").groupBy("token", "step").agg(
+    # The set with the fewest changes leads: it shares the most shingles, or has the fewest differences.
+    order = -F.count("*") if first else F.min("n_parts")
+    led = placed.join(rows.groupBy("set_id").agg(order.alias("order")), "set_id").groupBy("token", "step").agg(
         F.min(F.struct("order", "set_id", "component", "n_shingles")).alias("first"))
-    near = saved(placed.join(led, ["token", "step"]).filter("set_id <> first.set_id").groupBy(
+    return saved(placed.join(led, ["token", "step"]).filter("set_id <> first.set_id").groupBy(
         F.col("first.set_id").alias("leader"), "set_id").agg(
         F.min("component").alias("component"), F.min("n_shingles").alias("n_shingles"),
         F.min("first.component").alias("first_component"), F.min("first.n_shingles").alias("n_first")), "near")
 
+
+def _differences(docs: DataFrame, members: DataFrame, near: DataFrame, size: int, percent: int,
+                 ) -> tuple[DataFrame, DataFrame]:
+    """Describes sets by their differences from their leaders, as ``_led`` gives them.
+
+    Returns the links (a, b) with these leaders, and rows for ``_met`` whose tokens are
+    differences. If two sets are similar, but not both similar to their leader, they
+    differ from it in a common shingle: otherwise their differences would add up to more
+    than similar sets may have. As in the first join, the rarest few are enough."""
     sets = _whole_sets(docs, members, near.select("leader").union(near.select("set_id")), size)
     leaders = saved(sets.toDF("leader", "first").join(near.select("leader").distinct(), "leader"), "leaders")
     apart = near.join(sets.toDF("set_id", "shingles"), "set_id").join(if_small(leaders, numbers="first"), "leader") \
@@ -294,19 +300,27 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     apart = saved(_apart(shared, labelled).join(members.select("set_id", "n_shingles"), "set_id").select(
         "token", "set_id", "component", "n_shingles", F.lit(0).alias("place"), F.col("n_shingles").alias("n_parts")),
         "apart")
-    pairs, before, last = [], math.inf, False
-    while not last:
+    pairs, crowd_before, led_before = [], math.inf, math.inf
+    while True:
         many = saved(apart.groupBy("token").agg(
             F.count("*").alias("n"), F.expr("min(component) <> max(component)").alias("mixed"))
             .filter(f"n > {_FEW}"), "many")
-        crowd = many.filter("mixed").agg(F.sum(F.col("n") * F.col("n"))).first()[0] or 0
-        last = not crowd or 2 * crowd > before
-        later = many.filter("not mixed") if last else many
-        pairs.append(_met(apart.join(if_small(later), "token", "left_anti"), members, percent))
-        if not last:
-            near, apart = _differences(docs, members, apart.join(if_small(many.filter("mixed")), "token", "left_semi"),
-                                       size, percent)
-            links, apart, before = links.union(near), saved(apart, "apart"), crowd
+        pairs.append(_met(apart.join(if_small(many), "token", "left_anti"), members, percent))
+        crowd = many.filter("mixed").agg(F.sum(F.col("n") * F.col("n"))).first()[0]
+        if not crowd:
+            break
+        crowded = apart.join(if_small(many.filter("mixed")), "token", "left_semi")
+        near = _led(crowded, len(pairs) == 1, percent)
+        led = near.count()
+        if 2 * crowd > crowd_before or led > led_before:
+            # Sets with several leaders each would only get longer descriptions. Links with the
+            # leaders save most of the pairs that would join the same components again.
+            links = links.union(linked(near.filter("component <> first_component").select("leader", "set_id")))
+            crowded = crowded.drop("component").join(_labels(members, links).select("set_id", "component"), "set_id")
+            pairs.append(_met(crowded, members, percent))
+            break
+        found, apart = _differences(docs, members, near, size, percent)
+        links, apart, crowd_before, led_before = links.union(found), saved(apart, "apart"), crowd, led
     links = links.union(_verified(docs, members, outlines, reduce(DataFrame.union, pairs), size, percent))
     ends = _labels(members, links)
     least = saved(ends.join(ends.groupBy("component").agg(F.min("doc_id").alias("component_id")), "component")

@@ -122,6 +122,42 @@ def test_copies_that_do_not_link_are_not_paired_with_one_another(spark, monkeypa
     assert sum(compared) < 20 * len(texts)
 
 
+def test_copies_changed_in_common_places_are_not_described_again_and_again(spark, monkeypatch):
+    monkeypatch.setattr(shingle_join, "_FEW", 8)
+    saved, verified, described, compared = shingle_join.saved, shingle_join._verified, [], []
+
+    def watched(df, name):
+        table = saved(df, name)
+        if name == "differences":
+            described.append(table.selectExpr("sum(n_parts)").first()[0])
+        return table
+
+    def counted(docs, members, outlines, pairs, size, percent):
+        compared.append(pairs.distinct().count())
+        return verified(docs, members, outlines, pairs, size, percent)
+
+    monkeypatch.setattr(shingle_join, "saved", watched)
+    monkeypatch.setattr(shingle_join, "_verified", counted)
+    rng = random.Random(3)
+    texts = []
+    for _ in range(400):  # made-up copies of one text, each with one to seven of its words changed
+        words = [f"w{k}" for k in range(150)]
+        for k in rng.sample(range(0, 150, 5), rng.randint(1, 7)):
+            words[k] = f"x{rng.randrange(10 ** 9)}"
+        texts.append(" ".join(words))
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    sets = [{tuple(text.split()[k:k + 5]) for k in range(146)} for text in texts]
+    label = list(range(400))
+    links = [(a, b) for a in range(400) for b in range(a) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    while any(label[a] != label[b] for a, b in links):
+        for a, b in links:
+            label[a] = label[b] = min(label[a], label[b])
+    found = {r.doc_id: r.component_id for r in shingle_join.similar_documents(rows).collect()}
+    assert found == dict(enumerate(label))
+    assert described and described == sorted(described, reverse=True)
+    assert sum(compared) < 10 * len(texts)
+
+
 def test_contained_items_equal_all_pairs(spark, docs, texts, nothing):
     item = texts[4].split(" ")
     items = {0: " ".join(item[3:25]), 1: " ".join(item[:10] + ["other"] * 3 + item[13:20]), 2: "too short", 3: None,
