op12_cover_tree_links: send vectors down the cover tree together

Symptom: finding near-duplicate vectors took 921 CPU seconds per GB of input, 692 of them in Python.
Evidence: in a profile, nearly all of that time went into the walk over two cover trees, which handled every pair of close balls in a step of its own: some 150,000 steps for 51,282 vectors, most of them comparing a handful of numbers.
Fix: only one side gets a tree. All vectors of the other side go down it together, and each ball passes on those near enough to it, so there is one matrix product for each ball instead of one for each pair of balls. Links, counts and components stay the same.
Effect: at 0.6 GB of input CPU 257 -> 218 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 15116 -> 866 s, shuffle 1.67 -> 1.67 GB, spill 0.00 -> 0.00 GB, read 1.44 -> 1.44 GB, longest task 741 -> 23 s, peak JVM execution memory of a task 143 -> 143 MB; with hot keys, at 0.6 GB of input CPU 370 -> 270 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 106 -> 7 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -4,10 +4,10 @@ Vectors of one label link when their cosine reaches a threshold. Equal vectors a
 first merged into one that counts for all of them. Labels with many vectors are dealt
 into blocks around anchors, vectors picked by hash, and two blocks meet only if their
 balls come close enough for a link. A task that compares two blocks builds a cover tree
-of each: nested levels of centres whose radii halve from level to level. It walks both
-trees at once and leaves out every pair of nodes that the radii of their balls keep too
-far apart. What remains is decided by the cosine itself. A task returns a count for each
-vector and a spanning forest of the links, never the links one by one.
+of one: nested levels of centres whose radii halve from level to level. The vectors of the
+other block go down this tree together, and each ball passes on to its children only those
+that come near enough to it. What remains is decided by the cosine itself. A task returns a
+count for each vector and a spanning forest of the links, never the links one by one.
 """
 
 from __future__ import annotations
@@ -35,21 +35,16 @@ _SLACK = 1e-7
 
 @dataclass
 class _Node:
-    """A ball of a cover tree: its points, and the centres and radii of its children.
-    Children of one point have radius 0 and no node of their own."""
+    """A ball of a cover tree: the centres and radii of its children, and its points in the
+    order of the children, with the place where each child's points end. Children of one
+    point have radius 0 and no node of their own."""
 
     points: np.ndarray
+    ends: np.ndarray
     centres: np.ndarray
     radii: np.ndarray
     children: dict[int, _Node] = field(default_factory=dict)
 
-    def child(self, i: int) -> _Node:
-        return self.children.get(i) or _flat(self.centres[i:i + 1])
-
-
-def _flat(points: np.ndarray) -> _Node:
-    return _Node(points, points, np.zeros(len(points)))
-
 
 def _distances(cosines: np.ndarray) -> np.ndarray:
     """Straight-line distances of unit vectors with these cosines."""
@@ -72,9 +67,9 @@ def _cover(vectors: np.ndarray, points: np.ndarray, radius: float) -> tuple[np.n
                 chosen.append(i)
                 taken |= close[i]
         for part in np.array_split(left, len(left) * len(chosen) // _PIECE + 1):
-            apart = _distances(vectors[points[part]] @ vectors[points[some[chosen]]].T)
-            best = apart.argmin(1)
-            least = apart[np.arange(len(part)), best]
+            cosines = vectors[points[part]] @ vectors[points[some[chosen]]].T
+            best = cosines.argmax(1)
+            least = _distances(cosines[np.arange(len(part)), best])
             inside = least <= radius
             owner[part[inside]] = best[inside] + len(centres)
             distance[part[inside]] = least[inside]
@@ -90,13 +85,13 @@ def _tree(vectors: np.ndarray, points: np.ndarray, radius: float, fine: float) -
     """The cover tree of ``points``, which lie within ``radius`` of the first one. Balls no
     wider than ``fine`` aren't split further."""
     if len(points) <= 16 or radius <= fine:
-        return _flat(points)
+        return _Node(points, np.arange(1, len(points) + 1), points, np.zeros(len(points)))
     centres, owner, distance = _cover(vectors, points, radius / 2)
     order = np.argsort(owner, kind="stable")
     edges = np.searchsorted(owner[order], np.arange(len(centres) + 1))
-    node = _Node(points, centres, np.maximum.reduceat(distance[order], edges[:-1]))
+    node = _Node(points[order], edges[1:], centres, np.maximum.reduceat(distance[order], edges[:-1]))
     for i in np.flatnonzero(np.diff(edges) > 1):
-        inside = points[order[edges[i]:edges[i + 1]]]
+        inside = node.points[edges[i]:edges[i + 1]]
         inside = np.concatenate([centres[i:i + 1], inside[inside != centres[i]]])
         node.radii[i] = max(node.radii[i], _SLACK)
         node.children[int(i)] = _tree(vectors, inside, radius / 2, fine)
@@ -137,33 +132,35 @@ class _Links:
                 self.root = self.root[self.root]
 
 
-def _walk(vectors: np.ndarray, one: _Node, other: _Node, least: float, links: _Links) -> None:
-    """Find all links between the points of two nodes, or within one node given twice."""
+def _walk(vectors: np.ndarray, node: _Node, others: np.ndarray | None, least: float, links: _Links) -> None:
+    """Find all links between the points of a node and ``others``, or among its own points
+    if that is None."""
     reach = _distances(np.float64(least))
-    todo = [(one, other)]
-    while todo:
-        a, b = todo.pop()
-        rows = max(_PIECE // len(b.centres), 1)
-        for start in range(0, len(a.centres), rows):
-            cosines = vectors[a.centres[start:start + rows]] @ vectors[b.centres].T
-            wide = a.radii[start:start + rows, None] + b.radii
-            near = _distances(cosines) <= wide + reach + _SLACK
-            if a is b:
-                near &= np.arange(start, start + len(near))[:, None] <= np.arange(len(b.centres))
-            i, j = np.nonzero(near)
-            single = wide[i, j] == 0
-            linked = single & (cosines[i, j] >= least)
-            if a is b:
-                linked &= i + start != j
-            links.add(a.centres[i[linked] + start], b.centres[j[linked]])
-            for k in np.flatnonzero(~single):
-                p, q = int(i[k]) + start, int(j[k])
-                left = a.child(p)
-                right = left if a is b and p == q else b.child(q)
-                if _distances(cosines[i[k], j[k]]) + wide[i[k], j[k]] <= reach - _SLACK:
-                    links.add_all(left.points, left.points if left is right else right.points)
-                else:
-                    todo.append((left, right))
+    rows = max(_PIECE // len(node.points if others is None else others), 1)
+    for start in range(0, len(node.centres), rows):
+        centres, radii, ends = (x[start:start + rows] for x in (node.centres, node.radii, node.ends))
+        # Among its own points, each child meets those of later children.
+        met = node.points[ends[0]:] if others is None else others
+        cosines = vectors[centres] @ vectors[met].T
+        i, j = np.nonzero(cosines >= 1 - (radii[:, None] + reach + _SLACK) ** 2 / 2)
+        if others is None:
+            later = j + ends[0] >= ends[i]
+            i, j = i[later], j[later]
+        cosines = cosines[i, j]
+        linked = (radii[i] == 0) & (cosines >= least)
+        links.add(centres[i[linked]], met[j[linked]])
+        for k in np.flatnonzero(radii):
+            child = node.children[int(k) + start]
+            of = slice(*np.searchsorted(i, [k, k + 1]))
+            near, inside = met[j[of]], _distances(cosines[of]) + radii[k] <= reach - _SLACK
+            if inside.any():
+                links.add_all(child.points, near[inside])
+            if not inside.all():
+                _walk(vectors, child, near[~inside], least, links)
+            if others is None and 2 * radii[k] <= reach - _SLACK:
+                links.add_all(child.points, child.points)
+            elif others is None:
+                _walk(vectors, child, None, least, links)
 
 
 def block_links(vectors: np.ndarray, copies: np.ndarray, first: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
@@ -173,8 +170,8 @@ def block_links(vectors: np.ndarray, copies: np.ndarray, first: np.ndarray, leas
     vectors = vectors / np.linalg.norm(vectors, axis=1)[:, None]
     links = _Links(copies)
     fine = float(_distances(np.float64(least)))
-    trees = [_tree(vectors, part, 2.0, fine) for part in (np.flatnonzero(first), np.flatnonzero(~first)) if len(part)]
-    _walk(vectors, trees[0], trees[-1], least, links)
+    others = None if first.all() else np.flatnonzero(~first)
+    _walk(vectors, _tree(vectors, np.flatnonzero(first), 2.0, fine), others, least, links)
     return links.count, links.root
 
 

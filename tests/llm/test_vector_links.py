@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pytest
 
+from shelfwise.llm import vector_links
 from shelfwise.llm.vector_links import near_duplicates
 
 SCHEMA = "vec_id long, embedding array<double>, label int, component long, digest string, n_links int"
@@ -51,6 +52,27 @@ def test_links_equal_all_pairs(spark, rows, block):
     assert {r.vec_id: tuple(r)[1:] for r in got} == all_pairs(rows)
 
 
+@pytest.mark.parametrize("share", [1, 0.4])
+@pytest.mark.parametrize("piece", [1 << 21, 1000])
+def test_vectors_go_down_the_tree_together(monkeypatch, share, piece):
+    random = np.random.default_rng(8)
+    vectors = random.normal(size=(600, 24))
+    vectors[300:] = vectors[random.integers(0, 20, 300)] + random.normal(size=(300, 24)) * 0.1
+    copies, first = random.integers(1, 4, 600), random.random(600) < share
+    steps = []
+    monkeypatch.setattr(vector_links, "_PIECE", piece)
+    monkeypatch.setattr(vector_links._Links, "add", lambda self, a, b, add=vector_links._Links.add: steps.append(add(self, a, b)))
+    count, root = vector_links.block_links(vectors, copies, first, 0.98)
+    unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    links = (unit @ unit.T >= 0.98) & ~np.eye(600, dtype=bool)
+    if share < 1:
+        links &= first[:, None] != first
+    assert links.sum() > 1000 and (count == links @ copies).all()
+    assert all(root[i] == root[j] for i, j in np.argwhere(links)) and (root <= np.arange(600)).all()
+    if piece > 600 * 600:  # a step for each ball, not for each pair of balls
+        assert len(steps) < len(vectors)
+
+
 def test_odd_tables(spark):
     assert near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
     again = [(7, [1.0, 2.0], 1), (7, [1.0, 2.0], 1), (7, [2.0, -1.0], 1), (None, [1.0, 2.0], 1)]
