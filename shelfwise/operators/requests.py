flag_bursts: find each client's previous request once, not twice

Symptom: marking bursts wrote 466 MB and read 619 MB of shuffle data for a 50 MB request log.
Evidence: the running sums that number a client's segments read their input twice, so the plan held the search for the previous request twice, with all its exchanges. Spark didn't reuse them, since they stand above an aggregation.
Fix: the rows with their segment starts are written once to the shared scratch folder and read back by both sides of the sums.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 927 -> 619 s, shuffle 4.96 -> 3.30 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.75 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 4051 -> 2973 s, shuffle 29.83 -> 19.64 GB, spill 0.00 -> 0.00 GB, read 1.52 -> 4.82 GB, longest task 13 -> 25 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 864 -> 686 s, shuffle 4.52 -> 3.05 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.74 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 386 -> 386 MB.

@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwise.config import scratch_path
 from shelfwise.functions.keys import utc_day, utc_hour
 from shelfwise.functions.routes import effective_status, route_of, severity
 from shelfwise.operators.ordering import previous_value, running_sum
@@ -189,7 +190,11 @@ def flag_bursts(log: DataFrame, rate: int = 10, burst: int = 20, bucket_us: int
     refill_us = -(-burst * 1_000_000 // rate)
     d = previous_value(d, ["client"], "t", "t", "_prev", bucket_us, tiebreak=["request_id"])
     d = d.withColumn("_new", F.when(F.col("_prev").isNull() | (F.col("t") - F.col("_prev") >= refill_us), 1)
-                     .otherwise(0))
+                     .otherwise(0)).drop("_prev")
+    # The sums read these rows twice; without a copy, all steps so far would run twice, exchanges included.
+    path = scratch_path(d.sparkSession, "request-segments")
+    d.write.parquet(path)
+    d = d.sparkSession.read.schema(d.schema).parquet(path)
     d = running_sum(d, ["client"], "t", "_new", "_seg", bucket_us, tiebreak=["request_id"])
     ordered = (d.select("client", "_seg", "request_id", "t")
                .repartition("client", "_seg")

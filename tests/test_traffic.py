@@ -128,6 +128,23 @@ def test_flag_bursts_refuse_a_burst(spark):
     assert [got[f"b{i}"] for i in range(3)] == [False, False, True]
 
 
+def test_flag_bursts_follow_requests_once(spark):
+    import datetime as dt
+    from shelfwise.operators.requests import flag_bursts
+    base = dt.datetime(2025, 6, 1, tzinfo=dt.timezone.utc)
+    schema = "request_id string, client string, ts timestamp"
+    # made-up log: a burst across the hour, a repeated line, and lines without a client or time
+    rows = [(f"a{i:02d}", "c1", base + dt.timedelta(minutes=59, seconds=59, milliseconds=900 + 10 * i)) for i in range(25)]
+    rows += [rows[3], ("n1", None, base), ("n2", "c1", None), ("b", "c2", base)]
+    found = flag_bursts(spark.createDataFrame(rows, schema))
+    got = sorted(map(tuple, found.collect()))
+    assert [r[:2] for r in got] == [*((f"a{i:02d}", "c1") for i in range(25)), ("b", "c2")]
+    assert [r[2] for r in got].count(True) == 3 and not got[-1][2]
+    # The search for each client's previous request isn't repeated for the sums.
+    assert "lag(t" not in found._jdf.queryExecution().executedPlan().toString()
+    assert flag_bursts(spark.createDataFrame([], schema)).count() == 0
+
+
 def test_quantiles_within_rank_tolerance(spark):
     folder = sf("sf0.01")
     groups = defaultdict(list)
