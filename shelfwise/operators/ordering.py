flag_bursts: carry only the latest time of each hour to the next

Symptom: after the search for previous requests ran only once, marking bursts still wrote 323 MB of shuffle data for a 50 MB request log.
Evidence: to carry each client's last request time from one hour to the next, the plan exchanged time and request id as an ordering key beside the time itself, and had to sort for it.
Fix: where the value carried is the ordering value itself, its maximum is the last one, so no ordering key is needed and rows are hashed instead of sorted.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 927 -> 619 s, shuffle 4.96 -> 3.30 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.75 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 4051 -> 2973 s, shuffle 29.83 -> 19.64 GB, spill 0.00 -> 0.00 GB, read 1.52 -> 4.82 GB, longest task 13 -> 25 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 864 -> 686 s, shuffle 4.52 -> 3.05 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.74 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 386 -> 386 MB.

@@ -74,7 +74,8 @@ def previous_value(df: DataFrame, keys: list[str], order: str, value: str, out:
     w = Window.partitionBy(*keys, "_bk").orderBy(F.col(order), *tb)
     d = d.withColumn("_lag", F.lag(value).over(w)).withColumn("_first", F.row_number().over(w) == 1)
     # the last value of each bucket, carried to the next non-empty bucket of the key
-    last = d.groupBy(*keys, "_bk").agg(F.max_by(F.col(value), F.struct(F.col(order), *tb)).alias("_last"))
+    latest = F.max(value) if value == order else F.max_by(F.col(value), F.struct(F.col(order), *tb))
+    last = d.groupBy(*keys, "_bk").agg(latest.alias("_last"))
     wb = Window.partitionBy(*keys).orderBy("_bk")
     carried = last.select(*keys, "_bk", F.lag("_last").over(wb).alias("_carry"))
     d = d.join(carried, [*keys, "_bk"])

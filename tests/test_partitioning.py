@@ -36,3 +36,12 @@ def test_bucket_width_does_not_change_running_values(spark):
             tot += v
             exp[(key, s)] = tot
     assert {(r.k, r.s): r.r for r in narrow.collect()} == exp
+
+
+def test_previous_order_value_needs_no_tiebreak(spark):
+    # equal order values, a bucket with one row, a later bucket after a gap, and rows without key or order
+    rows = [("a", 3, "x"), ("a", 3, "y"), ("a", 9, "x"), ("a", 40, "x"), ("b", 5, "x"), (None, 1, "x"), ("b", None, "x")]
+    df = previous_value(spark.createDataFrame(rows, "k string, s long, name string"), ["k"], "s", "s", "p", 8, ["name"])
+    assert sorted((r.k, r.s, r.name, r.p) for r in df.collect()) == [
+        ("a", 3, "x", None), ("a", 3, "y", 3), ("a", 9, "x", 3), ("a", 40, "x", 9), ("b", 5, "x", None)]
+    assert "max_by" not in df._jdf.queryExecution().executedPlan().toString()
